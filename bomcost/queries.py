@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomcost.functions.rules import MODE_Y1, MODE_Y2
-from bomcost.operators import checks, y2
+from bomcost.operators import checks, y1, y1_reports, y2
 from bomcost.sources.tables import Tables
 
 
@@ -110,5 +110,112 @@ def mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.mode_counts(_pri(spark, data_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
-_ = MODE_Y1
+
+# --- Y1 costing -------------------------------------------------------------
+
+
+def line_cost_y1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain cost of ordinary Y1 lines, flagging the lines whose stored cost changes."""
+    out = y2.line_cost(_pri(spark, data_dir), MODE_Y1)
+    return out.select("pri_nbr", "pri_cost", "pri_costflag", F.col(y2.STEP_LINE_COST).alias("changed"))
+
+
+def y1_defect_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Y1 defect-rate lines costed as a share of the assembly's other Y1 cost."""
+    out = y1.defect_cost(_pri(spark, data_dir))
+    return out.select(
+        "pri_nbr", "pri_cost", "pri_costflag",
+        F.col(y1.STEP_DEFECT_COST).alias("changed"), F.col(y1.CONFLICT_DEFECT).alias("conflict"),
+    )
+
+
+def y1_defect_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll-up term c1 per Y1 assembly and distinct defect pair."""
+    return y1.defect_term(_pri(spark, data_dir))
+
+
+def y1_material_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll-up term c2: quantity-weighted material cost per Y1 assembly."""
+    return y1.material_term(_pri(spark, data_dir))
+
+
+def y1_process_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll-up term c3: processing cost per Y1 assembly."""
+    return y1.process_term(_pri(spark, data_dir))
+
+
+def y1_braid_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll-up term c4: braiding cost per Y1 assembly."""
+    return y1.braid_term(_pri(spark, data_dir))
+
+
+def y1_material_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Material-cost candidates per assembly, units taken from lines of any mode."""
+    return y1.material_cost(_pri(spark, data_dir), units_from_y1_only=False)
+
+
+def y1_material_cost_y1_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Material-cost candidates with units taken only from Y1 lines."""
+    return y1.material_cost(_pri(spark, data_dir), units_from_y1_only=True)
+
+
+def y1_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded material cost written to Y1 lines whose total differs; conflicts refused."""
+    out = y1.rollup(_pri(spark, data_dir))
+    return out.select(
+        "pri_nbr", "pri_clcost", "pri_costflag",
+        F.col(y1.STEP_ROLLUP).alias("changed"), F.col(y1.CONFLICT_ROLLUP).alias("conflict"),
+    )
+
+
+def y1_rollup_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the Y1 roll-up would rewrite, old and new totals; writes nothing."""
+    return y1.rollup_preview(_pri(spark, data_dir))
+
+
+def y1_rollup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(Y1 line, candidate) pairs whose stored total differs from the rounded material cost."""
+    return y1.rollup_drift(_pri(spark, data_dir), units_from_y1_only=False)
+
+
+def y1_asp_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded, NULL-blind Y1 totals that differ from the master price."""
+    t = Tables(spark, data_dir)
+    return y1.price_table_drift(t.pri, t.asp, "asp_id", "asp_vendormaterialno", "asp_purprice")
+
+
+def y1_aspnum_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded, NULL-blind Y1 totals that differ from the inner price table."""
+    t = Tables(spark, data_dir)
+    return y1.price_table_drift(t.pri, t.aspnum, "aspnum_id", "aspnum_num", "aspnum_price")
+
+
+def y1_pending_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each of the five Y1 update steps would change, on the same unchanged input."""
+    t = Tables(spark, data_dir)
+    return y1_reports.pending_steps(t.pri, t.asp, t.aspnum)
+
+
+def y1_skipped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Y1 assemblies the roll-up skips because a term is missing."""
+    return y1_reports.skipped_keys(_pri(spark, data_dir))
+
+
+def stage_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and assemblies in each of the six stages of the Y1 roll-up."""
+    return y1_reports.stage_cardinalities(_pri(spark, data_dir))
+
+
+def mixed_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Y1 assemblies whose lines use more than one unit (top 50)."""
+    return y1_reports.mixed_units(_pri(spark, data_dir))
+
+
+def multiple_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Y1 assemblies with more than one defect-term row (top 50)."""
+    return y1_reports.multiple_defect_rates(_pri(spark, data_dir))
+
+
+def ambiguous_material_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Y1 assemblies with several material-cost candidates (top 50)."""
+    return y1_reports.ambiguous_material_cost(_pri(spark, data_dir))
