@@ -8,11 +8,13 @@ is capped or sampled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomcost.functions.rules import MODE_Y1, MODE_Y2
-from bomcost.operators import checks, y1, y1_reports, y2
+from bomcost.operators import checks, diff, diff_recost, fanout, publish, telemetry, y1, y1_reports, y2
 from bomcost.sources.tables import Tables
 
 
@@ -219,3 +221,185 @@ def multiple_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def ambiguous_material_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Y1 assemblies with several material-cost candidates (top 50)."""
     return y1_reports.ambiguous_material_cost(_pri(spark, data_dir))
+
+
+# --- Publication and repair -------------------------------------------------
+
+
+def sync_aspnum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every inner price row after publishing the unambiguous Y2 prices, with ``changed``."""
+    t = Tables(spark, data_dir)
+    out, _withheld = publish.sync_aspnum(t.aspnum, t.pri)
+    return out
+
+
+def sync_asp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every master price row after regular publication of Y2 prices, with ``changed``."""
+    t = Tables(spark, data_dir)
+    out, _withheld = publish.sync_asp(t.asp, t.pri)
+    return out
+
+
+def _gated_candidates(t: Tables) -> DataFrame:
+    pri = t.pri
+    checks.assert_unambiguous(pri, MODE_Y2, "input")
+    return publish.fix_candidates(pri, t.asp)
+
+
+def fix_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair queue of master-price keys whose price disagrees with the Y2 total."""
+    return _gated_candidates(Tables(spark, data_dir))
+
+
+def top_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 repair candidates with the largest line impact."""
+    return publish.top_impact(_gated_candidates(Tables(spark, data_dir)), 200)
+
+
+def apply_fix_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master price table after one repair batch of the 50 lowest-impact candidates."""
+    t = Tables(spark, data_dir)
+    return publish.apply_fix_batch(t.asp, _gated_candidates(t), 50)
+
+
+def prune_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repair queue after one batch, without the keys now in sync."""
+    t = Tables(spark, data_dir)
+    candidates = _gated_candidates(t)
+    after = publish.apply_fix_batch(t.asp, candidates, 50)
+    return publish.prune_candidates(candidates, after)
+
+
+def override_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master price table after operator overrides; conflicting keys refused."""
+    t = Tables(spark, data_dir)
+    out, _refused = publish.override_prices(t.asp, t.price_overrides)
+    return out
+
+
+def price_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each override key's price in the Y2 lines and both price tables."""
+    t = Tables(spark, data_dir)
+    return publish.price_trace(t.pri, t.asp, t.aspnum, publish.override_keys(t.price_overrides))
+
+
+# --- Snapshot diff and change profiling -------------------------------------
+
+SINCE_DAY = dt.date(2026, 6, 1)
+TOUCHED_DAY = dt.date(2026, 6, 30)
+
+
+def since_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Y1 lines quoted strictly after 2026-06-01 and their assemblies."""
+    return diff.since_summary(_pri(spark, data_dir), SINCE_DAY)
+
+
+def since_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per assembly, Y1 lines quoted after 2026-06-01, largest first (top 100)."""
+    return diff.since_top_groups(_pri(spark, data_dir), SINCE_DAY, 100)
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 200 Y1 line versions in the current snapshot but not the previous one."""
+    t = Tables(spark, data_dir)
+    return diff.snapshot_diff(t.pri, t.pri_prev, 200)
+
+
+def changed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All assemblies with a new or changed Y1 line since the previous snapshot."""
+    t = Tables(spark, data_dir)
+    return diff.changed_groups(t.pri, t.pri_prev)
+
+
+def changed_groups_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemblies whose Y1 lines differ in either direction between snapshots."""
+    t = Tables(spark, data_dir)
+    return diff.changed_groups_symmetric(t.pri, t.pri_prev)
+
+
+def changed_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of each changed assembly in the current snapshot (top 100)."""
+    t = Tables(spark, data_dir)
+    return diff.changed_group_profile(t.pri, diff.changed_groups(t.pri, t.pri_prev), 100)
+
+
+def touched_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemblies with lines created, confirmed or verified on 2026-06-30 (top 100)."""
+    return diff.touched_on(_pri(spark, data_dir), TOUCHED_DAY, 100)
+
+
+def snapshot_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Y1 lines, assemblies, largest assembly and diff size, current against previous."""
+    t = Tables(spark, data_dir)
+    return diff.snapshot_shape(t.pri, t.pri_prev)
+
+
+def column_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed values per BOM column between snapshots, most changed first."""
+    t = Tables(spark, data_dir)
+    return diff.column_churn(t.pri, t.pri_prev)
+
+
+def audit_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls and range of audit-like columns in the BOM and price tables."""
+    t = Tables(spark, data_dir)
+    names = ["pri", "pri_prev", "asp", "aspnum", "odi", "pri_aspupdate1", "price_overrides"]
+    return diff.audit_column_profile({n: getattr(t, n) for n in names})
+
+
+def y1_recost_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-cost only the changed assemblies and count their Y1 roll-up drift."""
+    t = Tables(spark, data_dir)
+    return diff_recost.recost_changed_summary(t.pri, t.pri_prev)
+
+
+# --- Downstream repricing ---------------------------------------------------
+
+
+def fanout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each of the three downstream repricing joins, without building them."""
+    t = Tables(spark, data_dir)
+    return fanout.fanout_summary(t.odi, t.pri_aspupdate1)
+
+
+def fanout_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repricing rule, the 50 item codes with the worst join fan-out."""
+    t = Tables(spark, data_dir)
+    return fanout.fanout_top(t.odi, t.pri_aspupdate1, 50)
+
+
+def source_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item codes with several downstream price-source rows or prices (top 100)."""
+    return fanout.source_ambiguity(Tables(spark, data_dir).pri_aspupdate1, 100)
+
+
+def odi_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downstream rows each rule would reprice, with the new price or a conflict."""
+    t = Tables(spark, data_dir)
+    return fanout.odi_price_changes(t.odi, t.pri_aspupdate1)
+
+
+# --- Workload samples -------------------------------------------------------
+
+
+def active_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request samples on the costing database with session identity and statement text."""
+    t = Tables(spark, data_dir)
+    return telemetry.active_requests(t.requests, t.sessions, telemetry.COSTING_DB)
+
+
+def blocked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocked request samples on the costing database with their blocker."""
+    t = Tables(spark, data_dir)
+    return telemetry.blocked_requests(t.requests, t.sessions, telemetry.COSTING_DB)
+
+
+def session_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session samples touching the costing database, with any running request."""
+    t = Tables(spark, data_dir)
+    return telemetry.session_transactions(t.sessions, t.requests, telemetry.COSTING_DB)
+
+
+def wait_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request sample labelled by what it waits on, with head blockers marked."""
+    return telemetry.wait_labels(Tables(spark, data_dir).requests)
