@@ -2,13 +2,20 @@
 
 A BOM can hold one assembly with a large share of all lines. Attaching a
 per-assembly value (a group total, a candidate price) to every line with a
-plain shuffle join sends all of that assembly's lines to one task. Instead the
-few hot keys, found from the per-key row counts that the aggregation already
-produced, are joined with a broadcast hash join on the map side, and only the
-remaining keys go through a shuffle join. The broadcast side is capped at a
-fixed number of keys, so its size is bounded whatever the input size; keys
-beyond the cap still join correctly through the shuffle path, where adaptive
-execution may split them further.
+plain shuffle join sends all of that assembly's lines to one task. Here the
+join key is salted for hot keys only:
+
+* the hot keys are the heaviest keys of the per-key table, found from the
+  row counts the aggregation already produced; their number is capped, so
+  the list is small and broadcast;
+* each row of a hot key gets a deterministic salt in ``[0, s)`` computed
+  from a row id (so a retried task recomputes the same salt), and the single
+  per-key row is replicated ``s`` times, once per salt;
+* one shuffle join on (key, salt) then spreads a hot key over ``s`` tasks.
+
+Cold keys use salt 0, so for them this is a plain equi-join. Rows whose key
+has a NULL value never match. Adaptive execution may still turn the join into
+a broadcast join at run time when the per-key side turns out small.
 """
 
 from __future__ import annotations
@@ -20,8 +27,10 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_CONF = "bomcost.skew.hotKeyRows"
 MAX_HOT_KEYS_CONF = "bomcost.skew.maxHotKeys"
-DEFAULT_HOT_KEY_ROWS = 2_000_000
+MAX_SALTS_CONF = "bomcost.skew.maxSalts"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 1_000
+DEFAULT_MAX_SALTS = 512
 
 
 def _conf_int(spark: SparkSession, key: str, default: int) -> int:
@@ -29,15 +38,21 @@ def _conf_int(spark: SparkSession, key: str, default: int) -> int:
 
 
 def hot_keys(per_key: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """The heaviest keys with at least the hot-row threshold of rows, capped in number."""
+    """The heaviest keys with at least the hot-row threshold of rows, and their salt counts.
+
+    At most ``bomcost.skew.maxHotKeys`` keys are returned, so the result can
+    be broadcast whatever the input size.
+    """
     spark = per_key.sparkSession
     min_rows = _conf_int(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
     cap = _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
+    max_salts = _conf_int(spark, MAX_SALTS_CONF, DEFAULT_MAX_SALTS)
+    salts = F.least(F.lit(max_salts), F.ceil(F.col(weight) / F.lit(min_rows))).cast("int")
     return (
         per_key.filter(F.col(weight) >= min_rows)
         .orderBy(F.col(weight).desc(), *keys)
         .limit(cap)
-        .select(*keys)
+        .select(*keys, salts.alias("_salts"))
     )
 
 
@@ -47,28 +62,36 @@ def attach_per_key(
     keys: Sequence[str],
     weight: str,
     how: str = "left",
+    salt_from: str | None = None,
 ) -> DataFrame:
-    """Join per-key values onto ``rows`` on equal, non-NULL ``keys``.
+    """Join per-key values onto ``rows`` on equal, non-NULL ``keys``, salting hot keys.
 
-    ``per_key`` holds one row per key and a column ``weight`` with the number
-    of ``rows`` carrying that key (it is dropped from the result). Rows whose
-    key is NULL never match. ``how`` is ``left`` or ``inner``.
+    ``per_key`` holds one row per key and a column ``weight`` counting the
+    ``rows`` that carry the key (it is dropped from the result). ``salt_from``
+    names a column of ``rows`` that varies between rows of one key (a row id);
+    without it all columns are hashed. ``how`` is ``left`` or ``inner``.
     """
     keys = list(keys)
-    hot = hot_keys(per_key, keys, weight)
-    flags = F.broadcast(hot.withColumn("_hot_key", F.lit(True)))
-    tagged = rows.join(flags, keys, "left")
-    values = per_key.drop(weight)
-    hot_values = F.broadcast(values.join(F.broadcast(hot), keys, "left_semi"))
-    hot_part = tagged.filter(F.col("_hot_key")).join(hot_values, keys, how)
-    cold_part = tagged.filter(F.col("_hot_key").isNull()).join(values, keys, how)
-    return hot_part.unionByName(cold_part).drop("_hot_key")
+    hot = F.broadcast(hot_keys(per_key, keys, weight))
+    source = F.xxhash64(F.col(salt_from)) if salt_from else F.xxhash64(*[F.col(c) for c in rows.columns])
+    tagged = rows.join(hot, keys, "left")
+    tagged = tagged.withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(source, F.col("_salts")).cast("int"))
+    ).drop("_salts")
+    values = per_key.drop(weight).join(hot, keys, "left")
+    values = values.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).drop("_salts")
+    return tagged.join(values, [*keys, "_salt"], how).drop("_salt")
 
 
 def ranked(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """The first ``n`` rows in ``order`` with a 1-based rank; ``order`` must be total."""
-    top = df.orderBy(*order).limit(n)
-    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    """The first ``n`` rows in ``order`` with a 1-based rank; ``order`` must be total.
+
+    The window runs over at most ``n`` rows, after the take-ordered limit.
+    """
+    top_rows = df.orderBy(*order).limit(n)
+    return top_rows.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:

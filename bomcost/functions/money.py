@@ -40,8 +40,17 @@ def r6(c: Column) -> Column:
 
 def exact_product(amount: Column, price: Column, qty: Column) -> Column:
     """``amount x price x qty`` without intermediate rounding (``decimal(38,18)``)."""
-    factor = (price.cast(MONEY) * qty.cast(MONEY)).cast(FACTOR)
-    return amount.cast(AMOUNT) * factor
+    return times_factor(amount, factor(price, qty))
+
+
+def factor(price: Column, qty: Column) -> Column:
+    """The defect factor ``price x qty`` as ``decimal(17,12)``."""
+    return (price.cast(MONEY) * qty.cast(MONEY)).cast(FACTOR)
+
+
+def times_factor(amount: Column, f: Column) -> Column:
+    """``amount x f`` for a factor from :func:`factor`, exact (``decimal(38,18)``)."""
+    return amount.cast(AMOUNT) * f.cast(FACTOR)
 
 
 def per_foot(total: Column) -> Column:

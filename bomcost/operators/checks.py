@@ -93,21 +93,21 @@ def _sync_join(prices: DataFrame, table: DataFrame, target: str) -> DataFrame:
     return joined.withColumn("_unsynced", unsynced)
 
 
+def sync_count(lines: DataFrame, table: DataFrame, target: str) -> DataFrame:
+    """One row: expected Y2 prices missing from ``table`` or stored differently there."""
+    expected = published_prices(lines).withColumnRenamed("price", "expected_price")
+    j = _sync_join(expected, table, target)
+    return j.agg(F.count_if(F.col("_unsynced")).cast("bigint").alias("not_synced_rows")).select(
+        F.lit(target).alias("target_table"), "not_synced_rows"
+    )
+
+
 def sync_counts(lines: DataFrame, asp: DataFrame, aspnum: DataFrame) -> DataFrame:
     """Per price table, the expected Y2 prices missing there or stored differently.
 
     Several target rows of one key count one by one. Always two rows.
     """
-    expected = published_prices(lines).withColumnRenamed("price", "expected_price")
-    parts = []
-    for target, table in (("asp", asp), ("aspnum", aspnum)):
-        j = _sync_join(expected, table, target)
-        parts.append(
-            j.agg(F.count_if(F.col("_unsynced")).cast("bigint").alias("not_synced_rows")).select(
-                F.lit(target).alias("target_table"), "not_synced_rows"
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    return sync_count(lines, asp, "asp").unionByName(sync_count(lines, aspnum, "aspnum"))
 
 
 def sync_detail(lines: DataFrame, asp: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ DIFF_COLUMNS = [
 ]
 ALL_COLUMNS = [f.name for f in PRI.fields]
 
-ORDER_K2 = [F.col("pri_customerid").asc_nulls_first(), F.col("pri_assy").asc_nulls_first()]
+def order_k2() -> list:
+    """Ascending key order, NULL first."""
+    return [F.col("pri_customerid").asc_nulls_first(), F.col("pri_assy").asc_nulls_first()]
 
 
 def y1_versions(lines: DataFrame, columns: list[str] = DIFF_COLUMNS) -> DataFrame:
@@ -57,12 +59,12 @@ def since_top_groups(lines: DataFrame, day: dt.date, n: int = 100) -> DataFrame:
         F.max("_quote_date").alias("max_pri_date"),
         F.count_distinct("pri_part").alias("distinct_part_count"),
     )
-    return top(g, n, [F.col("rows_count").desc(), *ORDER_K2])
+    return top(g, n, [F.col("rows_count").desc(), *order_k2()])
 
 
 def snapshot_diff(new: DataFrame, old: DataFrame, n: int = 200) -> DataFrame:
     """The first ``n`` new or changed Y1 line versions, by key and line, ranked."""
-    order = [*ORDER_K2, F.col("pri_nbr").asc_nulls_first()]
+    order = [*order_k2(), F.col("pri_nbr").asc_nulls_first()]
     # pri_nbr is unique per snapshot, so the order is total within the diff.
     out = ranked(diff_rows(new, old), n, order + [F.col(c).asc_nulls_first() for c in DIFF_COLUMNS[3:]])
     return out.select("rank", *DIFF_COLUMNS)
@@ -89,7 +91,7 @@ def changed_group_profile(new: DataFrame, keys: DataFrame, n: int = 100) -> Data
         F.min("pri_date").alias("min_pri_date"),
         F.max("pri_date").alias("max_pri_date"),
     )
-    return top(g, n, [F.col("new_y1_rows").desc(), *ORDER_K2])
+    return top(g, n, [F.col("new_y1_rows").desc(), *order_k2()])
 
 
 def touched_on(lines: DataFrame, day: dt.date, n: int = 100) -> DataFrame:
@@ -111,7 +113,7 @@ def touched_on(lines: DataFrame, day: dt.date, n: int = 100) -> DataFrame:
         F.max("pri_verifydate").alias("max_verifydate"),
         F.count_distinct("pri_part").alias("part_count"),
     )
-    return top(g, n, [F.col("pri_rows").desc(), *ORDER_K2])
+    return top(g, n, [F.col("pri_rows").desc(), *order_k2()])
 
 
 def snapshot_shape(new: DataFrame, old: DataFrame) -> DataFrame:

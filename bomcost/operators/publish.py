@@ -122,36 +122,35 @@ def fix_candidates(lines: DataFrame, asp: DataFrame) -> DataFrame:
     return k.select(*K2, "new_price", (F.col("_k") * F.col("_lines")).cast("bigint").alias("impact_pri_rows"))
 
 
-CANDIDATE_ORDER_DESC = [
-    F.col("impact_pri_rows").desc(),
-    F.col("pri_customerid").asc_nulls_first(),
-    F.col("pri_assy").asc_nulls_first(),
-    F.col("new_price").asc_nulls_first(),
-]
-CANDIDATE_ORDER_ASC = [
-    F.col("impact_pri_rows").asc(),
-    F.col("pri_customerid").asc_nulls_first(),
-    F.col("pri_assy").asc_nulls_first(),
-    F.col("new_price").asc_nulls_first(),
-]
+def candidate_order(largest_first: bool) -> list[Column]:
+    """Impact order (largest or smallest first), ties by key and price ascending, NULL first."""
+    impact = F.col("impact_pri_rows")
+    return [
+        impact.desc() if largest_first else impact.asc(),
+        F.col("pri_customerid").asc_nulls_first(),
+        F.col("pri_assy").asc_nulls_first(),
+        F.col("new_price").asc_nulls_first(),
+    ]
 
 
 def top_impact(candidates: DataFrame, n: int = 200) -> DataFrame:
     """The ``n`` candidates with the largest line impact, ranked."""
-    out = ranked(candidates, n, CANDIDATE_ORDER_DESC)
+    out = ranked(candidates, n, candidate_order(True))
     return out.select("rank", *CANDIDATE_COLUMNS)
 
 
 def next_batch(candidates: DataFrame, size: int = 50) -> DataFrame:
     """The ``size`` lowest-impact candidates (ties by key and price)."""
-    return candidates.orderBy(*CANDIDATE_ORDER_ASC).limit(size)
+    return candidates.orderBy(*candidate_order(False)).limit(size)
 
 
-def apply_prices(asp: DataFrame, prices: DataFrame, user: str = USER_RECOVERY) -> DataFrame:
+def apply_prices(
+    asp: DataFrame, prices: DataFrame, user: str = USER_RECOVERY, carry: list[str] | None = None
+) -> DataFrame:
     """Write given (key, new_price) rows to matching master rows whose rounded price differs.
 
     ``prices`` must hold one price per key; the result is every asp row with
-    ``changed``.
+    ``changed``, plus the ``carry`` columns passed through unchanged.
     """
     keyed = prices.select(
         F.col("pri_customerid").alias("_asp_id"),
@@ -161,7 +160,7 @@ def apply_prices(asp: DataFrame, prices: DataFrame, user: str = USER_RECOVERY) -
     )
     j = _join_on_key(asp, keyed, "asp_id", "asp_vendormaterialno")
     cond = true(F.col("_hit")) & differs_null_aware(r6(F.col("asp_purprice")), F.col("_p"))
-    return j.withColumns(_asp_write(cond, F.col("_p"), user)).select(*ASP_COLUMNS, "changed")
+    return j.withColumns(_asp_write(cond, F.col("_p"), user)).select(*ASP_COLUMNS, "changed", *(carry or []))
 
 
 def apply_fix_batch(asp: DataFrame, candidates: DataFrame, size: int = 50) -> DataFrame:

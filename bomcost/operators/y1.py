@@ -44,13 +44,16 @@ from bomcost.functions.rules import (
 from bomcost.operators.common import any_marker, update_where
 from bomcost.operators.y2 import line_cost
 
+LINE_ID = "pri_nbr"
 STEP_LINE_COST = "step_line_cost"
 STEP_DEFECT_COST = "step_defect_cost"
 STEP_ROLLUP = "step_rollup"
 CONFLICT_DEFECT = "conflict_defect"
 CONFLICT_ROLLUP = "conflict_rollup"
 
-_PART = F.col("pri_part")
+
+def _part() -> F.Column:
+    return F.col("pri_part")
 
 
 def _k2_ok() -> F.Column:
@@ -58,12 +61,12 @@ def _k2_ok() -> F.Column:
 
 
 def _non_defect() -> F.Column:
-    return true(_PART.isNotNull() & ~_PART.startswith(DEFECT))
+    return true(_part().isNotNull() & ~_part().startswith(DEFECT))
 
 
 def _material() -> F.Column:
-    prefix = F.substring(_PART, 1, 2)
-    return true(_PART.isNotNull() & ~prefix.isin(DEFECT, PROCESSING, BRAIDING))
+    prefix = F.substring(_part(), 1, 2)
+    return true(_part().isNotNull() & ~prefix.isin(DEFECT, PROCESSING, BRAIDING))
 
 
 def term_aggregates(lines: DataFrame, units_from_y1_only: bool) -> DataFrame:
@@ -85,6 +88,7 @@ def term_aggregates(lines: DataFrame, units_from_y1_only: bool) -> DataFrame:
         return F.count_if(y1 & cond)
 
     return lines.groupBy(*K2).agg(
+        F.count(F.lit(1)).alias("lines_total"),
         F.count_if(unit_line).alias("unit_lines"),
         F.count_if(unit_line & is_feet()).alias("feet_lines"),
         F.count_if(unit_line & ~is_feet()).alias("other_unit_lines"),
@@ -193,9 +197,9 @@ def material_candidates(lines: DataFrame, units_from_y1_only: bool = False) -> D
         ),
         lambda x: x.isNotNull(),
     )
-    exploded = with_c1.select(*K2, "y1_lines", value.alias("_v"), F.explode(units).alias("_feet"))
+    exploded = with_c1.select(*K2, "y1_lines", "lines_total", value.alias("_v"), F.explode(units).alias("_feet"))
     material = F.when(F.col("_feet"), per_foot(F.col("_v"))).otherwise(F.col("_v")).cast(EXACT)
-    return exploded.select(*K2, "y1_lines", material.alias("material_cost")).distinct()
+    return exploded.select(*K2, "y1_lines", "lines_total", material.alias("material_cost")).distinct()
 
 
 def material_cost(lines: DataFrame, units_from_y1_only: bool = False) -> DataFrame:
@@ -206,30 +210,41 @@ def material_cost(lines: DataFrame, units_from_y1_only: bool = False) -> DataFra
 
 
 def rollup_candidates(lines: DataFrame) -> DataFrame:
-    """Per non-NULL K2: candidate count, the single candidate, and its Y1 line count."""
-    cands = material_candidates(lines, False).filter(_k2_ok() & F.col("material_cost").isNotNull())
+    """Per non-NULL K2: number of distinct rounded candidates, the smallest, and the K2's line count."""
+    cands = material_candidates(lines, False).filter(_k2_ok())
+    rounded = F.when(F.col("material_cost").isNotNull(), r6(F.col("material_cost")))
     return cands.groupBy(*K2).agg(
-        F.count_distinct(r6(F.col("material_cost"))).alias("_candidates"),
-        F.min(r6(F.col("material_cost"))).alias("_candidate"),
-        F.max("y1_lines").alias("_y1_lines"),
+        F.count_distinct(rounded).alias("_candidates"),
+        F.min(rounded).alias("_candidate"),
+        F.max("lines_total").alias("_rows"),
     )
 
 
+def _rollup_step(j: DataFrame, marker: str, conflict: str) -> DataFrame:
+    """Apply the roll-up to lines carrying ``_candidates`` and ``_candidate``."""
+    target = is_mode(MODE_Y1) & _k2_ok()
+    cond = target & true(F.col("_candidates") == 1) & differs(F.col("pri_clcost"), F.col("_candidate"))
+    done = update_where(j, cond, {"pri_clcost": F.col("_candidate"), "pri_costflag": F.lit("N")}, marker)
+    return done.withColumn(conflict, target & true(F.col("_candidates") > 1)).drop("_candidates", "_candidate")
+
+
+def _defect_step(j: DataFrame, marker: str, conflict: str) -> DataFrame:
+    """Apply the defect cost to lines carrying ``_pairs`` and ``_pair_candidate``."""
+    is_defect = is_mode(MODE_Y1) & part_starts(DEFECT_RATE) & _k2_ok()
+    cond = is_defect & true(F.col("_pairs") == 1) & differs(F.col("pri_cost"), F.col("_pair_candidate"))
+    done = update_where(j, cond, {"pri_cost": F.col("_pair_candidate"), "pri_costflag": F.lit("Y")}, marker)
+    return done.withColumn(conflict, is_defect & true(F.col("_pairs") > 1)).drop("_pairs", "_pair_candidate")
+
+
 def rollup(lines: DataFrame, marker: str = STEP_ROLLUP, conflict: str = CONFLICT_ROLLUP) -> DataFrame:
     """Write each K2's single rounded candidate to its Y1 lines whose total differs; flag ``N``.
 
     Several candidates: the lines stay and are marked as a conflict. No
-    candidate (a missing term): the lines stay, no conflict.
+    candidate (a missing term): the lines stay, no conflict. Lines of other
+    modes never change.
     """
-    target = is_mode(MODE_Y1) & _k2_ok()
-    per_k2 = rollup_candidates(lines).filter(F.col("_y1_lines") > 0)
-    joined = attach_per_key(lines.filter(target), per_k2, K2, "_y1_lines")
-    single = true(F.col("_candidates") == 1)
-    cond = single & differs(F.col("pri_clcost"), F.col("_candidate"))
-    done = update_where(joined, cond, {"pri_clcost": F.col("_candidate"), "pri_costflag": F.lit("N")}, marker)
-    done = done.withColumn(conflict, true(F.col("_candidates") > 1)).drop("_candidates", "_candidate")
-    rest = lines.filter(~true(target)).withColumns({marker: F.lit(False), conflict: F.lit(False)})
-    return done.unionByName(rest)
+    j = attach_per_key(lines, rollup_candidates(lines), K2, "_rows", salt_from=LINE_ID)
+    return _rollup_step(j, marker, conflict)
 
 
 def defect_cost(lines: DataFrame, marker: str = STEP_DEFECT_COST, conflict: str = CONFLICT_DEFECT) -> DataFrame:
@@ -239,33 +254,27 @@ def defect_cost(lines: DataFrame, marker: str = STEP_DEFECT_COST, conflict: str
     with the defect-rate prefix). Two or more distinct pairs: conflict, lines
     unchanged.
     """
-    is_defect = is_mode(MODE_Y1) & part_starts(DEFECT_RATE) & _k2_ok()
-    per_k2 = _defect_cost_inputs(lines)
-    joined = attach_per_key(lines.filter(is_defect), per_k2, K2, "_defect_lines_total")
-    single = true(F.col("_pairs") == 1)
-    cond = single & differs(F.col("pri_cost"), F.col("_candidate"))
-    done = update_where(joined, cond, {"pri_cost": F.col("_candidate"), "pri_costflag": F.lit("Y")}, marker)
-    done = done.withColumn(conflict, true(F.col("_pairs") > 1)).drop("_pairs", "_candidate")
-    rest = lines.filter(~true(is_defect)).withColumns({marker: F.lit(False), conflict: F.lit(False)})
-    return done.unionByName(rest)
+    j = attach_per_key(lines, _defect_cost_inputs(lines), K2, "_rows", salt_from=LINE_ID)
+    return _defect_step(j, marker, conflict)
 
 
 def _defect_cost_inputs(lines: DataFrame) -> DataFrame:
-    """Per K2 with defect-rate lines: pair count, total defect lines and the candidate of a single pair."""
-    y1 = is_mode(MODE_Y1) & _k2_ok()
-    other = true(_PART.isNotNull() & ~_PART.startswith(DEFECT_RATE))
-    base = lines.filter(y1).groupBy(*K2).agg(
-        F.sum(F.when(other, F.col("pri_cost"))).alias("_s"),
-        F.count_if(part_starts(DEFECT_RATE)).alias("_defect_lines_total"),
+    """Per K2 with defect-rate lines: pair count, the candidate of a single pair, and the K2's line count."""
+    y1 = is_mode(MODE_Y1)
+    other = true(_part().isNotNull() & ~_part().startswith(DEFECT_RATE))
+    base = lines.filter(_k2_ok()).groupBy(*K2).agg(
+        F.sum(F.when(y1 & other, F.col("pri_cost"))).alias("_s"),
+        F.count_if(y1 & part_starts(DEFECT_RATE)).alias("_defect_lines_total"),
+        F.count(F.lit(1)).alias("_rows"),
     ).filter(F.col("_defect_lines_total") > 0)
     pairs = defect_pairs(lines, DEFECT_RATE)
     per_pair = pairs.join(base, K2, "inner").select(
-        *K2, _candidate_for_pair(F.col("_s")).alias("_pair_candidate"), "_defect_lines_total"
+        *K2, _candidate_for_pair(F.col("_s")).alias("_c"), "_rows"
     )
     return per_pair.groupBy(*K2).agg(
         F.count(F.lit(1)).alias("_pairs"),
-        F.min("_pair_candidate").alias("_candidate"),
-        F.max("_defect_lines_total").alias("_defect_lines_total"),
+        F.min("_c").alias("_pair_candidate"),
+        F.max("_rows").alias("_rows"),
     )
 
 
@@ -276,7 +285,7 @@ def _candidate_for_pair(s: F.Column) -> F.Column:
 def defect_cost_candidates(lines: DataFrame) -> DataFrame:
     """Every defect-cost candidate: one per K2 and distinct defect-rate pair."""
     y1 = is_mode(MODE_Y1) & _k2_ok()
-    other = true(_PART.isNotNull() & ~_PART.startswith(DEFECT_RATE))
+    other = true(_part().isNotNull() & ~_part().startswith(DEFECT_RATE))
     base = lines.filter(y1).groupBy(*K2).agg(F.sum(F.when(other, F.col("pri_cost"))).alias("_s"))
     pairs = defect_pairs(lines, DEFECT_RATE)
     return pairs.join(base, K2, "inner").select(*K2, _candidate_for_pair(F.col("_s")).alias("candidate"))
@@ -285,12 +294,18 @@ def defect_cost_candidates(lines: DataFrame) -> DataFrame:
 def cost_update(lines: DataFrame) -> DataFrame:
     """Line cost, then defect cost, then roll-up, each on the previous output.
 
-    Adds ``changed`` (rewritten by any step) and ``conflict`` (refused by the
-    defect step or the roll-up) to every line.
+    The defect step and the roll-up both read only step-1 costs of lines they
+    do not rewrite (the roll-up terms never read defect-line costs), so their
+    per-assembly inputs come from the step-1 lines and are attached with one
+    join. Adds ``changed`` (rewritten by any step) and ``conflict`` (refused by
+    the defect step or the roll-up) to every line.
     """
     step1 = line_cost(lines, MODE_Y1, STEP_LINE_COST)
-    step2 = defect_cost(step1)
-    step3 = rollup(step2)
+    rollup_in = rollup_candidates(step1)
+    defect_in = _defect_cost_inputs(step1).drop("_rows")
+    per_k2 = rollup_in.join(defect_in, K2, "left")
+    j = attach_per_key(step1, per_k2, K2, "_rows", salt_from=LINE_ID)
+    step3 = _rollup_step(_defect_step(j, STEP_DEFECT_COST, CONFLICT_DEFECT), STEP_ROLLUP, CONFLICT_ROLLUP)
     return step3.withColumns(
         {
             "changed": any_marker([STEP_LINE_COST, STEP_DEFECT_COST, STEP_ROLLUP]),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from bomcost.functions.joins import top
 from bomcost.functions.money import r6
 from bomcost.functions.rules import K2, MODE_Y1, all_not_null, is_mode
+from bomcost.operators.diff import order_k2
 from bomcost.operators import y1
 from bomcost.operators.common import labelled_counts
 
-_ORDER_K2 = [F.col("pri_customerid").asc_nulls_first(), F.col("pri_assy").asc_nulls_first()]
 
 
 def _count_row(df: DataFrame, name: str, col: str = "rows_count") -> DataFrame:
@@ -92,7 +92,7 @@ def mixed_units(pri: DataFrame, n: int = 50) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("c_rows"), F.count_distinct("pri_um").alias("distinct_um"))
         .filter(F.col("distinct_um") > 1)
     )
-    return top(g, n, [F.col("c_rows").desc(), *_ORDER_K2])
+    return top(g, n, [F.col("c_rows").desc(), *order_k2()])
 
 
 def multiple_defect_rates(pri: DataFrame, n: int = 50) -> DataFrame:
@@ -103,7 +103,7 @@ def multiple_defect_rates(pri: DataFrame, n: int = 50) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("c1_rows"), F.count_distinct(r6(F.col("clsum"))).alias("distinct_clsum"))
         .filter(F.col("c1_rows") > 1)
     )
-    return top(g, n, [F.col("c1_rows").desc(), *_ORDER_K2])
+    return top(g, n, [F.col("c1_rows").desc(), *order_k2()])
 
 
 def ambiguous_material_cost(pri: DataFrame, n: int = 50) -> DataFrame:
@@ -119,4 +119,4 @@ def ambiguous_material_cost(pri: DataFrame, n: int = 50) -> DataFrame:
         )
         .filter((F.col("ab_rows") > 1) | (F.col("distinct_material_cost") > 1))
     )
-    return top(g, n, [F.col("ab_rows").desc(), *_ORDER_K2])
+    return top(g, n, [F.col("ab_rows").desc(), *order_k2()])

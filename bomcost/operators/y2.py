@@ -4,20 +4,25 @@ Each step takes BOM lines (the full ``pri`` columns) and returns them with the
 step applied and a boolean marker column saying which lines it rewrote. The
 steps chain: each reads the lines as the previous step left them.
 
-Per-group values (the defect base and the roll-up total) are computed with a
-grouped aggregation, which combines partial sums on the map side, and then
-attached to only the lines that need them with a hot-key-safe join. No window
-over the quote key is used, so a quote group holding a large share of all
-lines never lands in a single task.
+Per-group values (the defect base and the roll-up total) come from grouped
+aggregations, which combine partial sums on the map side, and are attached
+to the lines with one hot-key-safe join. No window over the quote key is
+used, so a quote group holding a large share of all lines never lands in a
+single task.
+
+:func:`recost` runs all four steps with a single join back to the lines: the
+defect base depends only on step-1 costs, and the roll-up total can be
+summed from step-1 and volume costs plus, for defect lines, the base times
+their factor, grouped by (quote group, factor) before the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomcost.functions.joins import attach_per_key
-from bomcost.functions.money import AMOUNT, exact_product, per_foot, r6
+from bomcost.functions.money import AMOUNT, factor, per_foot, r6, times_factor
 from bomcost.functions.rules import (
     DEFECT_RATE,
     K5,
@@ -41,6 +46,34 @@ STEP_VOLUME_COST = "step_volume_cost"
 STEP_ROLLUP = "step_rollup"
 Y2_STEPS = [STEP_LINE_COST, STEP_DEFECT_COST, STEP_VOLUME_COST, STEP_ROLLUP]
 
+LINE_ID = "pri_nbr"
+
+
+def _k5_ok() -> Column:
+    return all_not_null(*K5)
+
+
+def _is_defect() -> Column:
+    return is_mode(MODE_Y2) & part_starts(DEFECT_RATE) & _k5_ok()
+
+
+def _is_volume() -> Column:
+    return is_mode(MODE_Y2) & part_ends(VOLUME_SUFFIX)
+
+
+def _volume_price() -> Column:
+    """``r6(price / qty)``, evaluated on volume lines only (a zero quantity fails the job)."""
+    return F.when(_is_volume(), r6(F.col("pri_tbprice") / F.col("pri_perqty")))
+
+
+def _rollup_total(total: Column) -> Column:
+    t = total.cast(AMOUNT)
+    return F.when(is_feet(), r6(per_foot(t))).otherwise(r6(t))
+
+
+def _rollup_target() -> Column:
+    return is_mode(MODE_Y2) & _k5_ok() & F.col("pri_clcost").isNotNull()
+
 
 def line_cost(lines: DataFrame, mode: str, marker: str = STEP_LINE_COST) -> DataFrame:
     """Plain cost ``r6(price x qty)`` on ordinary lines of ``mode`` whose cost differs; flag ``Y``."""
@@ -57,23 +90,18 @@ def defect_cost(lines: DataFrame, marker: str = STEP_DEFECT_COST) -> DataFrame:
     adjustment parts and not volume parts. A defect line's cost becomes
     ``r6(base x price x qty)`` where its rounded cost differs; flag ``Y``.
     """
-    k5_ok = all_not_null(*K5)
-    is_defect = is_mode(MODE_Y2) & part_starts(DEFECT_RATE) & k5_ok
     per_k5 = (
-        lines.filter(is_mode(MODE_Y2) & k5_ok)
+        lines.filter(_k5_ok())
         .groupBy(*K5)
         .agg(
-            F.sum(F.when(in_y2_defect_base(), F.col("pri_cost"))).alias("_base"),
-            F.count_if(part_starts(DEFECT_RATE)).alias("_defect_lines"),
+            F.sum(F.when(is_mode(MODE_Y2) & in_y2_defect_base(), F.col("pri_cost"))).alias("_base"),
+            F.count(F.lit(1)).alias("_rows"),
         )
-        .filter(F.col("_defect_lines") > 0)
     )
-    defects = attach_per_key(lines.filter(is_defect), per_k5, K5, "_defect_lines")
-    new = r6(exact_product(F.col("_base"), F.col("pri_tbprice"), F.col("pri_perqty")))
-    cond = differs(r6(F.col("pri_cost")), new)
-    changed = update_where(defects, cond, {"pri_cost": new, "pri_costflag": F.lit("Y")}, marker).drop("_base")
-    rest = lines.filter(~true(is_defect)).withColumn(marker, F.lit(False))
-    return changed.unionByName(rest)
+    j = attach_per_key(lines, per_k5, K5, "_rows", salt_from=LINE_ID)
+    new = F.when(_is_defect(), r6(times_factor(F.col("_base"), factor(F.col("pri_tbprice"), F.col("pri_perqty")))))
+    cond = _is_defect() & differs(r6(F.col("pri_cost")), new)
+    return update_where(j, cond, {"pri_cost": new, "pri_costflag": F.lit("Y")}, marker).drop("_base")
 
 
 def volume_cost(lines: DataFrame, marker: str = STEP_VOLUME_COST) -> DataFrame:
@@ -82,9 +110,8 @@ def volume_cost(lines: DataFrame, marker: str = STEP_VOLUME_COST) -> DataFrame:
     A zero quantity on such a line fails the job with a division error; the
     division is evaluated only on volume lines.
     """
-    is_volume = is_mode(MODE_Y2) & part_ends(VOLUME_SUFFIX)
-    new = F.when(is_volume, r6(F.col("pri_tbprice") / F.col("pri_perqty")))
-    cond = is_volume & differs(F.col("pri_cost"), new)
+    new = _volume_price()
+    cond = _is_volume() & differs(F.col("pri_cost"), new)
     return update_where(lines, cond, {"pri_cost": new}, marker)
 
 
@@ -96,27 +123,83 @@ def rollup(lines: DataFrame, marker: str = STEP_ROLLUP) -> DataFrame:
     unit is exactly ``Feet``, else ``r6(T)``; a line changes where its stored
     total differs. NULL keys, NULL ``T`` or a NULL stored total never change.
     """
-    k5_ok = all_not_null(*K5)
-    target = is_mode(MODE_Y2) & k5_ok & F.col("pri_clcost").isNotNull()
     per_k5 = (
-        lines.filter(k5_ok)
+        lines.filter(_k5_ok())
         .groupBy(*K5)
-        .agg(F.sum("pri_cost").alias("_total"), F.count_if(target).alias("_targets"))
-        .filter(F.col("_targets") > 0)
+        .agg(F.sum("pri_cost").alias("_total"), F.count(F.lit(1)).alias("_rows"))
     )
-    targets = attach_per_key(lines.filter(target), per_k5, K5, "_targets")
-    total = F.col("_total").cast(AMOUNT)
-    new = F.when(is_feet(), r6(per_foot(total))).otherwise(r6(total))
-    cond = differs(F.col("pri_clcost"), new)
-    changed = update_where(targets, cond, {"pri_clcost": new, "pri_costflag": F.lit("N")}, marker).drop("_total")
-    rest = lines.filter(~true(target)).withColumn(marker, F.lit(False))
-    return changed.unionByName(rest)
+    j = attach_per_key(lines, per_k5, K5, "_rows", salt_from=LINE_ID)
+    new = F.when(_rollup_target(), _rollup_total(F.col("_total")))
+    cond = _rollup_target() & differs(F.col("pri_clcost"), new)
+    return update_where(j, cond, {"pri_clcost": new, "pri_costflag": F.lit("N")}, marker).drop("_total")
+
+
+def _group_values(step1: DataFrame) -> DataFrame:
+    """Per quote group: the defect base and the final roll-up total, from step-1 costs.
+
+    Lines whose step-3 cost does not depend on the base (all but defect lines
+    with a cost, unless a volume price overrides it) contribute their own
+    cost; the others are grouped by (quote group, factor) and contribute
+    ``r6(base x factor)`` each, or their own cost when the base or factor is
+    NULL.
+    """
+    cost1 = F.col("pri_cost")
+    volume = _volume_price()
+    overridden = _is_volume() & volume.isNotNull()
+    dependent = _is_defect() & cost1.isNotNull() & ~overridden
+    local = F.when(overridden & cost1.isNotNull(), volume).otherwise(cost1)
+    lines = step1.filter(_k5_ok()).withColumns(
+        {"_dependent": dependent, "_local": local, "_factor": factor(F.col("pri_tbprice"), F.col("pri_perqty"))}
+    )
+    per_k5 = lines.groupBy(*K5).agg(
+        F.sum(F.when(is_mode(MODE_Y2) & in_y2_defect_base(), cost1)).alias("_base"),
+        F.sum(F.when(~F.col("_dependent"), F.col("_local"))).alias("_local_sum"),
+        F.count_if(~F.col("_dependent") & F.col("_local").isNotNull()).alias("_local_n"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    per_factor = (
+        lines.filter(F.col("_dependent"))
+        .groupBy(*K5, "_factor")
+        .agg(F.count(F.lit(1)).alias("_m"), F.sum(cost1).alias("_own"))
+    )
+    bases = per_k5.select(*K5, "_base")
+    contributions = per_factor.join(bases, K5, "inner").select(
+        *K5,
+        F.when(
+            F.col("_base").isNotNull() & F.col("_factor").isNotNull(),
+            F.col("_m") * r6(times_factor(F.col("_base"), F.col("_factor"))),
+        )
+        .otherwise(F.col("_own"))
+        .alias("_c"),
+        "_m",
+    )
+    dependent_sums = contributions.groupBy(*K5).agg(F.sum("_c").alias("_dep_sum"), F.sum("_m").alias("_dep_n"))
+    out = per_k5.join(dependent_sums, K5, "left")
+    has_value = (F.col("_local_n") + F.coalesce(F.col("_dep_n"), F.lit(0))) > 0
+    total = F.coalesce(F.col("_local_sum"), F.lit(0)) + F.coalesce(F.col("_dep_sum"), F.lit(0))
+    return out.select(*K5, "_base", F.when(has_value, total).alias("_total"), "_rows")
 
 
 def recost(lines: DataFrame) -> DataFrame:
-    """The four Y2 steps in order, each on the previous output, plus ``changed``."""
-    out = rollup(volume_cost(defect_cost(line_cost(lines, MODE_Y2))))
-    return out.withColumn("changed", any_marker(Y2_STEPS))
+    """The four Y2 steps in order, each on the previous output, plus ``changed``.
+
+    Equivalent to ``rollup(volume_cost(defect_cost(line_cost(lines, 'Y2'))))``
+    with a single join of the lines to their quote-group values.
+    """
+    step1 = line_cost(lines, MODE_Y2)
+    j = attach_per_key(step1, _group_values(step1), K5, "_rows", salt_from=LINE_ID)
+    new2 = F.when(_is_defect(), r6(times_factor(F.col("_base"), factor(F.col("pri_tbprice"), F.col("pri_perqty")))))
+    step2 = update_where(
+        j, _is_defect() & differs(r6(F.col("pri_cost")), new2), {"pri_cost": new2, "pri_costflag": F.lit("Y")},
+        STEP_DEFECT_COST,
+    )
+    step3 = volume_cost(step2)
+    new4 = F.when(_rollup_target(), _rollup_total(F.col("_total")))
+    step4 = update_where(
+        step3, _rollup_target() & differs(F.col("pri_clcost"), new4),
+        {"pri_clcost": new4, "pri_costflag": F.lit("N")}, STEP_ROLLUP,
+    )
+    return step4.drop("_base", "_total").withColumn("changed", any_marker(Y2_STEPS))
 
 
 def rollup_preview(lines: DataFrame) -> DataFrame:

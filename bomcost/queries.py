@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from bomcost.functions.rules import MODE_Y1, MODE_Y2
 from bomcost.operators import checks, diff, diff_recost, fanout, publish, telemetry, y1, y1_reports, y2
+from bomcost.plans import costing_runs, nightly, repair_runs, reporting_runs
+from bomcost.sources.store import VersionStore, fingerprint
 from bomcost.sources.tables import Tables
 
 
@@ -403,3 +405,91 @@ def session_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def wait_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request sample labelled by what it waits on, with head blockers marked."""
     return telemetry.wait_labels(Tables(spark, data_dir).requests)
+
+
+# --- Runs that write new versions -------------------------------------------
+# Each run writes its outputs below the session's shared checkpoint folder,
+# in a version named after the run and its input folder, and publishes them
+# together at the end. Rerunning on the same inputs rewrites the same version.
+
+
+def _store(spark: SparkSession, run: str, data_dir: str) -> tuple[VersionStore, str]:
+    return VersionStore.under_checkpoint(spark, run), fingerprint(run, data_dir)
+
+
+def y2_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows changed by each step of a Y2 recovery run, in step order."""
+    t = Tables(spark, data_dir)
+    recosted = y2.recost(t.pri)
+    aspnum_after, _ = publish.sync_aspnum(t.aspnum, recosted)
+    return costing_runs.y2_run_log(recosted, aspnum_after)
+
+
+def y2_recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip-master recovery; returns every line after the run and writes the new versions."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "y2_recovery_run", data_dir)
+    return costing_runs.y2_recovery_run(store, t.pri, t.aspnum, version).main
+
+
+def y1_cost_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Y1 cost update written as a new version of the BOM lines."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "y1_cost_update", data_dir)
+    return costing_runs.y1_cost_update(store, t.pri, version).main
+
+
+def incremental_y2_recost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-cost only the assemblies changed since the previous snapshot."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "incremental_y2_recost", data_dir)
+    return costing_runs.incremental_y2_recost(store, t.pri, t.pri_prev, version).main
+
+
+def asp_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the master price table in impact-ordered batches of 50, then verify it."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "asp_repair_run", data_dir)
+    return repair_runs.asp_repair_run(store, t.pri, t.asp, version, batch_size=50).main
+
+
+def straggler_fix_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply operator overrides with price traces before and after, then verify."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "straggler_fix_run", data_dir)
+    return repair_runs.straggler_fix_run(store, t.pri, t.asp, t.aspnum, t.price_overrides, version).main
+
+
+def odi_repricing_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reprice downstream rows by the three customer rules, refusing conflicts."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "odi_repricing_run", data_dir)
+    return reporting_runs.odi_repricing_run(store, t.odi, t.pri_aspupdate1, version).main
+
+
+def post_run_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ambiguity, stale lines and both sync counts in one report with alerts."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "post_run_verification", data_dir)
+    return reporting_runs.post_run_verification(store, t.pri, t.asp, t.aspnum, version).main
+
+
+def snapshot_recost_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diff the snapshots and re-cost only the changed assemblies, reporting their drift."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "snapshot_recost_run", data_dir)
+    return reporting_runs.snapshot_recost_run(store, t.pri, t.pri_prev, version).main
+
+
+def nightly_cost_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled full update: re-cost, publish to both price tables, reprice downstream."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "nightly_cost_update", data_dir)
+    return nightly.nightly_cost_update(store, t.pri, t.asp, t.aspnum, t.odi, t.pri_aspupdate1, version).main
+
+
+def cost_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-cost, publish and feed prices into parent lines until stable (at most 5 rounds)."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "cost_propagation", data_dir)
+    return nightly.cost_propagation(store, t.pri, t.asp, t.links, version, max_rounds=5).main
