@@ -95,7 +95,12 @@ def _sync_join(prices: DataFrame, table: DataFrame, target: str) -> DataFrame:
 
 def sync_count(lines: DataFrame, table: DataFrame, target: str) -> DataFrame:
     """One row: expected Y2 prices missing from ``table`` or stored differently there."""
-    expected = published_prices(lines).withColumnRenamed("price", "expected_price")
+    return sync_count_from_prices(published_prices(lines), table, target)
+
+
+def sync_count_from_prices(prices: DataFrame, table: DataFrame, target: str) -> DataFrame:
+    """One row: rows of ``prices`` (key, price) missing from ``table`` or stored differently."""
+    expected = prices.withColumnRenamed("price", "expected_price")
     j = _sync_join(expected, table, target)
     return j.agg(F.count_if(F.col("_unsynced")).cast("bigint").alias("not_synced_rows")).select(
         F.lit(target).alias("target_table"), "not_synced_rows"
