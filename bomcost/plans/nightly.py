@@ -14,16 +14,19 @@ from bomcost.plans.reporting_runs import odi_repricing_run, verification_report
 from bomcost.sources.store import VersionStore
 
 
-def recost_all(pri: DataFrame) -> DataFrame:
+def recost_all(store: VersionStore, pri: DataFrame, version: str) -> DataFrame:
     """Y1 cost update, then the Y2 re-cost on its output (Y2 totals see fresh Y1 costs).
 
-    Keeps the step markers of both and ``changed`` for any rewrite.
+    The Y1 result is written and read back before the Y2 pass, which reads it
+    several times. Keeps the step markers of the Y2 pass, ``y1_changed``,
+    ``y1_conflict``, ``y2_changed`` and ``changed`` for any rewrite.
     """
     after_y1 = y1.cost_update(pri.select(*PRI_COLUMNS)).select(
         *PRI_COLUMNS,
         F.col("changed").alias("y1_changed"),
         F.col("conflict").alias("y1_conflict"),
     )
+    after_y1 = store.write("y1_lines", after_y1, version)
     after_y2 = y2.recost(after_y1)
     return after_y2.withColumns(
         {"y2_changed": F.col("changed"), "changed": F.col("changed") | F.col("y1_changed")}
@@ -41,7 +44,7 @@ def nightly_cost_update(
 ) -> RunResult:
     """Re-cost Y1 and Y2 lines, publish to both price tables, reprice downstream rows, verify."""
     checks.assert_unambiguous(pri, MODE_Y2, "input")
-    lines = store.write("recosted_lines", recost_all(pri), version)
+    lines = store.write("recosted_lines", recost_all(store, pri, version), version)
     new_pri = store.write("pri", lines.select(*PRI_COLUMNS), version)
     withheld = store.write("withheld_keys", checks.price_conflicts(new_pri, MODE_Y2), version)
     aspnum_changes, _ = publish.sync_aspnum(aspnum, new_pri)
@@ -107,7 +110,7 @@ def cost_propagation(
         tag = f"{version}/round={n}"
         target = lines if scope is None else lines.join(scope, K2, "left_semi")
         untouched = None if scope is None else lines.join(scope, K2, "left_anti")
-        recosted = recost_all(target).select(*PRI_COLUMNS)
+        recosted = recost_all(store, target, tag).select(*PRI_COLUMNS)
         merged = recosted if untouched is None else recosted.unionByName(untouched)
         merged = store.write("pri_recosted", merged, tag)
         asp_changes, _ = publish.sync_asp(asp, merged)
