@@ -1,22 +1,28 @@
 """Versioned Parquet outputs with a publish-last manifest.
 
 Parquet tables cannot be updated in place, so a run writes every output
-table to a fresh version folder and, only when all of them are written,
-appends one manifest row per table naming the version. Readers take the
-latest published version, so a run that stops half-way leaves the previous
-versions in force. Writing the same version again (a rerun of the same
-inputs) overwrites it with identical content.
+table to a fresh folder and, only when all of them are written, writes one
+manifest row per table naming the folder. Readers take the latest published
+folder, so a run that stops half-way leaves the previous versions in force.
+Each run attempt writes below its own attempt id, so published files are
+never rewritten while someone may be reading them; a rerun of the same
+inputs publishes identical content under the same version name.
+
+Resumable state (such as a repair queue) lives at fixed paths so a later
+attempt can pick it up.
 
 Layout under ``root``::
 
-    <table>/<version>/part-*.parquet
-    _manifest/<version>/part-*.json   one row per table published together
+    <table>/<version>/<attempt>/part-*.parquet
+    _manifest/<version>/<attempt>/part-*.json   tables published together
+    _state/<name>/<key>/part-*.parquet
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +39,10 @@ def fingerprint(*parts: object) -> str:
 
 
 class VersionStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, attempt: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt = attempt or uuid.uuid4().hex[:12]
 
     @classmethod
     def under_checkpoint(cls, spark: SparkSession, name: str) -> VersionStore:
@@ -43,20 +50,29 @@ class VersionStore:
         return cls(spark, f"{checkpoint_root(spark)}/bomcost/{name}")
 
     def path(self, table: str, version: str) -> str:
-        return f"{self.root}/{table}/{version}"
+        return f"{self.root}/{table}/{version}/{self.attempt}"
 
     def write(self, table: str, df: DataFrame, version: str) -> DataFrame:
         """Write ``df`` as ``table`` at ``version`` and return it read back (lineage cut)."""
         path = self.path(table, version)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def state_path(self, name: str, key: str) -> str:
+        return f"{self.root}/_state/{name}/{key}"
+
+    def write_state(self, name: str, df: DataFrame, key: str) -> DataFrame:
+        """Write resumable state at a fixed path and return it read back."""
+        path = self.state_path(name, key)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def read(self, table: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table, version))
+    def read_state(self, name: str, key: str) -> DataFrame:
+        return self.spark.read.parquet(self.state_path(name, key))
 
-    def exists(self, table: str, version: str) -> bool:
+    def state_exists(self, name: str, key: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(table, version)).schema
+            self.spark.read.parquet(self.state_path(name, key)).schema
             return True
         except AnalysisException:
             return False
@@ -68,13 +84,13 @@ class VersionStore:
         manifest = self.spark.createDataFrame(
             rows, "table_name string, version string, path string, published_at timestamp_ntz"
         )
-        manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/{MANIFEST}/{version}")
+        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{MANIFEST}/{version}/{self.attempt}")
 
     def manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(
                 "table_name string, version string, path string, published_at timestamp_ntz"
-            ).json(f"{self.root}/{MANIFEST}/*")
+            ).json(f"{self.root}/{MANIFEST}/*/*")
         except AnalysisException:
             return None
 
