@@ -60,23 +60,28 @@ def differs_null_aware(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
 def all_not_null(*cols: str) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+    return F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))
+
+
+# The predicates below are built as one SQL expression each: a single call
+# into the JVM instead of one per column reference.
 
 
 def is_mode(mode: str) -> Column:
-    return true(F.col("pri_newcostchk") == F.lit(mode))
+    return F.expr(f"coalesce(pri_newcostchk = {_sql_text(mode)}, false)")
 
 
 def part_starts(prefix: str) -> Column:
-    return true(F.col("pri_part").startswith(prefix))
+    return F.expr(f"coalesce(startswith(pri_part, {_sql_text(prefix)}), false)")
 
 
 def part_ends(suffix: str) -> Column:
-    return true(F.col("pri_part").endswith(suffix))
+    return F.expr(f"coalesce(endswith(pri_part, {_sql_text(suffix)}), false)")
 
 
 def is_ordinary() -> Column:
@@ -85,26 +90,22 @@ def is_ordinary() -> Column:
     Not a defect-rate or commission part, not a volume part, and not an
     "other" category; a NULL part or first name is not ordinary.
     """
-    part = F.col("pri_part")
-    first = F.col("pri_firstname")
-    return true(
-        part.isNotNull()
-        & first.isNotNull()
-        & ~part.startswith(DEFECT_RATE)
-        & ~part.startswith(COMMISSION)
-        & ~part.endswith(VOLUME_SUFFIX)
-        & ~first.startswith(OTHER_CATEGORY)
+    return F.expr(
+        "coalesce(pri_part IS NOT NULL AND pri_firstname IS NOT NULL"
+        f" AND NOT startswith(pri_part, {_sql_text(DEFECT_RATE)})"
+        f" AND NOT startswith(pri_part, {_sql_text(COMMISSION)})"
+        f" AND NOT endswith(pri_part, {_sql_text(VOLUME_SUFFIX)})"
+        f" AND NOT startswith(pri_firstname, {_sql_text(OTHER_CATEGORY)}), false)"
     )
 
 
 def in_y2_defect_base() -> Column:
     """Part counted in the Y2 defect base: none of the excluded prefixes, not a volume part."""
-    part = F.col("pri_part")
-    cond = part.isNotNull() & ~part.endswith(VOLUME_SUFFIX)
-    for prefix in DEFECT_BASE_EXCLUDED:
-        cond = cond & ~part.startswith(prefix)
-    return true(cond)
+    excluded = " ".join(f"AND NOT startswith(pri_part, {_sql_text(p)})" for p in DEFECT_BASE_EXCLUDED)
+    return F.expr(
+        f"coalesce(pri_part IS NOT NULL AND NOT endswith(pri_part, {_sql_text(VOLUME_SUFFIX)}) {excluded}, false)"
+    )
 
 
 def is_feet() -> Column:
-    return true(F.col("pri_um") == F.lit(FEET))
+    return F.expr(f"coalesce(pri_um = {_sql_text(FEET)}, false)")
