@@ -72,6 +72,11 @@ def all_not_null(*cols: str) -> Column:
 # into the JVM instead of one per column reference.
 
 
+def mode_filter(mode: str) -> Column:
+    """Row filter for lines of ``mode``: a plain equality, so it reaches the Parquet scan."""
+    return F.col("pri_newcostchk") == F.lit(mode)
+
+
 def is_mode(mode: str) -> Column:
     return F.expr(f"coalesce(pri_newcostchk = {_sql_text(mode)}, false)")
 

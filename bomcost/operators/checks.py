@@ -17,6 +17,7 @@ from bomcost.functions.rules import (
     differs,
     differs_null_aware,
     is_mode,
+    mode_filter,
     is_ordinary,
     part_ends,
 )
@@ -45,7 +46,7 @@ def price_conflicts(lines: DataFrame, mode: str = MODE_Y2) -> DataFrame:
     NULL key values form their own group. Any row means the price source is
     ambiguous and nothing may be published.
     """
-    priced = lines.filter(is_mode(mode)).select(*K2, r6(F.col("pri_clcost")).alias("_p"))
+    priced = lines.filter(mode_filter(mode)).select(*K2, r6(F.col("pri_clcost")).alias("_p"))
     return (
         priced.groupBy(*K2)
         .agg(
@@ -71,7 +72,7 @@ def assert_unambiguous(lines: DataFrame, mode: str = MODE_Y2, stage: str = "inpu
 
 def published_prices(lines: DataFrame, mode: str = MODE_Y2) -> DataFrame:
     """Distinct ``(key, r6(total))`` over lines of ``mode``; NULL keys and prices are values."""
-    return lines.filter(is_mode(mode)).select(*K2, r6(F.col("pri_clcost")).alias("price")).distinct()
+    return lines.filter(mode_filter(mode)).select(*K2, r6(F.col("pri_clcost")).alias("price")).distinct()
 
 
 def _price_target(table: DataFrame, target: str) -> DataFrame:
@@ -154,7 +155,7 @@ def remaining_checks(lines: DataFrame, aspnum: DataFrame) -> DataFrame:
         "item",
         "rows_count",
     )
-    stored = lines.filter(is_mode(MODE_Y2)).select(*K2, "pri_clcost").distinct()
+    stored = lines.filter(mode_filter(MODE_Y2)).select(*K2, "pri_clcost").distinct()
     expected = stored.select(*K2, r6(F.col("pri_clcost")).alias("expected_price"))
     inner = _sync_join(expected, aspnum, "aspnum").agg(
         F.count_if(F.col("_unsynced")).cast("bigint").alias("rows_count")

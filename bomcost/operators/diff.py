@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomcost.functions.joins import ranked, top
-from bomcost.functions.rules import K2, MODE_Y1, all_not_null, is_mode
+from bomcost.functions.rules import K2, MODE_Y1, all_not_null, is_mode, mode_filter
 from bomcost.functions.text import quote_date, timestamp_text
 from bomcost.sources.schemas import PRI
 
@@ -31,7 +31,7 @@ def order_k2() -> list:
 
 
 def y1_versions(lines: DataFrame, columns: list[str] = DIFF_COLUMNS) -> DataFrame:
-    return lines.filter(is_mode(MODE_Y1)).select(*columns)
+    return lines.filter(mode_filter(MODE_Y1)).select(*columns)
 
 
 def diff_rows(new: DataFrame, old: DataFrame, columns: list[str] = DIFF_COLUMNS) -> DataFrame:
@@ -42,7 +42,7 @@ def diff_rows(new: DataFrame, old: DataFrame, columns: list[str] = DIFF_COLUMNS)
 def since_lines(lines: DataFrame, day: dt.date) -> DataFrame:
     """Y1 lines whose quote date parses and falls strictly after ``day``."""
     d = quote_date(F.col("pri_date"))
-    return lines.filter(is_mode(MODE_Y1)).withColumn("_quote_date", d).filter(F.col("_quote_date") > F.lit(day))
+    return lines.filter(mode_filter(MODE_Y1)).withColumn("_quote_date", d).filter(F.col("_quote_date") > F.lit(day))
 
 
 def since_summary(lines: DataFrame, day: dt.date) -> DataFrame:
@@ -84,7 +84,7 @@ def changed_groups_symmetric(new: DataFrame, old: DataFrame) -> DataFrame:
 
 def changed_group_profile(new: DataFrame, keys: DataFrame, n: int = 100) -> DataFrame:
     """Per changed key: current Y1 lines, distinct parts and the raw quote-date range."""
-    lines = new.filter(is_mode(MODE_Y1)).join(keys.filter(all_not_null(*K2)).select(*K2), K2, "left_semi")
+    lines = new.filter(mode_filter(MODE_Y1)).join(keys.filter(all_not_null(*K2)).select(*K2), K2, "left_semi")
     g = lines.groupBy(*K2).agg(
         F.count(F.lit(1)).alias("new_y1_rows"),
         F.count_distinct("pri_part").alias("distinct_part_count"),
@@ -120,7 +120,7 @@ def snapshot_shape(new: DataFrame, old: DataFrame) -> DataFrame:
     """Y1 lines, keys, largest key and diff size in each snapshot, side by side."""
 
     def shape(lines: DataFrame, other: DataFrame, value: str) -> DataFrame:
-        y1 = lines.filter(is_mode(MODE_Y1))
+        y1 = lines.filter(mode_filter(MODE_Y1))
         basic = y1.agg(
             F.count(F.lit(1)).alias("y1_rows"),
             F.count_distinct(F.col("pri_customerid"), F.col("pri_assy")).alias("y1_keys"),

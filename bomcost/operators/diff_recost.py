@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomcost.functions.rules import K2, MODE_Y1, all_not_null, is_mode
+from bomcost.functions.rules import K2, MODE_Y1, all_not_null, is_mode, mode_filter
 from bomcost.operators import diff, y1
 
 
@@ -27,7 +27,7 @@ def recost_changed_by_key(new: DataFrame, keys: DataFrame) -> DataFrame:
     """Per changed key: its current Y1 lines and Y1 roll-up drift (Y1 units)."""
     scoped = restrict(new, keys)
     drift = y1.rollup_drift_by_key(scoped, units_from_y1_only=True)
-    rows = scoped.filter(is_mode(MODE_Y1)).groupBy(*K2).agg(F.count(F.lit(1)).alias("new_y1_rows"))
+    rows = scoped.filter(mode_filter(MODE_Y1)).groupBy(*K2).agg(F.count(F.lit(1)).alias("new_y1_rows"))
     out = keys.select(*K2).join(rows, K2, "left").join(drift, K2, "left")
     return out.select(
         *K2,

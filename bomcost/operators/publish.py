@@ -24,6 +24,7 @@ from bomcost.functions.rules import (
     differs,
     differs_null_aware,
     is_mode,
+    mode_filter,
     true,
 )
 from bomcost.operators.checks import published_prices
@@ -91,7 +92,7 @@ def sync_asp(asp: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     totals is withheld. A row changes when its price differs from the key's
     non-NULL total; a NULL on either side never changes it.
     """
-    totals = lines.filter(is_mode(MODE_Y2)).select(*K2, "pri_clcost").distinct()
+    totals = lines.filter(mode_filter(MODE_Y2)).select(*K2, "pri_clcost").distinct()
     per_key = totals.groupBy(*K2).agg(
         F.count_distinct("pri_clcost").alias("prices"), F.min("pri_clcost").alias("price")
     )
@@ -109,7 +110,7 @@ def fix_candidates(lines: DataFrame, asp: DataFrame) -> DataFrame:
     One row per (key, new price) with ``k`` mismatching master rows;
     ``impact_pri_rows`` is ``k`` times the key's number of Y2 lines.
     """
-    y2 = lines.filter(is_mode(MODE_Y2) & all_not_null(*K2))
+    y2 = lines.filter(mode_filter(MODE_Y2) & all_not_null(*K2))
     per_price = y2.groupBy(*K2, r6(F.col("pri_clcost")).alias("new_price")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_price.groupBy(*K2).agg(F.sum("_n").alias("_lines"))
     prices = per_price.join(per_key, K2, "inner")
@@ -216,7 +217,7 @@ def price_trace(lines: DataFrame, asp: DataFrame, aspnum: DataFrame, keys: DataF
             *K2, F.lit(src).alias("src"), "price", "rows_count"
         )
 
-    pri_part = counted(lines.filter(is_mode(MODE_Y2)), "pri", "pri_customerid", "pri_assy", F.col("pri_clcost"))
+    pri_part = counted(lines.filter(mode_filter(MODE_Y2)), "pri", "pri_customerid", "pri_assy", F.col("pri_clcost"))
     asp_part = counted(asp, "asp", "asp_id", "asp_vendormaterialno", F.col("asp_purprice"))
     aspnum_part = counted(aspnum, "aspnum", "aspnum_id", "aspnum_num", F.col("aspnum_price"))
     return pri_part.unionByName(asp_part).unionByName(aspnum_part)

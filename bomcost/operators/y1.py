@@ -38,6 +38,7 @@ from bomcost.functions.rules import (
     differs,
     is_feet,
     is_mode,
+    mode_filter,
     part_starts,
     true,
 )
@@ -109,7 +110,7 @@ def term_aggregates(lines: DataFrame, units_from_y1_only: bool) -> DataFrame:
 def defect_pairs(lines: DataFrame, prefix: str = DEFECT) -> DataFrame:
     """Distinct (K2, price, qty) of Y1 defect lines with non-NULL keys, and how many share each."""
     return (
-        lines.filter(is_mode(MODE_Y1) & part_starts(prefix) & _k2_ok())
+        lines.filter(mode_filter(MODE_Y1) & part_starts(prefix) & _k2_ok())
         .groupBy(*K2, F.col("pri_tbprice").alias("defect_price"), F.col("pri_perqty").alias("defect_qty"))
         .agg(F.count(F.lit(1)).alias("defect_lines"))
     )
@@ -329,7 +330,7 @@ def rollup_drift_by_key(lines: DataFrame, units_from_y1_only: bool = False) -> D
     with many lines contributes a handful of rows to the join.
     """
     totals = (
-        lines.filter(is_mode(MODE_Y1) & _k2_ok())
+        lines.filter(mode_filter(MODE_Y1) & _k2_ok())
         .groupBy(*K2, "pri_clcost")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -350,7 +351,7 @@ def rollup_drift(lines: DataFrame, units_from_y1_only: bool = False) -> DataFram
 
 def price_table_drift(lines: DataFrame, table: DataFrame, id_col: str, num_col: str, price_col: str) -> DataFrame:
     """Unrounded, NULL-blind count of distinct Y1 totals that differ from a price table."""
-    a = lines.filter(is_mode(MODE_Y1)).select(*K2, "pri_clcost").distinct()
+    a = lines.filter(mode_filter(MODE_Y1)).select(*K2, "pri_clcost").distinct()
     t = table.select(F.col(id_col).alias("_id"), F.col(num_col).alias("_num"), F.col(price_col).alias("_price"))
     j = a.join(t, (F.col("pri_customerid") == F.col("_id")) & (F.col("pri_assy") == F.col("_num")), "inner")
     return j.agg(F.count_if(differs(F.col("_price"), F.col("pri_clcost"))).cast("bigint").alias("drift_rows"))
@@ -359,7 +360,7 @@ def price_table_drift(lines: DataFrame, table: DataFrame, id_col: str, num_col:
 def defect_cost_drift(lines: DataFrame) -> DataFrame:
     """Pairs of (defect candidate, Y1 defect-rate line of its K2) whose cost differs."""
     costs = (
-        lines.filter(is_mode(MODE_Y1) & part_starts(DEFECT_RATE) & _k2_ok())
+        lines.filter(mode_filter(MODE_Y1) & part_starts(DEFECT_RATE) & _k2_ok())
         .groupBy(*K2, "pri_cost")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bomcost.functions.joins import top
 from bomcost.functions.money import r6
-from bomcost.functions.rules import K2, MODE_Y1, all_not_null, is_mode
+from bomcost.functions.rules import K2, MODE_Y1, all_not_null, is_mode, mode_filter
 from bomcost.operators.diff import order_k2
 from bomcost.operators import y1
 from bomcost.operators.common import labelled_counts
@@ -71,7 +71,7 @@ def stage_cardinalities(pri: DataFrame) -> DataFrame:
     """Rows and keys in each of the six roll-up stages (Y1 units only, as the diagnostics do)."""
     agg = y1.term_aggregates(pri, units_from_y1_only=True)
     stages = [
-        _stage(pri.filter(is_mode(MODE_Y1)), "c_rows"),
+        _stage(pri.filter(mode_filter(MODE_Y1)), "c_rows"),
         _stage(y1.defect_term_rows(agg, y1.defect_pairs(pri)), "c1_rows"),
         _stage(agg.filter(F.col("mat_lines") > 0), "c2_rows"),
         _stage(agg.filter(F.col("proc_lines") > 0), "c3_rows"),
@@ -87,7 +87,7 @@ def stage_cardinalities(pri: DataFrame) -> DataFrame:
 def mixed_units(pri: DataFrame, n: int = 50) -> DataFrame:
     """Y1 assemblies using more than one unit, most lines first."""
     g = (
-        pri.filter(is_mode(MODE_Y1))
+        pri.filter(mode_filter(MODE_Y1))
         .groupBy(*K2)
         .agg(F.count(F.lit(1)).alias("c_rows"), F.count_distinct("pri_um").alias("distinct_um"))
         .filter(F.col("distinct_um") > 1)
