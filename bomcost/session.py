@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,9 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode the machine's own disk is the shared folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bomcost-checkpoint-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
+            "spark.checkpoint.dir is not set; set it to a folder every executor can reach "
             "(or pass an explicit output folder to the run)"
         )
     return root.rstrip("/")
