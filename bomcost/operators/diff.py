@@ -30,13 +30,47 @@ def order_k2() -> list:
     return [F.col("pri_customerid").asc_nulls_first(), F.col("pri_assy").asc_nulls_first()]
 
 
-def y1_versions(lines: DataFrame, columns: list[str] = DIFF_COLUMNS) -> DataFrame:
-    return lines.filter(mode_filter(MODE_Y1)).select(*columns)
+def y1_versions(lines: DataFrame, columns: list[str] = DIFF_COLUMNS, mode: str | None = MODE_Y1) -> DataFrame:
+    """Line versions of ``mode`` (all lines when ``mode`` is None) over ``columns``."""
+    return (lines if mode is None else lines.filter(mode_filter(mode))).select(*columns)
+
+
+def _compare_versions(new: DataFrame, old: DataFrame, columns: list[str], mode: str | None = MODE_Y1) -> DataFrame:
+    """Full outer join of the two snapshots' Y1 versions on the line id.
+
+    Line ids are unique within a snapshot, so a version is in one snapshot but
+    not the other exactly when its line is missing there or differs in some
+    listed column (two NULLs equal). One join gives both directions, instead
+    of two set differences that each shuffle both snapshots.
+    """
+    rest = [c for c in columns if c != "pri_nbr"]
+    n = y1_versions(new, columns, mode).select("pri_nbr", *[F.col(c).alias(f"n_{c}") for c in rest], F.lit(True).alias("_n"))
+    o = y1_versions(old, columns, mode).select("pri_nbr", *[F.col(c).alias(f"o_{c}") for c in rest], F.lit(True).alias("_o"))
+    j = n.join(o, "pri_nbr", "full")
+    same = F.lit(True)
+    for c in rest:
+        same = same & F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
+    both = F.col("_n").isNotNull() & F.col("_o").isNotNull()
+    return j.withColumn("_same", both & same)
+
+
+def _side(compared: DataFrame, prefix: str, flag: str, columns: list[str]) -> DataFrame:
+    rest = [c for c in columns if c != "pri_nbr"]
+    rows = compared.filter(F.col(flag).isNotNull() & ~F.col("_same"))
+    return rows.select("pri_nbr", *[F.col(f"{prefix}{c}").alias(c) for c in rest]).select(*columns)
 
 
 def diff_rows(new: DataFrame, old: DataFrame, columns: list[str] = DIFF_COLUMNS) -> DataFrame:
-    """Distinct Y1 line versions in ``new`` but not in ``old``."""
-    return y1_versions(new, columns).subtract(y1_versions(old, columns))
+    """Distinct Y1 line versions in ``new`` but not in ``old`` (line ids unique per snapshot)."""
+    return _side(_compare_versions(new, old, columns), "n_", "_n", columns)
+
+
+def diff_both_ways(
+    new: DataFrame, old: DataFrame, columns: list[str] = DIFF_COLUMNS, mode: str | None = MODE_Y1
+) -> tuple[DataFrame, DataFrame]:
+    """Versions only in ``new`` and versions only in ``old``, from one join."""
+    compared = _compare_versions(new, old, columns, mode)
+    return _side(compared, "n_", "_n", columns), _side(compared, "o_", "_o", columns)
 
 
 def since_lines(lines: DataFrame, day: dt.date) -> DataFrame:
@@ -77,9 +111,8 @@ def changed_groups(new: DataFrame, old: DataFrame) -> DataFrame:
 
 def changed_groups_symmetric(new: DataFrame, old: DataFrame) -> DataFrame:
     """Keys whose Y1 lines differ in either direction, so deletions count too."""
-    forward = diff_rows(new, old).select(*K2)
-    backward = diff_rows(old, new).select(*K2)
-    return forward.unionByName(backward).distinct()
+    forward, backward = diff_both_ways(new, old)
+    return forward.select(*K2).unionByName(backward.select(*K2)).distinct()
 
 
 def changed_group_profile(new: DataFrame, keys: DataFrame, n: int = 100) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomcost.functions.rules import K2, MODE_Y2, all_not_null
-from bomcost.operators import checks, publish, y1, y2
+from bomcost.operators import checks, diff, publish, y1, y2
 from bomcost.operators.common import labelled_counts
 from bomcost.sources.schemas import PRI
 from bomcost.sources.store import VersionStore
@@ -114,10 +114,9 @@ def y1_cost_update(store: VersionStore, pri: DataFrame, version: str) -> RunResu
 
 def changed_keys_all_columns(new: DataFrame, old: DataFrame) -> DataFrame:
     """Keys (both values non-NULL) of lines that differ in either direction over all columns."""
-    a = new.select(*PRI_COLUMNS)
-    b = old.select(*PRI_COLUMNS)
-    diff_rows = a.subtract(b).select(*K2).unionByName(b.subtract(a).select(*K2))
-    return diff_rows.filter(all_not_null(*K2)).distinct()
+    forward, backward = diff.diff_both_ways(new, old, PRI_COLUMNS, mode=None)
+    keys = forward.select(*K2).unionByName(backward.select(*K2))
+    return keys.filter(all_not_null(*K2)).distinct()
 
 
 def incremental_y2_recost(store: VersionStore, new: DataFrame, old: DataFrame, version: str) -> RunResult:
