@@ -41,11 +41,11 @@ def recost_changed_summary(new: DataFrame, old: DataFrame) -> DataFrame:
     keys = changed_keys(new, old)
     drift = y1.rollup_drift(restrict(new, keys), units_from_y1_only=True)
     count = keys.agg(F.count(F.lit(1)).cast("bigint").alias("changed_groups"))
-    return _one_row(count, drift)
-
-
-def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two single-row aggregates side by side."""
-    left = a.withColumn("_one", F.lit(1))
-    right = b.withColumn("_one", F.lit(1))
-    return left.join(right, "_one").drop("_one")
+    # Two one-row results side by side: stack them and fold into one row (no join).
+    stacked = count.select(F.lit("changed_groups").alias("_k"), F.col("changed_groups").alias("_v")).unionByName(
+        drift.select(F.lit("drift_rows").alias("_k"), F.col("drift_rows").alias("_v"))
+    )
+    return stacked.agg(
+        F.max(F.when(F.col("_k") == "changed_groups", F.col("_v"))).alias("changed_groups"),
+        F.max(F.when(F.col("_k") == "drift_rows", F.col("_v"))).alias("drift_rows"),
+    )
