@@ -33,6 +33,17 @@ SUM_TYPE = DecimalType(38, 6)
 FEET_DIVISOR = Decimal("3.28084")
 
 
+def checked_divide(numerator: Column, denominator: Column, what: str) -> Column:
+    """``numerator / denominator`` that fails the job on a zero denominator.
+
+    The failure does not depend on the session's ANSI setting: a zero
+    quantity is a data error, never a NULL cost.
+    """
+    return F.when(
+        denominator == 0, F.raise_error(F.lit(f"DIVIDE_BY_ZERO: zero denominator in {what}"))
+    ).otherwise(numerator / denominator)
+
+
 def r6(c: Column) -> Column:
     """Round half away from zero to 6 places, as ``decimal(18,6)``."""
     return F.round(c, 6).cast(MONEY)

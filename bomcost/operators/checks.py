@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomcost.functions.money import r6
+from bomcost.functions.money import checked_divide, r6
 from bomcost.functions.rules import (
     K2,
     MODE_Y2,
@@ -137,7 +137,7 @@ def remaining_checks(lines: DataFrame, aspnum: DataFrame) -> DataFrame:
     """Y2 lines and inner prices still stale after a run, as four named counts."""
     line_new = r6(F.col("pri_tbprice") * F.col("pri_perqty"))
     volume = is_mode(MODE_Y2) & part_ends(VOLUME_SUFFIX)
-    cai_new = F.when(volume, r6(F.col("pri_tbprice") / F.col("pri_perqty")))
+    cai_new = F.when(volume, r6(checked_divide(F.col("pri_tbprice"), F.col("pri_perqty"), "a volume line")))
     marked = lines.withColumns(
         {
             "_pri_cost": is_mode(MODE_Y2) & is_ordinary() & differs(F.col("pri_cost"), line_new),

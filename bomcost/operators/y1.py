@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomcost.functions.joins import attach_per_key
-from bomcost.functions.money import AMOUNT, EXACT, TERM, exact_product, per_foot, r6
+from bomcost.functions.money import AMOUNT, EXACT, TERM, checked_divide, exact_product, per_foot, r6
 from bomcost.functions.rules import (
     BRAIDING,
     DEFECT,
@@ -155,7 +155,9 @@ def material_term(lines: DataFrame) -> DataFrame:
 
 
 def _a1() -> F.Column:
-    return F.col("mat_cost").cast(AMOUNT) / F.col("mat_qty").cast(AMOUNT)
+    return checked_divide(
+        F.col("mat_cost").cast(AMOUNT), F.col("mat_qty").cast(AMOUNT), "a material term (cost / quantity)"
+    )
 
 
 def process_term(lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomcost.functions.joins import attach_per_key
-from bomcost.functions.money import AMOUNT, factor, per_foot, r6, times_factor
+from bomcost.functions.money import AMOUNT, checked_divide, factor, per_foot, r6, times_factor
 from bomcost.functions.rules import (
     DEFECT_RATE,
     K5,
@@ -63,7 +63,8 @@ def _is_volume() -> Column:
 
 def _volume_price() -> Column:
     """``r6(price / qty)``, evaluated on volume lines only (a zero quantity fails the job)."""
-    return F.when(_is_volume(), r6(F.col("pri_tbprice") / F.col("pri_perqty")))
+    price = checked_divide(F.col("pri_tbprice"), F.col("pri_perqty"), "a volume line (price / qty)")
+    return F.when(_is_volume(), r6(price))
 
 
 def _rollup_total(total: Column) -> Column:
