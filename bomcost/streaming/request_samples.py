@@ -7,8 +7,9 @@ Files are read with the fixed ``requests`` schema. Each micro-batch:
    batch id;
 2. recomputes labels only where new samples can change them: the samples of
    the touched sessions from their earliest new sample on (a late sample
-   changes the label of its session's next sample), and head-blocker marks
-   of every sample at the touched sample times;
+   changes the label of its session's next sample), reading history back to
+   the one sample before it, and head-blocker marks of every sample at the
+   touched sample times;
 3. rewrites only the touched days of the label table, partitioned by sample
    day, with dynamic partition overwrite.
 
@@ -69,8 +70,19 @@ class RequestTriageSink:
 
     def _update_labels(self, spark: SparkSession, raw: DataFrame, new: DataFrame) -> None:
         first_new = new.groupBy("session_id").agg(F.min("sample_ts").alias("_from"))
-        sessions = raw.join(first_new.select("session_id"), "session_id", "left_semi")
-        labelled = telemetry.wait_labels(sessions).join(first_new, "session_id", "inner")
+        # A label depends on the session's previous sample only, so the history
+        # needed starts at each session's latest sample before its first new one.
+        touched = raw.join(first_new, "session_id", "inner")
+        anchors = (
+            touched.filter(F.col("sample_ts") < F.col("_from"))
+            .groupBy("session_id")
+            .agg(F.max("sample_ts").alias("_anchor"))
+        )
+        bounds = first_new.join(anchors, "session_id", "left")
+        window_rows = raw.join(bounds, "session_id", "inner").filter(
+            F.col("sample_ts") >= F.coalesce(F.col("_anchor"), F.col("_from"))
+        )
+        labelled = telemetry.wait_labels(window_rows.drop("_from", "_anchor")).join(first_new, "session_id", "inner")
         label_updates = labelled.filter(F.col("sample_ts") >= F.col("_from")).select(*SAMPLE_KEY, "label")
         times = new.select("sample_ts").distinct()
         at_times = raw.join(times, "sample_ts", "left_semi")
