@@ -27,10 +27,6 @@ def any_marker(markers: Sequence[str]) -> Column:
     return out
 
 
-def count_rows(df: DataFrame, label_col: str, label: str, count_name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(count_name)).select(F.lit(label).alias(label_col), count_name)
-
-
 def labelled_counts(df: DataFrame, items: dict[str, Column], label_col: str, count_col: str) -> DataFrame:
     """One aggregation producing a named count per item, returned as rows.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomcost.functions.joins import ranked, top
-from bomcost.functions.rules import K2, MODE_Y1, all_not_null, is_mode, mode_filter
+from bomcost.functions.rules import K2, MODE_Y1, all_not_null, mode_filter
 from bomcost.functions.text import quote_date, timestamp_text
 from bomcost.sources.schemas import PRI
 

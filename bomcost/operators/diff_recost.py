@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomcost.functions.rules import K2, MODE_Y1, all_not_null, is_mode, mode_filter
+from bomcost.functions.rules import K2, MODE_Y1, all_not_null, mode_filter
 from bomcost.operators import diff, y1
 
 

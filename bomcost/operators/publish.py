@@ -23,7 +23,6 @@ from bomcost.functions.rules import (
     all_not_null,
     differs,
     differs_null_aware,
-    is_mode,
     mode_filter,
     true,
 )

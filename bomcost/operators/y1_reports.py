@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bomcost.functions.joins import top
 from bomcost.functions.money import r6
-from bomcost.functions.rules import K2, MODE_Y1, all_not_null, is_mode, mode_filter
+from bomcost.functions.rules import K2, MODE_Y1, all_not_null, mode_filter
 from bomcost.operators.diff import order_k2
 from bomcost.operators import y1
 from bomcost.operators.common import labelled_counts

@@ -36,7 +36,6 @@ from bomcost.functions.rules import (
     is_ordinary,
     part_ends,
     part_starts,
-    true,
 )
 from bomcost.operators.common import any_marker, update_where
 

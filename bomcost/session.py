@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,8 +63,3 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(or pass an explicit output folder to the run)"
         )
     return root.rstrip("/")
-
-
-def new_run_id(prefix: str = "run") -> str:
-    """A fresh identifier for one run's output folder."""
-    return f"{prefix}-{uuid.uuid4().hex[:12]}"

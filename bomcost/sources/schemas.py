@@ -8,7 +8,6 @@ Money and quantities are ``decimal(18,6)``; times are ``timestamp_ntz``.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -147,4 +146,3 @@ SCHEMAS: dict[str, StructType] = {
     "candidates": CANDIDATES,
 }
 
-BOOLEAN = BooleanType()
