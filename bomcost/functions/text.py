@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,16 @@ def quote_date(c: Column) -> Column:
     )
 
 
+def collated_keys(df: DataFrame, columns: list[str], collation: str = "UTF8_LCASE_RTRIM") -> DataFrame:
+    """Give key columns a collation, so joins and grouping on them use it.
+
+    Keys compare exactly by default. With the default collation here, item
+    and assembly codes that differ only in letter case or trailing spaces
+    match; apply it to the same key columns of every table a query reads.
+    """
+    return df.withColumns({c: F.collate(F.col(c), collation) for c in columns})
+
+
 def int_div(column: str, divisor: int) -> Column:
     """Integer division truncating toward zero, e.g. milliseconds to whole seconds."""
     return F.expr(f"CAST(`{column}` DIV {int(divisor)} AS BIGINT)")

@@ -60,29 +60,45 @@ def _is_volume() -> Column:
     return is_mode(MODE_Y2) & part_ends(VOLUME_SUFFIX)
 
 
-def _volume_price() -> Column:
-    """``r6(price / qty)``, evaluated on volume lines only (a zero quantity fails the job)."""
-    price = checked_divide(F.col("pri_tbprice"), F.col("pri_perqty"), "a volume line (price / qty)")
+def _volume_price(zero_quantity: str = "fail") -> Column:
+    """``r6(price / qty)``, evaluated on volume lines only.
+
+    A zero quantity fails the job (``zero_quantity="fail"``, the default) or
+    gives NULL, which leaves the line unchanged (``zero_quantity="null"``).
+    """
+    if zero_quantity == "null":
+        price = F.try_divide(F.col("pri_tbprice"), F.col("pri_perqty"))
+    else:
+        price = checked_divide(F.col("pri_tbprice"), F.col("pri_perqty"), "a volume line (price / qty)")
     return F.when(_is_volume(), r6(price))
 
 
+def _changes(old: Column, new: Column, repair_nulls: bool) -> Column:
+    """A step rewrites a value that differs; with ``repair_nulls`` also a NULL one."""
+    cond = differs(old, new)
+    if repair_nulls:
+        cond = cond | (old.isNull() & new.isNotNull())
+    return cond
+
+
 def _rollup_total(total: Column) -> Column:
     t = total.cast(AMOUNT)
     return F.when(is_feet(), r6(per_foot(t))).otherwise(r6(t))
 
 
-def _rollup_target() -> Column:
-    return is_mode(MODE_Y2) & _k5_ok() & F.col("pri_clcost").isNotNull()
+def _rollup_target(repair_nulls: bool = False) -> Column:
+    target = is_mode(MODE_Y2) & _k5_ok()
+    return target if repair_nulls else target & F.col("pri_clcost").isNotNull()
 
 
-def line_cost(lines: DataFrame, mode: str, marker: str = STEP_LINE_COST) -> DataFrame:
+def line_cost(lines: DataFrame, mode: str, marker: str = STEP_LINE_COST, repair_nulls: bool = False) -> DataFrame:
     """Plain cost ``r6(price x qty)`` on ordinary lines of ``mode`` whose cost differs; flag ``Y``."""
     new = r6(F.col("pri_tbprice") * F.col("pri_perqty"))
-    cond = is_mode(mode) & is_ordinary() & differs(F.col("pri_cost"), new)
+    cond = is_mode(mode) & is_ordinary() & _changes(F.col("pri_cost"), new, repair_nulls)
     return update_where(lines, cond, {"pri_cost": new, "pri_costflag": F.lit("Y")}, marker)
 
 
-def defect_cost(lines: DataFrame, marker: str = STEP_DEFECT_COST) -> DataFrame:
+def defect_cost(lines: DataFrame, marker: str = STEP_DEFECT_COST, repair_nulls: bool = False) -> DataFrame:
     """Defect-rate lines cost a share of their quote group's eligible sibling cost.
 
     ``base`` is the sum of costs of Y2 lines in the same quote group (all five
@@ -100,22 +116,24 @@ def defect_cost(lines: DataFrame, marker: str = STEP_DEFECT_COST) -> DataFrame:
     )
     j = attach_per_key(lines, per_k5, K5, "_rows", salt_from=LINE_ID)
     new = F.when(_is_defect(), r6(times_factor(F.col("_base"), factor(F.col("pri_tbprice"), F.col("pri_perqty")))))
-    cond = _is_defect() & differs(r6(F.col("pri_cost")), new)
+    cond = _is_defect() & _changes(r6(F.col("pri_cost")), new, repair_nulls)
     return update_where(j, cond, {"pri_cost": new, "pri_costflag": F.lit("Y")}, marker).drop("_base")
 
 
-def volume_cost(lines: DataFrame, marker: str = STEP_VOLUME_COST) -> DataFrame:
+def volume_cost(
+    lines: DataFrame, marker: str = STEP_VOLUME_COST, repair_nulls: bool = False, zero_quantity: str = "fail"
+) -> DataFrame:
     """Volume lines (part ending 才) cost ``r6(price / qty)``; the flag is left alone.
 
     A zero quantity on such a line fails the job with a division error; the
     division is evaluated only on volume lines.
     """
-    new = _volume_price()
-    cond = _is_volume() & differs(F.col("pri_cost"), new)
+    new = _volume_price(zero_quantity)
+    cond = _is_volume() & _changes(F.col("pri_cost"), new, repair_nulls)
     return update_where(lines, cond, {"pri_cost": new}, marker)
 
 
-def rollup(lines: DataFrame, marker: str = STEP_ROLLUP) -> DataFrame:
+def rollup(lines: DataFrame, marker: str = STEP_ROLLUP, repair_nulls: bool = False) -> DataFrame:
     """Store the quote-group total on each Y2 line; flag ``N``.
 
     ``T`` sums costs of lines of every mode in the same quote group (all five
@@ -129,12 +147,12 @@ def rollup(lines: DataFrame, marker: str = STEP_ROLLUP) -> DataFrame:
         .agg(F.sum("pri_cost").alias("_total"), F.count(F.lit(1)).alias("_rows"))
     )
     j = attach_per_key(lines, per_k5, K5, "_rows", salt_from=LINE_ID)
-    new = F.when(_rollup_target(), _rollup_total(F.col("_total")))
-    cond = _rollup_target() & differs(F.col("pri_clcost"), new)
+    new = F.when(_rollup_target(repair_nulls), _rollup_total(F.col("_total")))
+    cond = _rollup_target(repair_nulls) & _changes(F.col("pri_clcost"), new, repair_nulls)
     return update_where(j, cond, {"pri_clcost": new, "pri_costflag": F.lit("N")}, marker).drop("_total")
 
 
-def _group_values(step1: DataFrame) -> DataFrame:
+def _group_values(step1: DataFrame, zero_quantity: str = "fail") -> DataFrame:
     """Per quote group: the defect base and the final roll-up total, from step-1 costs.
 
     Lines whose step-3 cost does not depend on the base (all but defect lines
@@ -144,7 +162,7 @@ def _group_values(step1: DataFrame) -> DataFrame:
     NULL.
     """
     cost1 = F.col("pri_cost")
-    volume = _volume_price()
+    volume = _volume_price(zero_quantity)
     overridden = _is_volume() & volume.isNotNull()
     dependent = _is_defect() & cost1.isNotNull() & ~overridden
     local = F.when(overridden & cost1.isNotNull(), volume).otherwise(cost1)
@@ -180,20 +198,33 @@ def _group_values(step1: DataFrame) -> DataFrame:
     return out.select(*K5, "_base", F.when(has_value, total).alias("_total"), "_rows")
 
 
-def recost(lines: DataFrame) -> DataFrame:
+def recost(lines: DataFrame, repair_nulls: bool = False, zero_quantity: str = "fail") -> DataFrame:
     """The four Y2 steps in order, each on the previous output, plus ``changed``.
 
     Equivalent to ``rollup(volume_cost(defect_cost(line_cost(lines, 'Y2'))))``
-    with a single join of the lines to their quote-group values.
+    with a single join of the lines to their quote-group values. By default a
+    NULL stored cost or total is never rewritten; ``repair_nulls=True`` fills
+    them too and runs the steps one after another. ``zero_quantity="null"``
+    leaves a volume line with a zero quantity unchanged instead of failing.
     """
+    if repair_nulls:
+        out = rollup(
+            volume_cost(
+                defect_cost(line_cost(lines, MODE_Y2, repair_nulls=True), repair_nulls=True),
+                repair_nulls=True,
+                zero_quantity=zero_quantity,
+            ),
+            repair_nulls=True,
+        )
+        return out.withColumn("changed", any_marker(Y2_STEPS))
     step1 = line_cost(lines, MODE_Y2)
-    j = attach_per_key(step1, _group_values(step1), K5, "_rows", salt_from=LINE_ID)
+    j = attach_per_key(step1, _group_values(step1, zero_quantity), K5, "_rows", salt_from=LINE_ID)
     new2 = F.when(_is_defect(), r6(times_factor(F.col("_base"), factor(F.col("pri_tbprice"), F.col("pri_perqty")))))
     step2 = update_where(
         j, _is_defect() & differs(r6(F.col("pri_cost")), new2), {"pri_cost": new2, "pri_costflag": F.lit("Y")},
         STEP_DEFECT_COST,
     )
-    step3 = volume_cost(step2)
+    step3 = volume_cost(step2, zero_quantity=zero_quantity)
     new4 = F.when(_rollup_target(), _rollup_total(F.col("_total")))
     step4 = update_where(
         step3, _rollup_target() & differs(F.col("pri_clcost"), new4),

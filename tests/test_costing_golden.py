@@ -180,3 +180,17 @@ def test_volume_part_that_is_also_a_defect_rate(spark):
     again = y2.recost(first.select(*golden.lines(spark).columns))
     changed = [r["pri_nbr"] for r in again.filter(F.col(y2.STEP_DEFECT_COST)).collect()]
     assert changed == [19]
+
+
+def test_repair_nulls_fills_null_costs_and_totals(spark):
+    default = golden.by_nbr(y2.recost(golden.lines(spark)), "pri_cost", "pri_clcost")
+    repaired = golden.by_nbr(y2.recost(golden.lines(spark), repair_nulls=True), "pri_cost", "pri_clcost")
+    assert default[10] == (None, None)
+    assert repaired[10] == (D("4"), D("4"))
+    assert {k: v for k, v in repaired.items() if k != 10} == {k: v for k, v in default.items() if k != 10}
+
+
+def test_zero_quantity_can_leave_the_line_unchanged(spark):
+    rows = [r if r[0] != 6 else (6, "C1", "A1", "Y2", "紙箱才", "10", "0", "0", {}) for r in golden.LINES]
+    got = golden.by_nbr(y2.recost(golden.lines(spark, rows), zero_quantity="null"), "pri_cost")
+    assert got[6] == (D("0"),)

@@ -7,9 +7,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from bomcost.functions.text import quote_date, statement_text, timestamp_text
-from bomcost.operators import fanout, telemetry
+from bomcost.functions.text import collated_keys, quote_date, statement_text, timestamp_text
+from bomcost.operators import checks, fanout, telemetry
 from bomcost.sources.schemas import ODI, PRICE_SOURCE, REQUESTS
+from tests import golden
 
 D = Decimal
 
@@ -98,3 +99,17 @@ def test_wait_labels_across_buckets_and_copies(spark):
         (later, 3): ("log_write", True),
         (dt.datetime(2026, 7, 1, 1, 1), 1): ("other", False),
     }
+
+
+def test_collated_keys_match_case_and_trailing_spaces(spark):
+    pri = golden.lines(spark)
+    asp = golden.asp(spark).withColumn("asp_id", F.lower(F.col("asp_id"))).withColumn(
+        "asp_vendormaterialno", F.concat(F.col("asp_vendormaterialno"), F.lit(" "))
+    )
+    exact = checks.sync_count(pri, asp, "asp").first()["not_synced_rows"]
+    keys = ["pri_customerid", "pri_assy"]
+    relaxed = checks.sync_count(
+        collated_keys(pri, keys), collated_keys(asp, ["asp_id", "asp_vendormaterialno"]), "asp"
+    ).first()["not_synced_rows"]
+    assert exact == 3
+    assert relaxed == checks.sync_count(pri, golden.asp(spark), "asp").first()["not_synced_rows"]
