@@ -113,7 +113,9 @@ def cost_propagation(
         recosted = recost_all(store, target, tag).select(*PRI_COLUMNS)
         merged = recosted if untouched is None else recosted.unionByName(untouched)
         merged = store.write("pri_recosted", merged, tag)
-        asp_changes, _ = publish.sync_asp(asp, merged)
+        # Only re-costed keys can have new totals; other keys were published before.
+        published = merged if scope is None else merged.join(scope, K2, "left_semi")
+        asp_changes, _ = publish.sync_asp(asp, published)
         asp_changes = store.write("asp_changes", asp_changes, tag)
         asp = store.write("asp", asp_changes.drop("changed"), tag)
         fed = store.write("pri", feed_prices(merged, asp, links), tag)
