@@ -130,12 +130,13 @@ def changed_group_profile(new: DataFrame, keys: DataFrame, n: int = 100) -> Data
 def touched_on(lines: DataFrame, day: dt.date, n: int = 100) -> DataFrame:
     """Keys with lines of any mode created, confirmed or verified on ``day``."""
     times = ["pri_newdate", "pri_confirmdate", "pri_verifydate"]
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
+    # timestamp_ntz literals from text: no session time zone is involved.
+    start = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     on_day = F.lit(False)
     for c in times:
         # A half-open range keeps the test a plain comparison that reaches the scan.
-        on_day = on_day | F.coalesce((F.col(c) >= F.lit(start)) & (F.col(c) < F.lit(end)), F.lit(False))
+        on_day = on_day | F.coalesce((F.col(c) >= start) & (F.col(c) < end), F.lit(False))
     g = lines.filter(on_day).groupBy(*K2).agg(
         F.count(F.lit(1)).alias("pri_rows"),
         F.min("pri_newdate").alias("min_newdate"),

@@ -31,3 +31,14 @@ def test_plan_has_no_nested_loops_or_python(spark, data_root, name):
 def test_mode_filter_is_pushed_to_the_scan(spark, data_root):
     plan = queries.source_prices_y2(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(pri_newcostchk,Y2)" in plan
+
+
+def test_touched_on_does_not_depend_on_the_session_time_zone(spark, data_root):
+    folder = data_dir("sf0.001")
+    utc = sorted(tuple(r) for r in queries.touched_on(spark, folder).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Taipei")
+    try:
+        taipei = sorted(tuple(r) for r in queries.touched_on(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert taipei == utc
