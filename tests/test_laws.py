@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from bomcost import queries
 from bomcost.functions.joins import HOT_KEY_ROWS_CONF, MAX_SALTS_CONF
 from bomcost.operators import checks, diff_recost, y1, y2
 from bomcost.plans import costing_runs, repair_runs
+from bomcost.sources.schemas import PRICE_OVERRIDES
 from bomcost.sources.store import VersionStore
 from bomcost.sources.tables import Tables
 from tests import golden
@@ -114,3 +116,32 @@ def test_failed_gate_writes_nothing(spark, scratch):
 def test_y1_update_twice_changes_nothing(spark):
     once = y1.cost_update(golden.lines(spark)).select(*golden.lines(spark).columns)
     assert y1.cost_update(once).filter(F.col("changed")).count() == 0
+
+
+def test_repair_run_resumes_from_its_persisted_queue(spark, scratch):
+    pri = y2.recost(golden.lines(spark)).select(*golden.lines(spark).columns)
+    asp = golden.asp(spark)
+    cols = ["asp_id", "asp_vendormaterialno", "asp_purprice", "asp_user", "changed"]
+    first = repair_runs.asp_repair_run(VersionStore(spark, scratch), pri, asp, "v", batch_size=1)
+    resumed = repair_runs.asp_repair_run(VersionStore(spark, scratch), pri, asp, "v", batch_size=1)
+    assert _rows(resumed.main, cols) == _rows(first.main, cols)
+    assert resumed.outputs["batch_log"].count() == 0
+
+
+def test_straggler_fix_twice_changes_nothing_the_second_time(spark, scratch):
+    at = dt.datetime(2026, 7, 2, 9, 0)
+    # Operator requests made up for the test: one plain fix, one key given two prices.
+    overrides = spark.createDataFrame(
+        [(1, "C1", "A1", D("20.633333"), at, "fix"), (2, "C2", "A2", D("1"), at, "a"), (3, "C2", "A2", D("2"), at, "b")],
+        PRICE_OVERRIDES,
+    )
+    pri = y2.recost(golden.lines(spark)).select(*golden.lines(spark).columns)
+    first = repair_runs.straggler_fix_run(
+        VersionStore(spark, scratch), pri, golden.asp(spark), golden.aspnum(spark), overrides, "v1"
+    )
+    assert [(r["pri_customerid"], r["prices"]) for r in first.outputs["refused_keys"].collect()] == [("C2", 2)]
+    assert first.main.filter(F.col("changed")).count() == 1
+    second = repair_runs.straggler_fix_run(
+        VersionStore(spark, scratch), pri, first.main.drop("changed"), golden.aspnum(spark), overrides, "v2"
+    )
+    assert second.main.filter(F.col("changed")).count() == 0
