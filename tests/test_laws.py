@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bomcost import queries
 from bomcost.functions.joins import HOT_KEY_ROWS_CONF, MAX_SALTS_CONF
 from bomcost.operators import checks, diff_recost, y1, y2
-from bomcost.plans import costing_runs, repair_runs
+from bomcost.plans import costing_runs, nightly, repair_runs
 from bomcost.sources.schemas import PRICE_OVERRIDES
 from bomcost.sources.store import VersionStore
 from bomcost.sources.tables import Tables
@@ -145,3 +145,38 @@ def test_straggler_fix_twice_changes_nothing_the_second_time(spark, scratch):
         VersionStore(spark, scratch), pri, first.main.drop("changed"), golden.aspnum(spark), overrides, "v2"
     )
     assert second.main.filter(F.col("changed")).count() == 0
+
+
+def _three_levels(spark, cycle: bool):
+    # Made-up BOM: C7/A7 buys C8/A8 on line 3, C8/A8 buys C9/A9 on line 2.
+    rows = [
+        (1, "C9", "A9", "Y2", "線材", "2", "3", "0", {}),
+        (2, "C8", "A8", "Y2", "組件", "1", "1", "0", {}),
+        (3, "C7", "A7", "Y2", "組件", "1", "2", "0", {}),
+    ]
+    links = [(2, "C9", "A9"), (3, "C8", "A8")] + ([(1, "C7", "A7")] if cycle else [])
+    asp = spark.createDataFrame(
+        [(k, a, D("0"), "0.000000", "臺幣", "S", "u1") for k, a in (("C9", "A9"), ("C8", "A8"), ("C7", "A7"))],
+        "asp_id string, asp_vendormaterialno string, asp_purprice decimal(18,6), asp_pricecal string, "
+        "asp_currency string, asp_location string, asp_user string",
+    )
+    link_df = spark.createDataFrame(links, "pri_nbr bigint, asp_id string, asp_vendormaterialno string")
+    return golden.lines(spark, rows), asp, link_df
+
+
+def test_three_level_bom_converges(spark, scratch):
+    pri, asp, links = _three_levels(spark, cycle=False)
+    result = nightly.cost_propagation(VersionStore(spark, scratch), pri, asp, links, "v", max_rounds=6)
+    log = [(r["round"], r["lines_fed"], r["keys_still_moving"]) for r in result.main.orderBy("round").collect()]
+    assert log == [(1, 1, 1), (2, 1, 1), (3, 0, 0)]
+    totals = {r["pri_customerid"]: r["pri_clcost"] for r in result.outputs["pri"].collect()}
+    assert totals == {"C9": D("6"), "C8": D("6"), "C7": D("12")}
+
+
+def test_price_cycle_stops_at_the_round_limit(spark, scratch):
+    pri, asp, links = _three_levels(spark, cycle=True)
+    result = nightly.cost_propagation(VersionStore(spark, scratch), pri, asp, links, "v", max_rounds=4)
+    log = result.main.orderBy("round").collect()
+    assert len(log) == 4
+    assert log[-1]["keys_still_moving"] > 0
+    assert result.outputs["moving_keys"].count() > 0
