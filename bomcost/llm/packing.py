@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomcost.llm.common import Workspace, slices
-from bomcost.llm.tokens import Encoder
+from bomcost.llm.tokens import encoder
 
 ENCODED = "doc_id long, ids binary, doc_tokens long, part int, before long"
 
 
 def _encode(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
-            ids = encoder.encode(batch.column("text").to_pylist(), end_id)
+            ids = words.encode(batch.column("text").to_pylist(), end_id)
             sizes = [len(x) // 4 for x in ids]
             starts = []
             for n in sizes:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 
 # Ids kept per Python worker; at the limit the memory is emptied and refilled.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 700_000
 
 
 class Encoder:
@@ -29,8 +31,18 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+        data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        ends = [0, *accumulate(4 * len(x) for x in found)]
+        return [data[a:b] for a, b in pairwise(ends)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; one of letters alone also serves where a comma or full stop follows it."""
+        stems = {w: w[:-1] for w in words if w[-1:] in (",", ".") and w[:-1].isalpha()}
+        new = list((words - stems.keys() | {*stems.values(), ",", "."}) - self.known.keys())
+        self.known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
+        marks = dict(zip(",.", self._ids([",", "."]), strict=True))
+        self.known.update((w, self.known[stem] + marks[w[-1]]) for w, stem in stems.items())
 
     def encode(self, texts: Sequence[str | None], end_id: int) -> list[bytes]:
         """For each text its ids and ``end_id``, as little-endian 32-bit integers; NULL counts as empty."""
@@ -44,10 +56,15 @@ class Encoder:
         firsts = [p.pop(0)[1:] if p else t or "" for p, t in zip(parts, texts, strict=True)]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        new = list(set().union(*(p for p in parts if p)) - self.known.keys())
-        self.known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
+        self._learn(set().union(*(p for p in parts if p)) - self.known.keys())
         end = np.array([end_id], "<u4").tobytes()
         return [
             b"".join([first, *map(self.known.__getitem__, rest or ()), end])
             for first, rest in zip(self._ids(firsts), parts, strict=True)
         ]
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return Encoder(path)
