@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomcost.llm import packing, token_files
+from bomcost.llm import decontamination, packing, simhash, token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,24 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = token_files.write_token_files(docs, _tokenizer("byte_bpe_50k.json"), end_id=0)
     read = token_files.read_token_files(shards)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and the items they come from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark(docs, _table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("found.hits", F.lit(0).cast("long"), lambda n, run: n + run[1] - run[0])
+    return found.select(
+        "doc_id",
+        F.col("found.n_words").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.size("found.hits") > 0).alias("contaminated"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies it belongs to."""
+    found = simhash.near_copies(_table(spark, data_dir, "documents"), shingle=4, most=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
