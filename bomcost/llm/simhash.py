@@ -50,6 +50,10 @@ def _fingerprints(shingle: int):
     return run
 
 
+def _differing(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view("u8"))
+
+
 def _forest(cell: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join all fingerprints of a cell within ``most`` bits, one less than each group has."""
     left = np.unique(cell)
@@ -57,7 +61,7 @@ def _forest(cell: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarra
         waiting, left = [left[0]], left[1:]
         while waiting and len(left):
             node = waiting.pop()
-            near = np.bitwise_count(left ^ node) <= most
+            near = _differing(left, node) <= most
             if near.any():
                 yield np.full(near.sum(), node), left[near]
                 waiting.extend(left[near])
@@ -78,7 +82,7 @@ def _links(most: int, cell_rows: int):
             starts, ends = np.r_[0, edges], np.r_[edges, len(cells)]
             sizes = ends - starts
             two = starts[sizes == 2]
-            near = np.bitwise_count(fps[two] ^ fps[two + 1]) <= most
+            near = _differing(fps[two], fps[two + 1]) <= most
             found.append((fps[two[near]], fps[two[near] + 1]))
             for a, b in zip(starts[sizes > 2].tolist(), ends[sizes > 2].tolist(), strict=True):
                 found.extend(_forest(fps[a:b], most))
