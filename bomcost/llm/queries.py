@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomcost.llm import decontamination, packing, simhash, token_files
+from bomcost.llm import decontamination, licenses, line_rules, packing, simhash, token_files, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,44 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near copies it belongs to."""
     found = simhash.near_copies(_table(spark, data_dir, "documents"), shingle=4, most=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+PAGE_RULES = (
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
+LICENSE_PHRASES = (
+    ("under the mit license", "mit"),
+    ("apache license version 2", "apache-2"),
+    ("cc by nc", "cc-by-nc"),
+)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by host rules or else by its host's trust over links."""
+    return url_filter.judge(_table(spark, data_dir, "pages"), PAGE_RULES)
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and statements found in every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs, LICENSE_PHRASES).select(
+        "doc_id",
+        "licenses.n_words",
+        F.col("licenses.n_phrases").alias("n_base"),
+        "licenses.first_word",
+        "licenses.last_word",
+        F.array_join("licenses.phrase_labels", ",").alias("base_labels"),
+        F.array_join("licenses.labels", ",").alias("labels"),
+        "licenses.score",
+    )
+
+
+def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether line cleaning keeps it."""
+    cleaned = line_rules.clean_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return cleaned.select("doc_id", *(f"cleaning.{c}" for c in counts))
