@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomcost.llm import decontamination, licenses, line_rules, packing, simhash, token_files, url_filter
+from bomcost.llm import (
+    decontamination,
+    licenses,
+    line_rules,
+    packing,
+    personal_data,
+    quality,
+    simhash,
+    token_files,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +104,29 @@ def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = line_rules.clean_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return cleaned.select("doc_id", *(f"cleaning.{c}" for c in counts))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed formats, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    fixed = F.filter("personal", lambda s: s["fixed"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(joined(fixed), 256).alias("base_sha256"),
+        joined(F.col("personal")).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, and whether it is kept."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.score_quality(docs).select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("kept"))
