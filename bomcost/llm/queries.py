@@ -14,6 +14,7 @@ from bomcost.llm import (
     packing,
     personal_data,
     quality,
+    repeats,
     simhash,
     token_files,
     url_filter,
@@ -130,3 +131,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, and whether it is kept."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return quality.score_quality(docs).select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("kept"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the passages that occur earlier, and a checksum of it."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run[1] - run[0])
+    return found.select(
+        "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
+    )
