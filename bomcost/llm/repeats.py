@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from bomcost.llm.common import Workspace, slices
 
-SIZE, CORE = 100, 32
+# A longer core is less often shared by chance, but makes for more ranges.
+SIZE, CORE = 100, 48
 SPAN = SIZE - CORE + 1  # anchors to choose from in a window
 PART_BYTES = 4_000_000  # longer documents are hashed in overlapping parts
 PLACE_BITS = np.uint64(24)
@@ -38,13 +39,11 @@ BYTE_HASH = _mix(np.arange(1, 257, dtype="u8") * ODD[0])
 
 
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the 32-byte and 64-byte strings from each position on."""
-    h, out = BYTE_HASH[data], []
+    """Hashes of the strings of ``CORE`` and of 64 bytes from each position on."""
+    h, of = BYTE_HASH[data], {}
     for k in (1, 2, 4, 8, 16, 32):
-        h = h[:-k] * (ODD[3] + np.uint64(2 * k)) + h[k:]
-        if k >= 16:
-            out.append(h)
-    return out[0], out[1]
+        h = of[2 * k] = h[:-k] * (ODD[3] + np.uint64(2 * k)) + h[k:]
+    return of[32][: len(data) - CORE + 1] * ODD[2] + of[16][32 : 32 + len(data) - CORE + 1], of[64]
 
 
 def ranges(data: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -84,7 +83,7 @@ def _later(*keys: np.ndarray) -> np.ndarray:
 
 
 RANGES = "doc long, anchor long, whole long, start long, n long, own boolean"
-WINDOWS = "doc long, anchor long, whole long, start long, own boolean"
+WINDOWS = "doc long, anchor int, whole long, start long, own boolean"
 
 
 def _batch(doc: list[int], columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
@@ -117,7 +116,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start, n = part["start"], part["n"]
                 wide = _hashes(data[start : start + n + SIZE - 1])[1]
                 whole = _mix(_mix(wide[:n]) + wide[SIZE - 64 : SIZE - 64 + n])
-                found.append((np.full(n, part["anchor"]), whole.view("i8"), np.arange(start, start + n)))
+                found.append((np.full(n, part["anchor"] >> 32, np.int32), whole.view("i8"), np.arange(start, start + n)))
             anchor, whole, start = (np.concatenate(x) for x in zip(*found, strict=True))
             docs.append(doc)
             rows.append((anchor, whole, start, _later(anchor, whole)))
@@ -187,9 +186,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     part = F.struct("start", "n", "anchor")
     open_ranges = placed.filter("not gone").groupBy("doc").agg(F.collect_list(part).alias("parts"))
     windows = work.save(source.join(open_ranges, "doc").select("doc", "text", "parts").mapInArrow(_windows, WINDOWS), "windows")
-    earliest = (
-        windows.filter("not own").groupBy("anchor", "whole").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    ).filter("first < last")
+    earliest = windows.filter("not own").groupBy("anchor", "whole").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
+    earliest = work.save(earliest.filter("n > 1").drop("n"), "earliest")
     repeated = windows.filter("not own").join(earliest, ["anchor", "whole"]).filter("doc > first")
     single = windows.filter("own").select("doc", "start").union(repeated.select("doc", "start"))
 
