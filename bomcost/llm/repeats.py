@@ -177,10 +177,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Of equal ranges all but the first go. Ranges that a document repeats itself are marked as its own.
     first = shared.filter("not own").groupBy("anchor", "whole").agg(F.min("doc").alias("first"))
     first = work.save(first, "first")
-    mixed = first.groupBy("anchor").agg(F.count("*").alias("n_ranges")).filter("n_ranges > 1").select("anchor", F.lit(True).alias("mixed"))
-    placed = shared.join(first, ["anchor", "whole"]).join(mixed, "anchor", "left")
+    mixed = first.groupBy("anchor").agg(F.count("*").alias("n_ranges")).filter("n_ranges > 1")
+    marked = first.join(mixed.select("anchor", F.lit(True).alias("mixed")), "anchor", "left")
+    marked = work.save(marked, "marked")
+    placed = shared.join(marked, ["anchor", "whole"])
     placed = placed.select("doc", "anchor", "start", "n", (F.col("own") | (F.col("doc") > F.col("first"))).alias("gone"), "mixed")
     placed = work.save(placed.filter("gone or mixed"), "placed")
+    work.drop("anchors", "ranges", "first", "marked")
 
     # The remaining ranges are compared window by window.
     part = F.struct("start", "n", "anchor")
@@ -193,5 +196,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     gone = placed.filter("gone").select("doc", "start", "n").union(single.select("doc", "start", F.lit(1).cast("long")))
     parts = work.save(gone.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("parts")), "gone")
+    work.drop("placed", "windows", "earliest")
     kinds = "doc_id long, n_bytes long, removed array<array<long>>, kept binary, kept_sha256 string"
     return source.join(parts, "doc", "left").select("doc_id", "text", "parts").mapInArrow(_cut, kinds)
