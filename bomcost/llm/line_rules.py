@@ -15,15 +15,16 @@ SYMBOLS = r"[#*$%&|<>]"
 LINE_END = r"""[.!?:;,…。！？)\]"'”’»*]\s*$"""
 NAVIGATION = (
     r"(?i)^\s*(?:home|menu|search|next|previous|back to top|log ?in|sign (?:in|up)|register|share|contact(?: us)?|"
-    r"about(?: us)?|read more|skip to (?:main )?content)\s*[.!:»>]*\s*$|(?:\s[|»>•·]\s.*){3}"
+    r"about(?: us)?|read more|skip to (?:main )?content)\s*[.!:»>]*\s*$|(?:\s[|»>•·]\s[^|»>•·]*+){3}"
 )
 BOILERPLATE = (
     r"(?i)\b(?:enable javascript|uses? cookies|cookie policy|privacy policy|terms of (?:use|service)|lorem ipsum|"
     r"subscribe to our newsletter|all rights reserved|click here to|page not found)\b"
 )
-SHOUTING = r"^(?:[^a-zß-öø-ÿ]*[A-ZÀ-ÖØ-Þ]){20}[^a-zß-öø-ÿ]*$|(?:\S+!!+\s+){5}"
+# Possessive repeats keep these linear in the length of a line.
+SHOUTING = r"^(?=(?:[^A-ZÀ-ÖØ-Þ]*+[A-ZÀ-ÖØ-Þ]){20})[^a-zß-öø-ÿ]*+$|(?:[^\s!]++!!++\s++){5}"
 # Five words in a row that each end in symbols.
-DECORATED = r"(?:\S*[#*$%&|<>]{2,}\s+){5}"
+DECORATED = r"(?:[^\s#*$%&|<>]*+[#*$%&|<>]{2,}+\s++){5}"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
