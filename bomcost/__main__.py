@@ -17,6 +17,10 @@ from bomcost import queries
 from bomcost.session import build_session
 
 
+# Queries whose result tells a scheduler to stop, and the rows that do.
+ALARMS = {"post_run_verification": "alert", "sync_alerts": "true"}
+
+
 def available() -> list[str]:
     return sorted(
         name
@@ -39,8 +43,9 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
+    alarm = args.query in ALARMS and not df.filter(ALARMS[args.query]).isEmpty()
     spark.stop()
-    return 0
+    return int(alarm)
 
 
 if __name__ == "__main__":

@@ -5,9 +5,9 @@ per-assembly value (a group total, a candidate price) to every line with a
 plain shuffle join sends all of that assembly's lines to one task. Here the
 join key is salted for hot keys only:
 
-* the hot keys are the heaviest keys of the per-key table, found from the
-  row counts the aggregation already produced; their number is capped, so
-  the list is small and broadcast;
+* the hot keys are those with at least a set number of rows, found from the
+  row counts the aggregation already produced; there are at most as many as
+  that number goes into all rows, so the list is small and broadcast;
 * each row of a hot key gets a deterministic salt in ``[0, s)`` computed
   from a row id (so a retried task recomputes the same salt), and the single
   per-key row is replicated ``s`` times, once per salt;
@@ -26,11 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_CONF = "bomcost.skew.hotKeyRows"
-MAX_HOT_KEYS_CONF = "bomcost.skew.maxHotKeys"
-MAX_SALTS_CONF = "bomcost.skew.maxSalts"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 1_000
-DEFAULT_MAX_SALTS = 512
 
 
 def _conf_int(spark: SparkSession, key: str, default: int) -> int:
@@ -38,22 +34,13 @@ def _conf_int(spark: SparkSession, key: str, default: int) -> int:
 
 
 def hot_keys(per_key: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """The heaviest keys with at least the hot-row threshold of rows, and their salt counts.
+    """Every key with at least the hot-row threshold of rows, and its salt count.
 
-    At most ``bomcost.skew.maxHotKeys`` keys are returned, so the result can
-    be broadcast whatever the input size.
+    A key gets a salt for each such number of its rows, so no task gets many more.
     """
-    spark = per_key.sparkSession
-    min_rows = _conf_int(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
-    cap = _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
-    max_salts = _conf_int(spark, MAX_SALTS_CONF, DEFAULT_MAX_SALTS)
-    salts = F.least(F.lit(max_salts), F.ceil(F.col(weight) / F.lit(min_rows))).cast("int")
-    return (
-        per_key.filter(F.col(weight) >= min_rows)
-        .orderBy(F.col(weight).desc(), *keys)
-        .limit(cap)
-        .select(*keys, salts.alias("_salts"))
-    )
+    min_rows = _conf_int(per_key.sparkSession, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
+    salts = F.ceil(F.col(weight) / F.lit(min_rows)).cast("int")
+    return per_key.filter(F.col(weight) >= min_rows).select(*keys, salts.alias("_salts"))
 
 
 def attach_per_key(

@@ -6,8 +6,9 @@ cast operands to bounded types first so every product is exact and every
 quotient keeps enough digits that the final 6-place rounding is correct:
 
 * amounts (sums of costs) are held as ``decimal(20,6)``, i.e. below 10^14;
-* a defect factor ``price x qty`` is held as ``decimal(17,12)``, below 10^5;
-* their product is then an exact ``decimal(38,18)``.
+* a defect factor ``price x qty`` is held as ``decimal(29,12)``, below 10^17;
+* its whole and fractional parts are multiplied apart, so that their sum is an
+  exact ``decimal(38,18)``.
 
 Values outside these bounds raise an overflow error under ANSI mode rather
 than produce a wrong price.
@@ -23,7 +24,7 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 6)
 AMOUNT = DecimalType(20, 6)
-FACTOR = DecimalType(17, 12)
+FACTOR = DecimalType(29, 12)
 EXACT = DecimalType(38, 18)
 TERM = DecimalType(30, 18)
 SUM_TYPE = DecimalType(38, 6)
@@ -55,13 +56,15 @@ def exact_product(amount: Column, price: Column, qty: Column) -> Column:
 
 
 def factor(price: Column, qty: Column) -> Column:
-    """The defect factor ``price x qty`` as ``decimal(17,12)``."""
+    """The defect factor ``price x qty`` as ``decimal(29,12)``."""
     return (price.cast(MONEY) * qty.cast(MONEY)).cast(FACTOR)
 
 
 def times_factor(amount: Column, f: Column) -> Column:
     """``amount x f`` for a factor from :func:`factor`, exact (``decimal(38,18)``)."""
-    return amount.cast(AMOUNT) * f.cast(FACTOR)
+    whole = F.floor(f.cast(FACTOR)).cast(DecimalType(17, 0))
+    rest = (f.cast(FACTOR) - whole).cast(DecimalType(13, 12))
+    return (amount.cast(AMOUNT) * whole).cast(DecimalType(37, 18)) + amount.cast(AMOUNT) * rest
 
 
 def per_foot(total: Column) -> Column:

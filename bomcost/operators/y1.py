@@ -151,7 +151,9 @@ def defect_term(lines: DataFrame) -> DataFrame:
 def material_term(lines: DataFrame) -> DataFrame:
     """Term c2: total cost over total quantity of plain material lines, per K2."""
     agg = term_aggregates(lines, True).filter(F.col("mat_lines") > 0)
-    return agg.select(*K2, _a1().cast("double").alias("a1"))
+    # Reported as a double: a decimal quotient would lose the digits of tiny values.
+    cost, qty = F.col("mat_cost").cast("double"), F.col("mat_qty").cast("double")
+    return agg.select(*K2, checked_divide(cost, qty, "a material term (cost / quantity)").alias("a1"))
 
 
 def _a1() -> F.Column:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bomcost import queries
-from bomcost.functions.joins import HOT_KEY_ROWS_CONF, MAX_SALTS_CONF
+from bomcost.functions.joins import HOT_KEY_ROWS_CONF
 from bomcost.operators import checks, diff_recost, y1, y2
 from bomcost.plans import costing_runs, nightly, repair_runs
 from bomcost.sources.schemas import PRICE_OVERRIDES
@@ -31,13 +31,11 @@ def test_salting_hot_keys_changes_nothing(spark, data_root):
     plain_y2 = _rows(y2.recost(pri), LINE_COLS)
     plain_y1 = _rows(y1.cost_update(pri), LINE_COLS + ["conflict"])
     spark.conf.set(HOT_KEY_ROWS_CONF, "3")
-    spark.conf.set(MAX_SALTS_CONF, "4")
     try:
         assert _rows(y2.recost(pri), LINE_COLS) == plain_y2
         assert _rows(y1.cost_update(pri), LINE_COLS + ["conflict"]) == plain_y1
     finally:
         spark.conf.unset(HOT_KEY_ROWS_CONF)
-        spark.conf.unset(MAX_SALTS_CONF)
 
 
 def test_partition_count_changes_nothing(spark, data_root):
