@@ -49,3 +49,25 @@ def recost_changed_summary(new: DataFrame, old: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_k") == "changed_groups", F.col("_v"))).alias("changed_groups"),
         F.max(F.when(F.col("_k") == "drift_rows", F.col("_v"))).alias("drift_rows"),
     )
+
+
+def scoped_drift_check(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Per changed key: its Y1 drift costed from the changed keys alone, and from all lines.
+
+    An assembly's cost depends on its own lines only, so both must agree.
+    """
+    keys = changed_keys(new, old)
+    scoped = y1.rollup_drift_by_key(restrict(new, keys), units_from_y1_only=True)
+    full = y1.rollup_drift_by_key(new, units_from_y1_only=True)
+    both = (
+        keys.select(*K2)
+        .join(scoped.withColumnRenamed("drift_rows", "scoped"), K2, "left")
+        .join(full.withColumnRenamed("drift_rows", "full"), K2, "left")
+    )
+    scoped_rows, full_rows = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("scoped", "full"))
+    return both.select(
+        *K2,
+        scoped_rows.alias("scoped_drift_rows"),
+        full_rows.alias("full_drift_rows"),
+        (scoped_rows == full_rows).alias("agrees"),
+    )

@@ -355,6 +355,12 @@ def y1_recost_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_recost.recost_changed_summary(t.pri, t.pri_prev)
 
 
+def y1_recost_scoped_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that costing only the changed assemblies finds the same Y1 drift as costing all."""
+    t = Tables(spark, data_dir)
+    return diff_recost.scoped_drift_check(t.pri, t.pri_prev)
+
+
 # --- Downstream repricing ---------------------------------------------------
 
 

@@ -178,3 +178,11 @@ def test_price_cycle_stops_at_the_round_limit(spark, scratch):
     assert len(log) == 4
     assert log[-1]["keys_still_moving"] > 0
     assert result.outputs["moving_keys"].count() > 0
+
+
+def test_scoped_recost_finds_the_same_drift(spark, data_root):
+    found = queries.y1_recost_scoped_check(spark, data_dir("sf0.001")).collect()
+    (total,) = queries.y1_recost_changed(spark, data_dir("sf0.001")).collect()
+    assert len({(r.pri_customerid, r.pri_assy) for r in found}) == len(found) == total.changed_groups
+    assert all(r.agrees for r in found)
+    assert sum(r.scoped_drift_rows for r in found) == total.drift_rows
