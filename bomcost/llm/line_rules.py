@@ -21,10 +21,12 @@ BOILERPLATE = (
     r"(?i)\b(?:enable javascript|uses? cookies|cookie policy|privacy policy|terms of (?:use|service)|lorem ipsum|"
     r"subscribe to our newsletter|all rights reserved|click here to|page not found)\b"
 )
-# Possessive repeats keep these linear in the length of a line.
-SHOUTING = r"^(?=(?:[^A-ZÀ-ÖØ-Þ]*+[A-ZÀ-ÖØ-Þ]){20})[^a-zß-öø-ÿ]*+$|(?:[^\s!]++!!++\s++){5}"
+# Possessive repeats keep these linear in the length of a line, and most lines fail at their first letters.
+SHOUTING = (
+    r"^(?=[^a-zß-öø-ÿ]*+$)(?:[^A-ZÀ-ÖØ-Þ]*+[A-ZÀ-ÖØ-Þ]){20}|!!\s++(?:[^\s!]++!!++\s++){4}"
+)
 # Five words in a row that each end in symbols.
-DECORATED = r"(?:[^\s#*$%&|<>]*+[#*$%&|<>]{2,}+\s++){5}"
+DECORATED = r"[#*$%&|<>]{2}\s++(?:[^\s#*$%&|<>]*+[#*$%&|<>]{2,}+\s++){4}"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
