@@ -72,6 +72,27 @@ def attach_per_key(
     return tagged.join(values, [*keys, "_salt"], how).drop("_salt")
 
 
+def _sized(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``wanted`` that ``rows`` hold, with the number of those rows."""
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return sizes.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def rows_of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], salt_from: str | None = None) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``: a semi-join that spreads hot keys over tasks."""
+    found = attach_per_key(rows, _sized(rows, wanted, keys), keys, "_rows", "inner", salt_from)
+    return found.select(*rows.columns)
+
+
+def rows_of_other_keys(
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], salt_from: str | None = None
+) -> DataFrame:
+    """The ``rows`` whose key is not in ``unwanted``, NULL keys included: an anti-join that spreads hot keys."""
+    marked = _sized(rows, unwanted, keys).withColumn("_unwanted", F.lit(True))
+    found = attach_per_key(rows, marked, keys, "_rows", "left", salt_from)
+    return found.filter(F.col("_unwanted").isNull()).select(*rows.columns)
+
+
 def ranked(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based rank; ``order`` must be total.
 

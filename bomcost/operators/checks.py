@@ -6,14 +6,16 @@ answered with ``isEmpty()``, which stops at the first qualifying row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomcost.functions.money import checked_divide, r6
 from bomcost.functions.rules import (
     K2,
+    MODE_Y1,
     MODE_Y2,
     VOLUME_SUFFIX,
+    all_not_null,
     differs,
     differs_null_aware,
     is_mode,
@@ -170,3 +172,30 @@ def mode_counts(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows_count"))
         .orderBy(F.col("rows_count").desc(), F.col("pri_newcostchk"))
     )
+
+
+def missing_price_rows(lines: DataFrame, asp: DataFrame, aspnum: DataFrame) -> DataFrame:
+    """Y1 and Y2 assemblies without a row in a price table, with keys there that nearly match.
+
+    A near key differs only in the case of A-Z or in spaces around its values;
+    it is usually a mistyped key to correct. NULLs stand for no near key.
+    """
+
+    def even(c: str) -> Column:
+        return F.translate(F.trim(c), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+    costed = lines.filter(F.col("pri_newcostchk").isin(MODE_Y1, MODE_Y2) & all_not_null(*K2))
+    assemblies = costed.groupBy(*K2).agg(F.count(F.lit(1)).alias("pri_rows"))
+
+    def missing(table: DataFrame, target: str) -> DataFrame:
+        id_col, num_col, _ = PRICE_TABLES[target]
+        keys = table.select(F.col(id_col).alias("near_id"), F.col(num_col).alias("near_assy")).distinct()
+        exact = (F.col("pri_customerid") == F.col("near_id")) & (F.col("pri_assy") == F.col("near_assy"))
+        near = keys.withColumns({"_id": even("near_id"), "_assy": even("near_assy")})
+        absent = assemblies.join(keys, exact, "left_anti")
+        absent = absent.withColumns({"_id": even("pri_customerid"), "_assy": even("pri_assy")})
+        return absent.join(near, ["_id", "_assy"], "left").select(
+            F.lit(target).alias("target_table"), *K2, "near_id", "near_assy", "pri_rows"
+        )
+
+    return missing(asp, "asp").unionByName(missing(aspnum, "aspnum"))

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bomcost.functions.joins import ranked, top
-from bomcost.functions.rules import K2, MODE_Y1, all_not_null, mode_filter
+from bomcost.functions.joins import ranked, rows_of_keys, top
+from bomcost.functions.rules import K2, MODE_Y1, mode_filter
 from bomcost.functions.text import quote_date, timestamp_text
 from bomcost.sources.schemas import PRI
 
@@ -117,7 +117,7 @@ def changed_groups_symmetric(new: DataFrame, old: DataFrame) -> DataFrame:
 
 def changed_group_profile(new: DataFrame, keys: DataFrame, n: int = 100) -> DataFrame:
     """Per changed key: current Y1 lines, distinct parts and the raw quote-date range."""
-    lines = new.filter(mode_filter(MODE_Y1)).join(keys.filter(all_not_null(*K2)).select(*K2), K2, "left_semi")
+    lines = rows_of_keys(new.filter(mode_filter(MODE_Y1)), keys, K2, salt_from="pri_nbr")
     g = lines.groupBy(*K2).agg(
         F.count(F.lit(1)).alias("new_y1_rows"),
         F.count_distinct("pri_part").alias("distinct_part_count"),
@@ -249,3 +249,36 @@ def audit_column_profile(tables: dict[str, DataFrame]) -> DataFrame | None:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def cost_change_bridge(new: DataFrame, old: DataFrame) -> DataFrame:
+    """How each assembly's line cost moved between snapshots, split by cause.
+
+    Lines are matched by number and assembly, so a moved line is removed from
+    one assembly and added to the other. NULL is a key value, and a NULL cost
+    counts as 0. ``cost_before + added - removed + repriced + other_change``
+    is always ``cost_after``.
+    """
+    cost, now = F.coalesce("pri_cost", F.lit(0)), F.col("now")
+    both = new.withColumn("now", F.lit(True)).unionByName(old.withColumn("now", F.lit(False)), allowMissingColumns=True)
+    sides = both.groupBy(*K2, "pri_nbr").agg(
+        F.sum(F.when(now, cost)).alias("after"),
+        F.sum(F.when(~now, cost)).alias("before"),
+        F.max(F.when(now, F.col("pri_tbprice"))).alias("price_after"),
+        F.max(F.when(~now, F.col("pri_tbprice"))).alias("price_before"),
+    )
+    after, before = F.col("after"), F.col("before")
+    repriced = ~F.col("price_after").eqNullSafe(F.col("price_before"))
+
+    def total(value: Column, name: str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(28,6)").alias(name)
+
+    # A missing side is NULL, and so is a difference with it.
+    return sides.groupBy(*K2).agg(
+        total(before, "cost_before"),
+        total(F.when(before.isNull(), after), "added"),
+        total(F.when(after.isNull(), before), "removed"),
+        total(F.when(repriced, after - before), "repriced"),
+        total(F.when(~repriced, after - before), "other_change"),
+        total(after, "cost_after"),
+    )

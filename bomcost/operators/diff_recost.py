@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bomcost.functions.joins import rows_of_keys
 from bomcost.functions.rules import K2, MODE_Y1, all_not_null, mode_filter
 from bomcost.operators import diff, y1
 
@@ -20,7 +21,7 @@ def changed_keys(new: DataFrame, old: DataFrame) -> DataFrame:
 
 
 def restrict(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    return lines.join(keys.select(*K2), K2, "left_semi")
+    return rows_of_keys(lines, keys, K2, salt_from="pri_nbr")
 
 
 def recost_changed_by_key(new: DataFrame, keys: DataFrame) -> DataFrame:

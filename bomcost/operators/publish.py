@@ -8,15 +8,16 @@ inserts or deletes a row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bomcost.functions.joins import ranked
+from bomcost.functions.joins import ranked, rows_of_keys
 from bomcost.functions.money import price_text, r6
 from bomcost.functions.rules import (
     CURRENCY,
     K2,
     LOCATION,
+    MODE_Y1,
     MODE_Y2,
     USER_RECOVERY,
     USER_SYSTEM,
@@ -55,6 +56,15 @@ def _asp_write(cond: Column, price: Column, user: str) -> dict[str, Column]:
     }
 
 
+def _aspnum_write(cond: Column, price: Column) -> dict[str, Column]:
+    return {
+        "aspnum_price": F.when(cond, price).otherwise(F.col("aspnum_price")),
+        "aspnum_pricecal": F.when(cond, price_text(price)).otherwise(F.col("aspnum_pricecal")),
+        "aspnum_currency": F.when(cond, F.lit(CURRENCY)).otherwise(F.col("aspnum_currency")),
+        "changed": cond,
+    }
+
+
 def price_ambiguity(prices: DataFrame, price_col: str = "price", nulls_count: bool = True) -> DataFrame:
     """Per key: how many prices it has; NULL counts as a price when ``nulls_count``."""
     p = F.col(price_col)
@@ -73,14 +83,7 @@ def sync_aspnum(aspnum: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFra
     usable = per_key.filter((F.col("prices") == 1) & all_not_null(*K2)).select(*K2, F.col("price").alias("_p"))
     j = _join_on_key(aspnum, _keyed(usable, "aspnum_id", "aspnum_num"), "aspnum_id", "aspnum_num")
     cond = F.col("_aspnum_id").isNotNull() & differs_null_aware(r6(F.col("aspnum_price")), F.col("_p"))
-    out = j.withColumns(
-        {
-            "aspnum_price": F.when(cond, F.col("_p")).otherwise(F.col("aspnum_price")),
-            "aspnum_pricecal": F.when(cond, price_text(F.col("_p"))).otherwise(F.col("aspnum_pricecal")),
-            "aspnum_currency": F.when(cond, F.lit(CURRENCY)).otherwise(F.col("aspnum_currency")),
-            "changed": cond,
-        }
-    )
+    out = j.withColumns(_aspnum_write(cond, F.col("_p")))
     return out.select(*ASPNUM_COLUMNS, "changed"), withheld
 
 
@@ -103,6 +106,44 @@ def sync_asp(asp: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out.select(*ASP_COLUMNS, "changed"), withheld
 
 
+def assembly_totals(lines: DataFrame) -> DataFrame:
+    """What the Y1 and Y2 lines of each assembly say it costs.
+
+    Per key: ``totals`` (distinct stored totals, NULL counting as one),
+    ``price`` (the total, where there is one) and whether it ``has_y1`` and
+    ``has_y2`` lines. A key with several totals is withheld from publication.
+    """
+    total = F.col("pri_clcost")
+    priced = lines.filter(F.col("pri_newcostchk").isin(MODE_Y1, MODE_Y2) & all_not_null(*K2))
+    # Grouped by total first, so that an assembly with very many lines is a few rows.
+    each = priced.groupBy(*K2, "pri_clcost").agg(
+        *(F.max(F.col("pri_newcostchk") == m).alias(c) for m, c in ((MODE_Y1, "has_y1"), (MODE_Y2, "has_y2")))
+    )
+    return each.groupBy(*K2).agg(
+        F.count(F.lit(1)).alias("totals"),
+        F.min(total).alias("price"),
+        F.max("has_y1").alias("has_y1"),
+        F.max("has_y2").alias("has_y2"),
+    )
+
+
+def publish_asp(asp: DataFrame, totals: DataFrame) -> DataFrame:
+    """Master prices after publishing each single total; NULL on either side changes nothing."""
+    usable = totals.filter("totals = 1").select(*K2, F.col("price").alias("_p"))
+    j = _join_on_key(asp, _keyed(usable, "asp_id", "asp_vendormaterialno"), "asp_id", "asp_vendormaterialno")
+    cond = differs(F.col("asp_purprice"), F.col("_p"))
+    return j.withColumns(_asp_write(cond, F.col("_p"), USER_SYSTEM)).select(*ASP_COLUMNS, "changed")
+
+
+def publish_aspnum(aspnum: DataFrame, totals: DataFrame, nulls: Column) -> DataFrame:
+    """Inner prices after publishing each single total; a NULL on one side counts where ``nulls`` holds."""
+    usable = totals.filter("totals = 1").select(*K2, F.col("price").alias("_p"), nulls.alias("_nulls"))
+    j = _join_on_key(aspnum, _keyed(usable, "aspnum_id", "aspnum_num"), "aspnum_id", "aspnum_num")
+    old, new = F.col("aspnum_price"), F.col("_p")
+    cond = differs(old, new) | (true(F.col("_nulls")) & differs_null_aware(old, new))
+    return j.withColumns(_aspnum_write(cond, new)).select(*ASPNUM_COLUMNS, "changed")
+
+
 def fix_candidates(lines: DataFrame, asp: DataFrame) -> DataFrame:
     """Repair queue: existing master-price keys whose price disagrees with the Y2 total.
 
@@ -144,19 +185,39 @@ def next_batch(candidates: DataFrame, size: int = 50) -> DataFrame:
     return candidates.orderBy(*candidate_order(False)).limit(size)
 
 
+def numbered(candidates: DataFrame, size: int) -> DataFrame:
+    """Give saved candidates, sorted and numbered by ``in_order``, their ``batch`` of ``size``, from 1."""
+    # The upper bits of a row's number are its partition, the lower 33 its place there.
+    placed = candidates.withColumns({"_part": F.shiftright("row", 33), "_at": F.col("row").bitwiseAND((1 << 33) - 1)})
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    bases = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    at = F.col("_base") + F.col("_at")
+    return placed.join(F.broadcast(bases), "_part").select(
+        *CANDIDATE_COLUMNS, (F.floor(at / size) + 1).cast("bigint").alias("batch")
+    )
+
+
+def in_order(candidates: DataFrame) -> DataFrame:
+    """Candidates from the lowest impact up, each with an increasing number ``row``."""
+    return candidates.orderBy(*candidate_order(False)).withColumn("row", F.monotonically_increasing_id())
+
+
 def apply_prices(
     asp: DataFrame, prices: DataFrame, user: str = USER_RECOVERY, carry: list[str] | None = None
 ) -> DataFrame:
     """Write given (key, new_price) rows to matching master rows whose rounded price differs.
 
     ``prices`` must hold one price per key; the result is every asp row with
-    ``changed``, plus the ``carry`` columns passed through unchanged.
+    ``changed``, plus the ``carry`` columns of its price.
     """
     keyed = prices.select(
         F.col("pri_customerid").alias("_asp_id"),
         F.col("pri_assy").alias("_asp_vendormaterialno"),
         F.col("new_price").alias("_p"),
         F.lit(True).alias("_hit"),
+        *(carry or []),
     )
     j = _join_on_key(asp, keyed, "asp_id", "asp_vendormaterialno")
     cond = true(F.col("_hit")) & differs_null_aware(r6(F.col("asp_purprice")), F.col("_p"))
@@ -211,7 +272,7 @@ def price_trace(lines: DataFrame, asp: DataFrame, aspnum: DataFrame, keys: DataF
 
     def counted(df: DataFrame, src: str, id_col: str, num_col: str, price: Column) -> DataFrame:
         d = df.select(F.col(id_col).alias("pri_customerid"), F.col(num_col).alias("pri_assy"), r6(price).alias("price"))
-        d = d.join(keys, K2, "left_semi")
+        d = rows_of_keys(d, keys, K2)
         return d.groupBy(*K2, "price").agg(F.count(F.lit(1)).alias("rows_count")).select(
             *K2, F.lit(src).alias("src"), "price", "rows_count"
         )

@@ -327,11 +327,24 @@ def rollup_preview(lines: DataFrame) -> DataFrame:
     )
 
 
+def _differing_pairs(stored: DataFrame, value: str, cands: DataFrame, candidate: str) -> DataFrame:
+    """Per K2 in both tables: ``pairs`` of a stored and a candidate value that differ, neither NULL.
+
+    ``stored`` holds each distinct ``value`` of a K2 with its rows ``_n``.
+    """
+    mine = stored.groupBy(*K2).agg(F.sum(F.when(F.col(value).isNotNull(), F.col("_n")).otherwise(0)).alias("_lines"))
+    theirs = cands.groupBy(*K2).agg(F.count(candidate).alias("_cands"))
+    each = cands.groupBy(*K2, F.col(candidate).alias(value)).agg(F.count(F.lit(1)).alias("_same"))
+    equal = stored.join(each, [*K2, value]).groupBy(*K2).agg(F.sum(F.col("_n") * F.col("_same")).alias("_equal"))
+    both = mine.join(theirs, K2).join(equal, K2, "left")
+    return both.select(*K2, (F.col("_lines") * F.col("_cands") - F.coalesce("_equal", F.lit(0))).alias("pairs"))
+
+
 def rollup_drift_by_key(lines: DataFrame, units_from_y1_only: bool = False) -> DataFrame:
     """Per K2: Y1 lines and (line, candidate) pairs whose stored total differs from r6(candidate).
 
-    Lines are first reduced to counts per (K2, stored total), so an assembly
-    with many lines contributes a handful of rows to the join.
+    Pairs are counted, not built: all pairs of an assembly less those whose
+    values are equal.
     """
     totals = (
         lines.filter(mode_filter(MODE_Y1) & _k2_ok())
@@ -341,10 +354,7 @@ def rollup_drift_by_key(lines: DataFrame, units_from_y1_only: bool = False) -> D
     cands = material_candidates(lines, units_from_y1_only).filter(_k2_ok()).select(
         *K2, r6(F.col("material_cost")).alias("_r")
     )
-    pairs = totals.join(cands, K2, "inner")
-    return pairs.groupBy(*K2).agg(
-        F.sum(F.when(differs(F.col("pri_clcost"), F.col("_r")), F.col("_n")).otherwise(0)).alias("drift_rows")
-    )
+    return _differing_pairs(totals, "pri_clcost", cands, "_r").withColumnRenamed("pairs", "drift_rows")
 
 
 def rollup_drift(lines: DataFrame, units_from_y1_only: bool = False) -> DataFrame:
@@ -369,9 +379,5 @@ def defect_cost_drift(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     cands = defect_cost_candidates(lines)
-    j = costs.join(cands, K2, "inner")
-    return j.agg(
-        F.coalesce(F.sum(F.when(differs(F.col("pri_cost"), F.col("candidate")), F.col("_n"))), F.lit(0))
-        .cast("bigint")
-        .alias("rows_count")
-    )
+    pairs = _differing_pairs(costs, "pri_cost", cands, "candidate")
+    return pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("rows_count"))

@@ -1,9 +1,8 @@
 """Costing runs: Y2 recovery, the Y1 cost update and incremental re-costing.
 
 Each run gates its input, computes every output lazily, writes the outputs
-as new versions and publishes them together at the end. The re-costed lines
-are written once and read back, which cuts the lineage before the several
-reports that read them.
+as new versions and publishes them together at the end. Rewritten tables keep
+their step markers as further columns, so they are written once. Reading them back cuts the lineage before the several reports that use them.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bomcost.functions.joins import rows_of_keys, rows_of_other_keys
 from bomcost.functions.rules import K2, MODE_Y2, all_not_null
 from bomcost.operators import checks, diff, publish, y1, y2
 from bomcost.operators.common import labelled_counts
@@ -59,15 +59,15 @@ def y2_recovery_run(store: VersionStore, pri: DataFrame, aspnum: DataFrame, vers
     """
     checks.assert_unambiguous(pri, MODE_Y2, "input")
     t0 = time.time()
-    recosted = store.write("recosted_lines", y2.recost(pri), version)
-    new_pri = store.write("pri", recosted.select(*PRI_COLUMNS), version)
+    recosted = store.write("pri", y2.recost(pri), version)
+    new_pri = recosted.select(*PRI_COLUMNS)
     withheld = store.write("withheld_keys", checks.price_conflicts(new_pri, MODE_Y2), version)
     aspnum_after, _ = publish.sync_aspnum(aspnum, new_pri)
-    aspnum_after = store.write("aspnum_changes", aspnum_after, version)
-    new_aspnum = store.write("aspnum", aspnum_after.drop("changed"), version)
+    aspnum_after = store.write("aspnum", aspnum_after, version)
+    new_aspnum = aspnum_after.drop("changed")
     run_log = store.write("run_log", y2_run_log(recosted, aspnum_after), version)
     remaining = store.write("remaining_checks", checks.remaining_checks(new_pri, new_aspnum), version)
-    tables = ["recosted_lines", "pri", "withheld_keys", "aspnum_changes", "aspnum", "run_log", "remaining_checks"]
+    tables = ["pri", "withheld_keys", "aspnum", "run_log", "remaining_checks"]
     store.publish(version, tables)
     main = recosted.select("pri_nbr", "pri_cost", "pri_clcost", "pri_costflag", "changed")
     return RunResult(
@@ -127,9 +127,9 @@ def incremental_y2_recost(store: VersionStore, new: DataFrame, old: DataFrame, v
     new version of the BOM lines.
     """
     keys = store.write("changed_keys", changed_keys_all_columns(new, old), version)
-    scoped = new.join(keys, K2, "left_semi")
+    scoped = rows_of_keys(new, keys, K2, salt_from="pri_nbr")
     recosted = store.write("recosted_lines", y2.recost(scoped), version)
-    untouched = new.join(keys, K2, "left_anti")
+    untouched = rows_of_other_keys(new, keys, K2, salt_from="pri_nbr")
     merged = recosted.select(*PRI_COLUMNS).unionByName(untouched.select(*PRI_COLUMNS))
     new_pri = store.write("pri", merged, version)
     store.publish(version, ["changed_keys", "recosted_lines", "pri"])

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomcost.functions.money import r6
-from bomcost.functions.rules import K2, MODE_Y2
-from bomcost.operators import checks, publish, y1, y2
+from bomcost.functions.joins import rows_of_keys, rows_of_other_keys
+from bomcost.functions.rules import K2, all_not_null, differs
+from bomcost.operators import publish, y1, y2
 from bomcost.operators.common import labelled_counts
 from bomcost.plans.costing_runs import PRI_COLUMNS, RunResult
-from bomcost.plans.reporting_runs import odi_repricing_run, verification_report
+from bomcost.plans.reporting_runs import reprice_odi, verification_report
 from bomcost.sources.store import VersionStore
 
 
@@ -33,6 +35,12 @@ def recost_all(store: VersionStore, pri: DataFrame, version: str) -> DataFrame:
     )
 
 
+def _steps(counted: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """One row per step: how many rows of its table meet its condition."""
+    counts = (labelled_counts(df, {name: F.expr(rows)}, "step_name", "affected_rows") for name, (df, rows) in counted.items())
+    return reduce(DataFrame.unionByName, counts)
+
+
 def nightly_cost_update(
     store: VersionStore,
     pri: DataFrame,
@@ -42,98 +50,129 @@ def nightly_cost_update(
     source: DataFrame,
     version: str,
 ) -> RunResult:
-    """Re-cost Y1 and Y2 lines, publish to both price tables, reprice downstream rows, verify."""
-    checks.assert_unambiguous(pri, MODE_Y2, "input")
-    lines = store.write("recosted_lines", recost_all(store, pri, version), version)
-    new_pri = store.write("pri", lines.select(*PRI_COLUMNS), version)
-    withheld = store.write("withheld_keys", checks.price_conflicts(new_pri, MODE_Y2), version)
-    aspnum_changes, _ = publish.sync_aspnum(aspnum, new_pri)
-    aspnum_changes = store.write("aspnum_changes", aspnum_changes, version)
-    asp_changes, _ = publish.sync_asp(asp, new_pri)
-    asp_changes = store.write("asp_changes", asp_changes, version)
-    new_aspnum = store.write("aspnum", aspnum_changes.drop("changed"), version)
-    new_asp = store.write("asp", asp_changes.drop("changed"), version)
-    downstream = odi_repricing_run(store, odi, source, f"{version}/downstream")
-    report = store.write("verification", verification_report(new_pri, new_asp, new_aspnum), version)
-    counts = [
-        labelled_counts(lines, {"y1_lines": F.col("y1_changed"), "y2_lines": F.col("y2_changed")}, "step_name", "affected_rows"),
-        labelled_counts(asp_changes, {"asp_rows": F.col("changed")}, "step_name", "affected_rows"),
-        labelled_counts(aspnum_changes, {"aspnum_rows": F.col("changed")}, "step_name", "affected_rows"),
-        labelled_counts(downstream.main, {"odi_rows": F.col("changed")}, "step_name", "affected_rows"),
-    ]
-    log = counts[0]
-    for c in counts[1:]:
-        log = log.unionByName(c)
+    """Re-cost Y1 and Y2 lines, publish to both price tables, reprice downstream rows, verify.
+
+    An assembly whose Y1 and Y2 lines hold several totals is withheld from the
+    price tables and reported. Downstream rows are repriced from ``source`` as
+    given; the log counts the source rows that are older than the new totals.
+    All tables are published together at the end.
+    """
+    lines = store.write("pri", recost_all(store, pri, version), version)
+    totals = store.write("assembly_totals", publish.assembly_totals(lines), version)
+    withheld = store.write("withheld_keys", totals.filter("totals > 1"), version)
+    new_asp = store.write("asp", publish.publish_asp(asp, totals), version)
+    new_aspnum = store.write("aspnum", publish.publish_aspnum(aspnum, totals, F.col("has_y2")), version)
+    downstream = reprice_odi(store, odi, source, version)
+    prices = totals.filter("totals = 1").select(*K2, "price")
+    old = source.join(prices, K2).filter(differs(F.col("pri_pricost"), F.col("price")))
+    log = _steps(
+        {
+            "y1_lines": (lines, "y1_changed"),
+            "y2_lines": (lines, "y2_changed"),
+            "asp": (new_asp, "changed"),
+            "aspnum": (new_aspnum, "changed"),
+            "withheld_keys": (withheld, "true"),
+            "odi": (downstream.main, "changed"),
+            "old_sources": (old, "true"),
+        }
+    )
     log = store.write("run_log", log, version)
+    report = store.write("verification", verification_report(lines, new_asp, new_aspnum), version)
     store.publish(
         version,
-        ["recosted_lines", "pri", "withheld_keys", "aspnum_changes", "asp_changes", "aspnum", "asp",
-         "verification", "run_log"],
+        ["pri", "assembly_totals", "withheld_keys", "asp", "aspnum", *downstream.outputs, "run_log", "verification"],
     )
-    return RunResult(version, log, {"pri": new_pri, "asp": new_asp, "aspnum": new_aspnum,
-                                     "withheld_keys": withheld, "verification": report})
+    outputs = {"pri": lines, "asp": new_asp, "aspnum": new_aspnum, "withheld_keys": withheld, "verification": report}
+    return RunResult(version, log, downstream.outputs | outputs)
 
 
-def feed_prices(pri: DataFrame, asp: DataFrame, links: DataFrame) -> DataFrame:
-    """Set each linked line's unit price to the published price of the assembly it buys.
+def y1_full_update_run(store: VersionStore, pri: DataFrame, asp: DataFrame, aspnum: DataFrame, version: str) -> RunResult:
+    """Re-cost the Y1 lines and publish their totals to both price tables.
 
-    Only keys with exactly one distinct rounded master price feed; a line
-    changes where its price differs. Adds ``fed`` to every line.
+    An assembly whose Y1 and Y2 lines hold several totals is withheld and
+    reported; a NULL total or price changes nothing. Returns the rows of both
+    price tables after the run.
     """
+    lines = store.write("pri", y1.cost_update(pri.select(*PRI_COLUMNS)), version)
+    totals = store.write("assembly_totals", publish.assembly_totals(lines).filter("has_y1"), version)
+    withheld = store.write("withheld_keys", totals.filter("totals > 1"), version)
+    new_asp = store.write("asp", publish.publish_asp(asp, totals), version)
+    new_aspnum = store.write("aspnum", publish.publish_aspnum(aspnum, totals, F.lit(False)), version)
+    steps = {
+        "line_cost": (lines, y1.STEP_LINE_COST),
+        "defect_cost": (lines, y1.STEP_DEFECT_COST),
+        "rollup": (lines, y1.STEP_ROLLUP),
+        "asp": (new_asp, "changed"),
+        "aspnum": (new_aspnum, "changed"),
+    }
+    log = store.write("run_log", _steps(steps), version)
+    store.publish(version, ["pri", "assembly_totals", "withheld_keys", "asp", "aspnum", "run_log"])
+
+    def rows(table: DataFrame, name: str, columns: list[str]) -> DataFrame:
+        names = ("item_id", "assy", "price", "price_text", "currency")
+        return table.select(
+            F.lit(name).alias("target_table"), *(F.col(c).alias(n) for c, n in zip(columns, names, strict=True)), "changed"
+        )
+
+    main = rows(new_asp, "asp", publish.ASP_COLUMNS[:5]).unionByName(rows(new_aspnum, "aspnum", publish.ASPNUM_COLUMNS))
+    return RunResult(version, main, {"pri": lines, "withheld_keys": withheld, "run_log": log})
+
+
+def due_prices(pri: DataFrame, asp: DataFrame, links: DataFrame) -> DataFrame:
+    """Every line with ``_due``: the master price it should have but hasn't, else NULL.
+
+    A bought assembly has a price if its master rows hold one distinct price
+    and no NULL. Of several assemblies that one line buys, the lowest price counts.
+    """
+    price = F.col("asp_purprice")
     prices = (
         asp.groupBy("asp_id", "asp_vendormaterialno")
-        .agg(F.count_distinct(r6(F.col("asp_purprice"))).alias("_n"), F.min(r6(F.col("asp_purprice"))).alias("_price"))
-        .filter(F.col("_n") == 1)
+        .agg(F.min(price).alias("_price"), F.max(price).alias("_most"), F.count_if(price.isNull()).alias("_nulls"))
+        .filter("_nulls = 0 and _price = _most")
     )
-    link = links.dropDuplicates(["pri_nbr"]).join(prices, ["asp_id", "asp_vendormaterialno"], "inner")
-    fed = pri.join(link.select("pri_nbr", "_price"), "pri_nbr", "left")
-    change = F.coalesce(F.col("_price").isNotNull() & ~F.col("_price").eqNullSafe(F.col("pri_tbprice")), F.lit(False))
-    return fed.withColumns(
-        {"pri_tbprice": F.when(change, F.col("_price")).otherwise(F.col("pri_tbprice")), "fed": change}
-    ).drop("_price")
+    bought = links.join(prices, ["asp_id", "asp_vendormaterialno"]).groupBy("pri_nbr").agg(F.min("_price").alias("_price"))
+    due = F.when(~F.col("pri_tbprice").eqNullSafe(F.col("_price")), F.col("_price"))
+    return pri.join(bought, "pri_nbr", "left").withColumn("_due", due).drop("_price")
 
 
 def cost_propagation(
-    store: VersionStore, pri: DataFrame, asp: DataFrame, links: DataFrame, version: str, max_rounds: int = 5
+    store: VersionStore, pri: DataFrame, asp: DataFrame, links: DataFrame, version: str, max_rounds: int = 10
 ) -> RunResult:
-    """Re-cost, publish and feed prices into parent lines until nothing changes or ``max_rounds``.
+    """Re-cost, publish and feed prices into parent lines until none is due or ``max_rounds`` is reached.
 
-    Each round re-costs only the keys whose lines were fed in the round
-    before, and checkpoints its lines and master prices to the store. The
-    result lists, per round, the lines fed, the master rows changed and the
-    keys still moving.
+    Costs depend on an assembly's own lines only, so after the first round
+    only assemblies that the last one fed or changed are re-costed. The last
+    round feeds none, so all lines end with costs that fit their prices.
+    Returns per round the master rows changed, the lines fed and the assemblies
+    with due lines; ``moving_keys`` lists those that remain at the limit.
     """
-    lines = pri.select(*PRI_COLUMNS)
-    scope: DataFrame | None = None
-    rounds = []
+    lines, scope, rounds = pri.select(*PRI_COLUMNS), None, []
     for n in range(1, max_rounds + 1):
         tag = f"{version}/round={n}"
-        target = lines if scope is None else lines.join(scope, K2, "left_semi")
-        untouched = None if scope is None else lines.join(scope, K2, "left_anti")
-        recosted = recost_all(store, target, tag).select(*PRI_COLUMNS)
-        merged = recosted if untouched is None else recosted.unionByName(untouched)
-        merged = store.write("pri_recosted", merged, tag)
-        # Only re-costed keys can have new totals; other keys were published before.
-        published = merged if scope is None else merged.join(scope, K2, "left_semi")
-        asp_changes, _ = publish.sync_asp(asp, published)
-        asp_changes = store.write("asp_changes", asp_changes, tag)
-        asp = store.write("asp", asp_changes.drop("changed"), tag)
-        fed = store.write("pri", feed_prices(merged, asp, links), tag)
-        moving = fed.filter(F.col("fed")).select(*K2).distinct()
-        moving = store.write("moving_keys", moving, tag)
-        fed_lines = fed.filter(F.col("fed")).count()
-        asp_rows = asp_changes.filter(F.col("changed")).count()
-        keys_moving = moving.count()
-        rounds.append((n, fed_lines, asp_rows, keys_moving))
-        lines = fed.drop("fed")
-        scope = moving
-        if fed_lines == 0:
+        if scope is None:
+            target, rest = lines, None
+        else:
+            # Lines without a full key belong to no assembly; there are few.
+            keyed, loose = lines.filter(all_not_null(*K2)), lines.filter(~all_not_null(*K2))
+            target = rows_of_keys(keyed, scope, K2, salt_from="pri_nbr").unionByName(loose)
+            rest = rows_of_other_keys(keyed, scope, K2, salt_from="pri_nbr")
+        recosted = store.write("recosted", recost_all(store, target, tag).select(*PRI_COLUMNS, "changed"), tag)
+        asp = store.write("asp", publish.publish_asp(asp, publish.assembly_totals(recosted)), tag)
+        merged = recosted if rest is None else recosted.unionByName(rest.withColumn("changed", F.lit(False)))
+        lines = store.write("pri", due_prices(merged, asp, links), tag)
+        due = lines.filter("_due is not null")
+        moving = store.write("moving_keys", due.filter(all_not_null(*K2)).select(*K2).distinct(), tag)
+        n_due, last = due.count(), n == max_rounds
+        rounds.append((n, asp.filter("changed").count(), 0 if last else n_due, moving.count()))
+        if last or n_due == 0:
             break
-    log = store.spark.createDataFrame(
-        rounds, "round int, lines_fed bigint, asp_rows_changed bigint, keys_still_moving bigint"
-    )
+        scope = lines.filter("changed or _due is not null").select(*K2).distinct()
+        fed = F.coalesce("_due", "pri_tbprice").alias("pri_tbprice")
+        lines = lines.select(*(fed if c == "pri_tbprice" else c for c in PRI_COLUMNS))
+    log = store.spark.createDataFrame(rounds, "round int, master_rows bigint, lines_fed bigint, moving_keys bigint")
     log = store.write("round_log", log, version)
-    final = store.write("pri_final", lines, version)
-    store.write("asp_final", asp, version)
-    store.publish(version, ["round_log", "pri_final", "asp_final"])
-    return RunResult(version, log, {"pri": final, "moving_keys": scope})
+    final = store.write("pri", lines.select(*PRI_COLUMNS), version)
+    store.write("asp", asp, version)
+    store.write("moving_keys", moving, version)
+    store.publish(version, ["round_log", "pri", "asp", "moving_keys"])
+    return RunResult(version, log, {"pri": final, "moving_keys": moving})

@@ -20,7 +20,14 @@ class VerificationFailed(RuntimeError):
 
 
 def odi_repricing_run(store: VersionStore, odi: DataFrame, source: DataFrame, version: str) -> RunResult:
-    """Reprice downstream rows by the three customer rules; rows in conflict keep their price.
+    """Reprice downstream rows by the three customer rules, and publish them."""
+    result = reprice_odi(store, odi, source, version)
+    store.publish(version, list(result.outputs))
+    return result
+
+
+def reprice_odi(store: VersionStore, odi: DataFrame, source: DataFrame, version: str) -> RunResult:
+    """Write repriced downstream rows, to be published by the caller; rows in conflict keep their price.
 
     The fan-out summary is written before anything is repriced. Per-row
     outcomes join back to ``odi`` on its unique row id.
@@ -42,11 +49,9 @@ def odi_repricing_run(store: VersionStore, odi: DataFrame, source: DataFrame, ve
         apply.alias("changed"),
         F.coalesce(F.col("_conflict"), F.lit(False)).alias("conflict"),
     )
-    repriced = store.write("odi_changes", repriced, version)
-    new_odi = store.write("odi", repriced.drop("changed", "conflict"), version)
-    store.publish(version, ["fanout_summary", "price_changes", "conflicts", "odi_changes", "odi"])
+    repriced = store.write("odi", repriced, version)
     main = repriced.select("odi_nbr", "odi_price", "changed", "conflict")
-    return RunResult(version, main, {"fanout_summary": summary, "conflicts": conflicts, "odi": new_odi})
+    return RunResult(version, main, {"fanout_summary": summary, "price_changes": changes, "conflicts": conflicts, "odi": repriced})
 
 
 def verification_report(pri: DataFrame, asp: DataFrame, aspnum: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bomcost.functions.rules import MODE_Y1, MODE_Y2
 from bomcost.operators import checks, diff, diff_recost, fanout, publish, telemetry, y1, y1_reports, y2
 from bomcost.plans import costing_runs, nightly, repair_runs, reporting_runs
-from bomcost.sources.store import VersionStore, fingerprint
+from bomcost.sources.store import VersionStore, files_id, fingerprint
 from bomcost.sources.tables import Tables
 
 
@@ -100,7 +100,14 @@ def sync_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert row per price table whose sync count is not zero."""
-    return checks.sync_alerts(sync_counts(spark, data_dir))
+    alerts = checks.sync_alerts(sync_counts(spark, data_dir))
+    return repair_runs.publication_run(*_store(spark, "sync_alerts", data_dir), "alerts", alerts, {})
+
+
+def missing_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Costed assemblies without a row in a price table, with keys there that nearly match."""
+    t = Tables(spark, data_dir)
+    return checks.missing_price_rows(t.pri, t.asp, t.aspnum)
 
 
 def remaining_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,17 +236,17 @@ def ambiguous_material_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_aspnum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every inner price row after publishing the unambiguous Y2 prices, with ``changed``."""
+    """Publish the unambiguous Y2 prices to the inner price table; every row with ``changed``."""
     t = Tables(spark, data_dir)
-    out, _withheld = publish.sync_aspnum(t.aspnum, t.pri)
-    return out
+    after, withheld = publish.sync_aspnum(t.aspnum, t.pri)
+    return repair_runs.publication_run(*_store(spark, "sync_aspnum", data_dir), "aspnum", after, {"withheld_keys": withheld})
 
 
 def sync_asp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every master price row after regular publication of Y2 prices, with ``changed``."""
+    """Publish the Y2 prices to the master price table; every row with ``changed``."""
     t = Tables(spark, data_dir)
-    out, _withheld = publish.sync_asp(t.asp, t.pri)
-    return out
+    after, withheld = publish.sync_asp(t.asp, t.pri)
+    return repair_runs.publication_run(*_store(spark, "sync_asp", data_dir), "asp", after, {"withheld_keys": withheld})
 
 
 def _gated_candidates(t: Tables) -> DataFrame:
@@ -249,8 +256,9 @@ def _gated_candidates(t: Tables) -> DataFrame:
 
 
 def fix_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair queue of master-price keys whose price disagrees with the Y2 total."""
-    return _gated_candidates(Tables(spark, data_dir))
+    """Repair queue of master-price keys whose price disagrees with the Y2 total, kept for later batches."""
+    queue = _gated_candidates(Tables(spark, data_dir))
+    return repair_runs.publication_run(*_store(spark, "fix_candidates", data_dir), "repair_queue", queue, {})
 
 
 def top_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,22 +269,21 @@ def top_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_fix_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master price table after one repair batch of the 50 lowest-impact candidates."""
     t = Tables(spark, data_dir)
-    return publish.apply_fix_batch(t.asp, _gated_candidates(t), 50)
+    return repair_runs.repair_batch(*_store(spark, "apply_fix_batch", data_dir), t.asp, _gated_candidates(t), 50).main
 
 
 def prune_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repair queue after one batch, without the keys now in sync."""
     t = Tables(spark, data_dir)
-    candidates = _gated_candidates(t)
-    after = publish.apply_fix_batch(t.asp, candidates, 50)
-    return publish.prune_candidates(candidates, after)
+    run = repair_runs.repair_batch(*_store(spark, "prune_candidates", data_dir), t.asp, _gated_candidates(t), 50)
+    return run.outputs["repair_queue"]
 
 
 def override_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master price table after operator overrides; conflicting keys refused."""
+    """The master price table after operator overrides; conflicting keys refused and reported."""
     t = Tables(spark, data_dir)
-    out, _refused = publish.override_prices(t.asp, t.price_overrides)
-    return out
+    after, refused = publish.override_prices(t.asp, t.price_overrides)
+    return repair_runs.publication_run(*_store(spark, "override_prices", data_dir), "asp", after, {"refused_keys": refused})
 
 
 def price_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,6 +332,12 @@ def changed_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.changed_group_profile(t.pri, diff.changed_groups(t.pri, t.pri_prev), 100)
 
 
+def cost_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each assembly's line cost moved since the previous snapshot."""
+    t = Tables(spark, data_dir)
+    return diff.cost_change_bridge(t.pri, t.pri_prev)
+
+
 def touched_on(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemblies with lines created, confirmed or verified on 2026-06-30 (top 100)."""
     return diff.touched_on(_pri(spark, data_dir), TOUCHED_DAY, 100)
@@ -423,6 +436,12 @@ def _store(spark: SparkSession, run: str, data_dir: str) -> tuple[VersionStore,
     return VersionStore.under_checkpoint(spark, run), fingerprint(run, data_dir)
 
 
+def _resumable(spark: SparkSession, run: str, data_dir: str, *tables: str) -> tuple[VersionStore, str]:
+    """A store and a version that stays the same as long as the files of the tables do."""
+    state = files_id(spark, *(f"{data_dir}/{t}.parquet" for t in tables))
+    return VersionStore.under_checkpoint(spark, run), fingerprint(run, data_dir, state)
+
+
 def y2_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows changed by each step of a Y2 recovery run, in step order."""
     t = Tables(spark, data_dir)
@@ -455,8 +474,15 @@ def incremental_y2_recost(spark: SparkSession, data_dir: str) -> DataFrame:
 def asp_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the master price table in impact-ordered batches of 50, then verify it."""
     t = Tables(spark, data_dir)
-    store, version = _store(spark, "asp_repair_run", data_dir)
-    return repair_runs.asp_repair_run(store, t.pri, t.asp, version, batch_size=50).main
+    store, version = _resumable(spark, "asp_repair_run", data_dir, "pri", "asp")
+    return repair_runs.asp_repair_run(store, t.pri, t.asp, version, batch_size=50).main.drop("batch")
+
+
+def full_recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-cost Y2 lines, publish and repair both price tables; per assembly what is still out of step."""
+    t = Tables(spark, data_dir)
+    store, version = _resumable(spark, "full_recovery_run", data_dir, "pri", "asp", "aspnum")
+    return repair_runs.full_recovery_run(store, t.pri, t.asp, t.aspnum, version).main
 
 
 def straggler_fix_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,15 +513,40 @@ def snapshot_recost_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting_runs.snapshot_recost_run(store, t.pri, t.pri_prev, version).main
 
 
-def nightly_cost_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled full update: re-cost, publish to both price tables, reprice downstream."""
+def _nightly(spark: SparkSession, data_dir: str) -> costing_runs.RunResult:
     t = Tables(spark, data_dir)
     store, version = _store(spark, "nightly_cost_update", data_dir)
-    return nightly.nightly_cost_update(store, t.pri, t.asp, t.aspnum, t.odi, t.pri_aspupdate1, version).main
+    return nightly.nightly_cost_update(store, t.pri, t.asp, t.aspnum, t.odi, t.pri_aspupdate1, version)
 
 
-def cost_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-cost, publish and feed prices into parent lines until stable (at most 5 rounds)."""
+def nightly_cost_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled full update of lines, prices and downstream rows; returns its final verification."""
+    return _nightly(spark, data_dir).outputs["verification"]
+
+
+def nightly_cost_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled full update; returns how many rows each step changed or withheld."""
+    return _nightly(spark, data_dir).main
+
+
+def y1_full_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-cost the Y1 lines and publish their totals; every row of both price tables with ``changed``."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "y1_full_update_run", data_dir)
+    return nightly.y1_full_update_run(store, t.pri, t.asp, t.aspnum, version).main
+
+
+def _propagation(spark: SparkSession, data_dir: str) -> costing_runs.RunResult:
     t = Tables(spark, data_dir)
     store, version = _store(spark, "cost_propagation", data_dir)
-    return nightly.cost_propagation(store, t.pri, t.asp, t.links, version, max_rounds=5).main
+    return nightly.cost_propagation(store, t.pri, t.asp, t.links, version, max_rounds=10)
+
+
+def cost_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed new prices into parent lines until they settle; returns the lines' final costs."""
+    return _propagation(spark, data_dir).outputs["pri"].select("pri_nbr", "pri_tbprice", "pri_cost", "pri_clcost")
+
+
+def cost_propagation_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed new prices into parent lines until they settle; returns what each round changed."""
+    return _propagation(spark, data_dir).main

@@ -45,14 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Runs write their versioned outputs and lineage cuts below it, so every
-    executor can read them back after a task or executor is lost.
+    executor can read them back after a task or executor is lost, and a later
+    session finds what an earlier one published.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get(CHECKPOINT_CONF, None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
+    # The setting itself, not Spark's own folder in it: that one has a new name in each session.
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         # In local mode the machine's own disk is the shared folder.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bomcost-checkpoint-"))

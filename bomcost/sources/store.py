@@ -8,14 +8,13 @@ Each run attempt writes below its own attempt id, so published files are
 never rewritten while someone may be reading them; a rerun of the same
 inputs publishes identical content under the same version name.
 
-Resumable state (such as a repair queue) lives at fixed paths so a later
-attempt can pick it up.
+A run that can be resumed publishes each step as soon as it is written, so a
+later attempt at the same version, in any session, goes on from there.
 
 Layout under ``root``::
 
     <table>/<version>/<attempt>/part-*.parquet
-    _manifest/<version>/<attempt>/part-*.json   tables published together
-    _state/<name>/<key>/part-*.parquet
+    _manifest/<version>/<id>/part-*.json   tables published together
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,13 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1("|".join(str(p) for p in parts).encode("utf-8")).hexdigest()[:16]
 
 
+def files_id(spark: SparkSession, *paths: str) -> str:
+    """Differs whenever a file of the given tables was added, removed or rewritten; reads no contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return fingerprint(*files.agg(F.count(F.lit(1)), F.sum(one)).first())
+
+
 class VersionStore:
     def __init__(self, spark: SparkSession, root: str, attempt: str | None = None):
         self.spark = spark
@@ -58,24 +65,14 @@ class VersionStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def state_path(self, name: str, key: str) -> str:
-        return f"{self.root}/_state/{name}/{key}"
-
-    def write_state(self, name: str, df: DataFrame, key: str) -> DataFrame:
-        """Write resumable state at a fixed path and return it read back."""
-        path = self.state_path(name, key)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def read_state(self, name: str, key: str) -> DataFrame:
-        return self.spark.read.parquet(self.state_path(name, key))
-
-    def state_exists(self, name: str, key: str) -> bool:
-        try:
-            self.spark.read.parquet(self.state_path(name, key)).schema
-            return True
-        except AnalysisException:
-            return False
+    def resumed(self, table: str, version: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """``table`` as an earlier attempt at ``version`` published it, or else made and published now."""
+        path = self.current_path(table, version)
+        if path:
+            return self.spark.read.parquet(path)
+        made = self.write(table, make(), version)
+        self.publish(version, [table])
+        return made
 
     def publish(self, version: str, tables: list[str]) -> None:
         """Make ``tables`` at ``version`` current together by writing their manifest last."""
@@ -84,7 +81,7 @@ class VersionStore:
         manifest = self.spark.createDataFrame(
             rows, "table_name string, version string, path string, published_at timestamp_ntz"
         )
-        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{MANIFEST}/{version}/{self.attempt}")
+        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{MANIFEST}/{version}/{uuid.uuid4().hex}")
 
     def manifest(self) -> DataFrame | None:
         try:
@@ -94,13 +91,13 @@ class VersionStore:
         except AnalysisException:
             return None
 
-    def current_path(self, table: str) -> str | None:
-        """Path of the latest published version of ``table`` (one small row)."""
+    def current_path(self, table: str, version: str | None = None) -> str | None:
+        """Path of the latest published ``table``, of any or the given ``version`` (one small row)."""
         m = self.manifest()
         if m is None:
             return None
         row = (
-            m.filter(F.col("table_name") == table)
+            m.filter((F.col("table_name") == table) & (F.lit(version is None) | (F.col("version") == version)))
             .orderBy(F.col("published_at").desc(), F.col("version").desc())
             .select("path")
             .first()

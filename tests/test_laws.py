@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bomcost import queries
-from bomcost.functions.joins import HOT_KEY_ROWS_CONF
-from bomcost.operators import checks, diff_recost, y1, y2
+from bomcost.functions.joins import HOT_KEY_ROWS_CONF, rows_of_keys, rows_of_other_keys
+from bomcost.operators import checks, diff, diff_recost, y1, y2
 from bomcost.plans import costing_runs, nightly, repair_runs
-from bomcost.sources.schemas import PRICE_OVERRIDES
-from bomcost.sources.store import VersionStore
+from bomcost.sources.schemas import ASP, ASPNUM, ODI, PRICE_OVERRIDES, PRICE_SOURCE
+from bomcost.sources.store import VersionStore, files_id
 from bomcost.sources.tables import Tables
 from tests import golden
 from tests.oracle import data_dir
@@ -116,14 +116,103 @@ def test_y1_update_twice_changes_nothing(spark):
     assert y1.cost_update(once).filter(F.col("changed")).count() == 0
 
 
-def test_repair_run_resumes_from_its_persisted_queue(spark, scratch):
+class _Stopped(Exception):
+    pass
+
+
+class _StoppingStore(VersionStore):
+    """Fails where the given table would be written, like a job that is killed there."""
+
+    stop_at = ""
+
+    def write(self, table, df, version):
+        if table == self.stop_at:
+            raise _Stopped(table)
+        return super().write(table, df, version)
+
+
+@pytest.mark.parametrize("stop_at", ["repair_queue", "asp", "batch_log", "sync_counts"])
+def test_stopped_repair_resumes_after_its_last_step(spark, scratch, stop_at):
     pri = y2.recost(golden.lines(spark)).select(*golden.lines(spark).columns)
     asp = golden.asp(spark)
     cols = ["asp_id", "asp_vendormaterialno", "asp_purprice", "asp_user", "changed"]
-    first = repair_runs.asp_repair_run(VersionStore(spark, scratch), pri, asp, "v", batch_size=1)
-    resumed = repair_runs.asp_repair_run(VersionStore(spark, scratch), pri, asp, "v", batch_size=1)
-    assert _rows(resumed.main, cols) == _rows(first.main, cols)
-    assert resumed.outputs["batch_log"].count() == 0
+    whole = repair_runs.asp_repair_run(VersionStore(spark, scratch + "/whole"), pri, asp, "v")
+    stopping = _StoppingStore(spark, scratch + "/stopped")
+    stopping.stop_at = stop_at
+    with pytest.raises(_Stopped):
+        repair_runs.asp_repair_run(stopping, pri, asp, "v")
+    store = VersionStore(spark, scratch + "/stopped")
+    written = store.current_path("repair_queue", "v")
+    resumed = repair_runs.asp_repair_run(store, pri, asp, "v")
+    assert _rows(resumed.main, cols) == _rows(whole.main, cols)
+    assert resumed.outputs["sync_counts"].first()["not_synced_rows"] == 0
+    if written:
+        assert store.current_path("repair_queue", "v") == written
+
+
+def test_changed_files_give_another_version(spark, scratch):
+    spark.range(3).write.parquet(scratch + "/t")
+    first = files_id(spark, scratch + "/t")
+    assert files_id(spark, scratch + "/t") == first
+    spark.range(1).write.mode("append").parquet(scratch + "/t")
+    assert files_id(spark, scratch + "/t") != first
+
+
+def test_key_joins_keep_the_same_rows_when_all_keys_are_hot(spark):
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate("aaaabbc")] + [(9, None)], "n int, k string")
+    keys = spark.createDataFrame([("a",), ("c",), ("d",), (None,)], "k string")
+    spark.conf.set(HOT_KEY_ROWS_CONF, "1")
+    try:
+        assert sorted(r.n for r in rows_of_keys(rows, keys, ["k"]).collect()) == [0, 1, 2, 3, 6]
+        assert sorted(r.n for r in rows_of_other_keys(rows, keys, ["k"]).collect()) == [4, 5, 9]
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+
+
+def test_nightly_run_publishes_both_modes_and_all_tables_together(spark, scratch):
+    # Made-up lines: a Y1 and a Y2 assembly, and one whose Y1 and Y2 lines disagree.
+    rows = [
+        (1, "C1", "A1", "Y1", "線材", "2", "3", "0", {"pri_clcost": "7"}),
+        (2, "C2", "A2", "Y2", "線材", "2", "4", "0", {}),
+        (3, "C3", "A3", "Y2", "線材", "1", "5", "0", {}),
+        (4, "C3", "A3", "Y1", "線材", "1", "9", "0", {"pri_clcost": "1"}),
+    ]
+    keys = [("C1", "A1"), ("C2", "A2"), ("C3", "A3")]
+    asp = spark.createDataFrame([(*k, D("0"), "0", "USD", "S", "u1") for k in keys], ASP)
+    aspnum = spark.createDataFrame([(*k, None, None, "USD") for k in keys], ASPNUM)
+    odi = spark.createDataFrame([(1, "C1", "4", D("1"))], ODI)
+    source = spark.createDataFrame([("C1", "A1", "4", D("3"), D("3")), ("C2", "A2", "4", D("8"), D("8"))], PRICE_SOURCE)
+    store = VersionStore(spark, scratch)
+    run = nightly.nightly_cost_update(store, golden.lines(spark, rows), asp, aspnum, odi, source, "v")
+    log = {r.step_name: r.affected_rows for r in run.main.collect()}
+    assert (log["asp"], log["aspnum"], log["withheld_keys"], log["old_sources"]) == (2, 1, 1, 1)
+    prices = {r.asp_id: r.asp_purprice for r in store.current("asp").collect()}
+    assert prices == {"C1": D("7"), "C2": D("8"), "C3": D("0")}
+    inner = {r.aspnum_id: r.aspnum_price for r in store.current("aspnum").collect()}
+    assert inner == {"C1": None, "C2": D("8"), "C3": None}
+    assert {t: store.current(t).count() for t in ("pri", "odi")} == {"pri": 4, "odi": 1}
+
+
+def test_cost_bridge_explains_every_change(spark):
+    def snapshot(rows):
+        return spark.createDataFrame(
+            [(n, k, "A", D(p), None if c is None else D(c)) for n, k, p, c in rows],
+            "pri_nbr bigint, pri_customerid string, pri_assy string, pri_tbprice decimal(18,6), pri_cost decimal(18,6)",
+        )
+
+    old = snapshot([(1, "C1", 1, 10), (2, "C1", 1, 20), (3, "C1", 1, None), (4, "C1", 1, 5)])
+    new = snapshot([(1, "C1", 2, 15), (2, "C1", 1, 21), (3, "C1", 1, 4), (4, "C2", 1, 5), (5, "C1", 1, 7)])
+    found = {r[0]: [int(x) for x in r[2:]] for r in diff.cost_change_bridge(new, old).collect()}
+    assert found == {"C1": [35, 7, 5, 5, 5, 47], "C2": [0, 5, 0, 0, 0, 5]}
+
+
+def test_near_keys_are_listed_for_missing_prices(spark):
+    asp = golden.asp(spark).limit(0).unionByName(
+        spark.createDataFrame([(" c1", "A1 ", D("1"), "1", "USD", "S", "u")], golden.asp(spark).schema)
+    )
+    lines = golden.lines(spark, [(1, "C1", "A1", "Y2", "線材", "1", "1", "0", {}), (2, "C2", "A2", "Y1", "線材", "1", "1", "0", {})])
+    found = checks.missing_price_rows(lines, asp, golden.aspnum(spark).limit(0)).filter("target_table = 'asp'")
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [("C1", "A1", " c1", "A1 ", 1), ("C2", "A2", None, None, 1)]
 
 
 def test_straggler_fix_twice_changes_nothing_the_second_time(spark, scratch):
@@ -165,7 +254,7 @@ def _three_levels(spark, cycle: bool):
 def test_three_level_bom_converges(spark, scratch):
     pri, asp, links = _three_levels(spark, cycle=False)
     result = nightly.cost_propagation(VersionStore(spark, scratch), pri, asp, links, "v", max_rounds=6)
-    log = [(r["round"], r["lines_fed"], r["keys_still_moving"]) for r in result.main.orderBy("round").collect()]
+    log = [(r["round"], r["lines_fed"], r["moving_keys"]) for r in result.main.orderBy("round").collect()]
     assert log == [(1, 1, 1), (2, 1, 1), (3, 0, 0)]
     totals = {r["pri_customerid"]: r["pri_clcost"] for r in result.outputs["pri"].collect()}
     assert totals == {"C9": D("6"), "C8": D("6"), "C7": D("12")}
@@ -176,7 +265,7 @@ def test_price_cycle_stops_at_the_round_limit(spark, scratch):
     result = nightly.cost_propagation(VersionStore(spark, scratch), pri, asp, links, "v", max_rounds=4)
     log = result.main.orderBy("round").collect()
     assert len(log) == 4
-    assert log[-1]["keys_still_moving"] > 0
+    assert log[-1]["moving_keys"] > 0 and log[-1]["lines_fed"] == 0
     assert result.outputs["moving_keys"].count() > 0
 
 
