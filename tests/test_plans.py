@@ -16,7 +16,8 @@ PURE = sorted(
     if fn.__module__ == queries.__name__
     and not name.startswith("_")
     and not name.endswith("_run")
-    and name not in {"y1_cost_update", "incremental_y2_recost", "nightly_cost_update", "cost_propagation"}
+    and name not in {"y1_cost_update", "incremental_y2_recost"}
+    and not name.startswith(("nightly_cost_update", "cost_propagation"))
 )
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"]
 
