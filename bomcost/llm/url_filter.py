@@ -70,39 +70,55 @@ def host_trust(pages: DataFrame, work: Workspace) -> DataFrame:
     ``pages`` has ``host``, ``html`` and the rules' ``ruled`` verdict. A host's
     own part is the share of its pages that rules allow or block. Trust flows
     along links, distrust back from a host to those that link to it.
+
+    ``exposure`` is the chance that a reader who starts on any page of the host,
+    and goes on over a link with a chance of ``DAMPING``, comes upon a blocked
+    page. Unlike distrust it depends neither on how many pages a host has nor on
+    how many others link to the same places.
     """
 
     def share(verdict: str) -> Column:
         return F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
 
     seeds = pages.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
-    seeds = work.save(seeds, "seeds")
+    seeds = work.save(seeds.withColumn("exposure", F.col("distrust")), "seeds")
     edges = work.save(_edges(pages), "edges")
     ranks = seeds
     if edges.isEmpty():
         return ranks
     none = F.lit(0.0)
+    own = seeds.select("host", "trust", "distrust", F.col("exposure").alias("own"), none.alias("met"))
+    met = F.sum("own") + (1 - F.sum("own")) * F.sum("met")
     for i in range(ROUNDS):
         forward = edges.join(ranks, edges.source == ranks.host).select(
-            F.col("target").alias("host"), (DAMPING * F.col("trust") * F.col("out")).alias("trust"), none.alias("distrust")
+            F.col("target").alias("host"), DAMPING * F.col("trust") * F.col("out"), none, none, none
         )
         back = edges.join(ranks, edges.target == ranks.host).select(
-            F.col("source").alias("host"), none.alias("trust"), (DAMPING * F.col("distrust") * F.col("into")).alias("distrust")
+            F.col("source").alias("host"),
+            none,
+            DAMPING * F.col("distrust") * F.col("into"),
+            none,
+            DAMPING * F.col("exposure") * F.col("out"),
         )
-        parts = reduce(DataFrame.union, [seeds, forward, back])
+        parts = reduce(DataFrame.union, [own, forward, back])
         ranks = work.save(
-            parts.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), f"ranks-{i}"
+            parts.groupBy("host").agg(
+                F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"), met.alias("exposure")
+            ),
+            f"ranks-{i}",
         )
     return ranks
 
 
-def judge(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0) -> DataFrame:
+def judge(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0, exposed: float = 0.5) -> DataFrame:
     """Allow or block every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``.
 
     The longest rule that fits decides. Where none does, the host is blocked if
-    its distrust exceeds ``threshold`` times its trust; hosts that no rule
-    reaches over links are allowed. ``rule`` is host and path of the rule, or
-    NULL. Pages without a host are allowed; repeated rows are all judged.
+    its distrust exceeds ``threshold`` times its trust and its exposure to
+    blocked pages exceeds ``exposed``, so a few blocked pages do not take the
+    others of their host with them. Hosts that no rule reaches over links are
+    allowed. ``rule`` is host and path of the rule, or NULL. Pages without a
+    host are allowed; repeated rows are all judged.
     """
     work = Workspace(pages.sparkSession, "url-filter")
     host, path = split_url(F.col("url"))
@@ -112,7 +128,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0) -> Da
         "rule", _first_rule(rules, *at, lambda r: r.host + r.path)
     )
     ranks = host_trust(ruled.select("host", "html", "ruled"), work)
-    blocked = ranks.filter(F.col("distrust") > threshold * F.col("trust")).select("host", F.lit("block").alias("spread"))
+    distrusted = (F.col("distrust") > threshold * F.col("trust")) & (F.col("exposure") > exposed)
+    blocked = ranks.filter(distrusted).select("host", F.lit("block").alias("spread"))
     return ruled.join(blocked, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", "spread", F.lit("allow")).alias("verdict")
     )

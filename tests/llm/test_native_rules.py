@@ -120,3 +120,15 @@ def test_pages(spark):
         (9, "mynet", "/es/", "-", "allow"),
     ]
     assert url_filter.judge(pages.limit(0), rules).count() == 0
+
+
+def test_few_blocked_pages_leave_their_host_alone(spark):
+    """Made-up hosts: one blocked page among many, mostly blocked pages, and many hosts that link to those."""
+    link = '<a href="http://bad.net/">x</a>'
+    urls = [("http://clean.net/es/1", "")] + [(f"http://clean.net/en/{i}", "") for i in range(40)]
+    urls += [(f"http://bad.net/es/{i}", "") for i in range(9)] + [("http://bad.net/en/1", "")]
+    urls += [(f"http://farm{i}.org/", link) for i in range(30)]
+    pages = spark.createDataFrame([(i, *u) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    judged = url_filter.judge(pages, [url_filter.Rule("block", "net", "/es/")]).filter("rule is null").collect()
+    assert {r.verdict for r in judged if r.host == "clean.net"} == {"allow"}
+    assert {r.verdict for r in judged if r.host != "clean.net"} == {"block"}
