@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,9 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Absolute or protocol-relative addresses in links of a page.
 LINKED_HOST = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-ROUNDS = 6
+# Ranks are final once a round adds no more than this part of the seeds' sum to
+# them, nor this much to the exposure of any host. Both shrink by DAMPING a round.
+TOLERANCE = 1e-4
 
 
 class Rule(NamedTuple):
@@ -87,11 +90,14 @@ def host_trust(pages: DataFrame, work: Workspace) -> DataFrame:
     if edges.isEmpty():
         return ranks
     none = F.lit(0.0)
-    own = seeds.select("host", "trust", "distrust", F.col("exposure").alias("own"), none.alias("met"))
+    own = seeds.select(
+        "host", "trust", "distrust", F.col("exposure").alias("own"), none.alias("met"), none.alias("before")
+    )
     met = F.sum("own") + (1 - F.sum("own")) * F.sum("met")
-    for i in range(ROUNDS):
+    total = start = seeds.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0]
+    for i in count():
         forward = edges.join(ranks, edges.source == ranks.host).select(
-            F.col("target").alias("host"), DAMPING * F.col("trust") * F.col("out"), none, none, none
+            F.col("target").alias("host"), DAMPING * F.col("trust") * F.col("out"), none, none, none, none
         )
         back = edges.join(ranks, edges.target == ranks.host).select(
             F.col("source").alias("host"),
@@ -99,15 +105,25 @@ def host_trust(pages: DataFrame, work: Workspace) -> DataFrame:
             DAMPING * F.col("distrust") * F.col("into"),
             none,
             DAMPING * F.col("exposure") * F.col("out"),
+            none,
         )
-        parts = reduce(DataFrame.union, [own, forward, back])
+        before = ranks.select("host", none, none, none, none, "exposure")
+        parts = reduce(DataFrame.union, [own, forward, back, before])
         ranks = work.save(
             parts.groupBy("host").agg(
-                F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"), met.alias("exposure")
+                F.sum("trust").alias("trust"),
+                F.sum("distrust").alias("distrust"),
+                met.alias("exposure"),
+                (met - F.sum("before")).alias("gain"),
             ),
             f"ranks-{i}",
         )
-    return ranks
+        if i:
+            work.drop(f"ranks-{i - 1}")
+        # No rank ever falls, so the sums show the whole change.
+        last, (total, gain) = total, ranks.agg(F.sum(F.col("trust") + F.col("distrust")), F.max("gain")).first()
+        if total - last <= TOLERANCE * start and gain <= TOLERANCE:
+            return ranks.drop("gain")
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0, exposed: float = 0.5) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from bomcost.llm import licenses, line_rules, url_filter
+from bomcost.llm.common import Workspace
 
 PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
 
@@ -132,3 +133,14 @@ def test_few_blocked_pages_leave_their_host_alone(spark):
     judged = url_filter.judge(pages, [url_filter.Rule("block", "net", "/es/")]).filter("rule is null").collect()
     assert {r.verdict for r in judged if r.host == "clean.net"} == {"allow"}
     assert {r.verdict for r in judged if r.host != "clean.net"} == {"block"}
+
+
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    n = 10
+    rows = [(f"h{i}", f'<a href="//h{i + 1}">x</a>' if i < n else "", {0: "allow", n: "block"}.get(i)) for i in range(n + 1)]
+    pages = spark.createDataFrame(rows, "host string, html string, ruled string")
+    found = {r.host: r for r in url_filter.host_trust(pages, Workspace(spark, "chain")).collect()}
+    for i in range(n + 1):
+        r = found[f"h{i}"]
+        assert r.trust == pytest.approx(0.85**i)
+        assert r.distrust == pytest.approx(0.85 ** (n - i)) and r.exposure == pytest.approx(r.distrust)
