@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bomcost.llm.common import Workspace, slices
 
-# Documents used to fit the scorer, about; chosen by a hash of their text.
+# Different texts used to fit the scorer, at most; chosen by their hash.
 TRAINING_DOCS = 8_000
 FEATURES = 1_024
 ABSTAIN, BAD, GOOD = 0, 1, 2
@@ -111,16 +111,42 @@ def _vote(share: float):
     limit = int(share * 2**32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches, "text"):
             texts = [t or b"" for t in batch.column("text").to_pylist()]
-            chosen = [h % 2**32 < limit for h in batch.column("hash").to_pylist()]
             codes = [int("".join(map(str, votes(t))), 3) for t in texts]
-            found = [vector(t).tobytes() if c else None for t, c in zip(texts, chosen, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(found, pa.binary())], ["pattern", "x"])
+            hashes, found = [], []
+            for text, h in zip(texts, batch.column("hash").to_pylist(), strict=True):
+                chosen = h % 2**32 < limit and h not in seen
+                if chosen:
+                    seen.add(h)
+                hashes.append(h if chosen else None)
+                found.append(vector(text).tobytes() if chosen else None)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes, pa.int32()), pa.array(hashes, pa.int64()), pa.array(found, pa.binary())],
+                ["pattern", "hash", "x"],
+            )
 
     return run
 
 
+def cast_votes(docs: DataFrame, training_docs: int) -> DataFrame:
+    """The ``pattern`` of votes on every document, with ``hash`` and features ``x`` of texts to train on.
+
+    About ``training_docs`` different texts are chosen; copies in one partition
+    get their features once. NULL counts as the empty text.
+    """
+    text = F.coalesce(F.col("text").cast("binary"), F.lit("").cast("binary"))
+    source = docs.select(text.alias("text"), F.xxhash64(text).alias("hash"))
+    different = source.agg(F.approx_count_distinct("hash")).first()[0]
+    return source.mapInArrow(_vote(min(1.0, training_docs / max(different, 1))), "pattern int, hash long, x binary")
+
+
+def training_texts(voted: DataFrame, training_docs: int) -> DataFrame:
+    """At most ``training_docs`` of the chosen texts, each of them once however many copies it has."""
+    return voted.filter("x is not null").dropDuplicates(["hash"]).orderBy("hash").limit(training_docs)
+
+
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     x, y = [], []
     for batch in batches:
@@ -148,25 +174,23 @@ def score_quality(docs: DataFrame, training_docs: int = TRAINING_DOCS, into: str
     counted over all of them: at most 3 to the power of the rules, whatever the
     input. Expectation-maximisation turns the counts into a belief for each
     pattern, and the beliefs are the labels of the scorer, which is fitted on
-    about ``training_docs`` documents chosen by a hash and applied to all.
+    at most ``training_docs`` different texts chosen by a hash and applied to all.
 
     NULL and empty texts are scored as empty; an empty table stays empty.
     ``into`` replaces a column of that name.
     """
     work = Workspace(docs.sparkSession, "quality")
     out = docs.withColumn(into, F.lit(None).cast("double"))
-    n = docs.count()
-    if n == 0:
+    if docs.isEmpty():
         return out
-    source = docs.select(F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("hash"))
-    voted = work.save(source.mapInArrow(_vote(min(1.0, training_docs / n)), "pattern int, x binary"), "votes")
+    voted = work.save(cast_votes(docs, training_docs), "votes")
     counts = voted.groupBy("pattern").count().toPandas()
     patterns = np.array([[p // 3**i % 3 for i in range(RULES - 1, -1, -1)] for p in counts["pattern"]])
     good = posteriors(patterns, counts["count"].to_numpy())
     beliefs = docs.sparkSession.createDataFrame(
         list(zip(counts["pattern"].tolist(), good.tolist(), strict=True)), "pattern int, good double"
     )
-    chosen = voted.filter("x is not null").join(F.broadcast(beliefs), "pattern").select("x", "good")
+    chosen = training_texts(voted, training_docs).join(F.broadcast(beliefs), "pattern").select("x", "good")
     rows = chosen.repartition(1).mapInArrow(_fit, "w double").collect()
     weights = np.array([r.w for r in rows]) if rows else np.zeros(FEATURES + 1)
     return out.mapInArrow(_score(weights, into), out.schema)

@@ -31,3 +31,14 @@ def test_scores_separate_good_from_bad(spark):
     assert sum(right) >= 0.97 * len(rows)
     assert all(r.quality >= 0.5 for r in found if r.good)
     assert quality.score_quality(docs.limit(0)).count() == 0
+
+
+def test_copies_and_missing_texts_train_once(spark):
+    """Made-up texts: a third is missing, a third are copies of a few, the rest differ."""
+    texts = [None] * 2000 + [f"copy {i % 20}" for i in range(2000)] + [f"text number {i}" for i in range(2000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    voted = quality.cast_votes(docs, 200).cache()
+    chosen = quality.training_texts(voted, 200).collect()
+    assert voted.count() == len(texts)
+    assert 120 < len(chosen) <= 200
+    assert len({r.hash for r in chosen}) == len(chosen)
