@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -144,3 +145,35 @@ def test_trust_reaches_the_end_of_a_long_chain(spark):
         r = found[f"h{i}"]
         assert r.trust == pytest.approx(0.85**i)
         assert r.distrust == pytest.approx(0.85 ** (n - i)) and r.exposure == pytest.approx(r.distrust)
+
+
+MIT = """MIT License. Copyright (c) 2020 A. Writer
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_license_texts_titles_and_lists(spark):
+    texts = Path(__file__).parent / "texts"
+    cases = {
+        MIT: ["mit"],
+        (texts / "bsd-3-clause.txt").read_text(): ["all-rights-reserved", "bsd-3-clause"],
+        (texts / "gpl-3.txt").read_text(): ["gpl-3"],
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3": ["gpl-3"],
+        "It is under the MIT license or the Apache License 2.0.": ["apache-2", "mit"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache-2", "mit"],
+        "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 OR MIT": ["gpl-2", "mit"],
+        "Licensed under MIT, Zlib, BSD-2-Clause, ISC and GPL-2.0": ["bsd-2-clause", "gpl-2", "isc", "mit", "zlib"],
+        "She studied at MIT and wrote about zlib.": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in cases], "text string")
+    found = {r.text: r.licenses for r in licenses.find_licenses(docs, ()).collect()}
+    assert {t: r.labels for t, r in found.items()} == cases
+    assert found[MIT].score == 1
