@@ -14,7 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomcost.functions.rules import MODE_Y1, MODE_Y2
-from bomcost.operators import checks, diff, diff_recost, fanout, publish, telemetry, y1, y1_reports, y2
+from bomcost.operators import (
+    checks,
+    diff,
+    diff_recost,
+    fanout,
+    near_keys,
+    publish,
+    sample_history,
+    telemetry,
+    where_used,
+    y1,
+    y1_reports,
+    y2,
+)
 from bomcost.plans import costing_runs, nightly, repair_runs, reporting_runs
 from bomcost.sources.store import VersionStore, files_id, fingerprint
 from bomcost.sources.tables import Tables
@@ -110,6 +123,12 @@ def missing_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.missing_price_rows(t.pri, t.asp, t.aspnum)
 
 
+def mistyped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price rows that a costed assembly probably misses only because of a typing error in its key."""
+    t = Tables(spark, data_dir)
+    return near_keys.mistyped_keys(t.pri, t.asp, t.aspnum)
+
+
 def remaining_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Y2 lines and inner prices still stale, as four named counts."""
     t = Tables(spark, data_dir)
@@ -426,6 +445,42 @@ def wait_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.wait_labels(Tables(spark, data_dir).requests)
 
 
+def blocking_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sessions held up others, from when to when, and how many waited behind them."""
+    return sample_history.blocking_incidents(Tables(spark, data_dir).requests)
+
+
+def open_transactions_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions held transactions open at each sample, since when, and when most did."""
+    return sample_history.open_transactions_over_time(Tables(spark, data_dir).sessions)
+
+
+def batch_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which batches cost the server most, whatever numbers they ran with."""
+    return sample_history.batch_workload(Tables(spark, data_dir).requests)
+
+
+# --- Assemblies that use each other -----------------------------------------
+
+
+def where_used_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each bought assembly, the assemblies and lines above it that a new price would reach."""
+    t = Tables(spark, data_dir)
+    return where_used.where_used_impact(t.pri, t.links)
+
+
+def bom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest level at which each assembly is used, and the loops that break the order."""
+    t = Tables(spark, data_dir)
+    return where_used.bom_levels(t.pri, t.links)
+
+
+def quantity_explosion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each bought assembly one unit of every assembly needs, through all levels."""
+    t = Tables(spark, data_dir)
+    return where_used.quantity_explosion(t.pri, t.links)
+
+
 # --- Runs that write new versions -------------------------------------------
 # Each run writes its outputs below the session's shared checkpoint folder,
 # in a version named after the run and its input folder, and publishes them

@@ -107,3 +107,23 @@ class VersionStore:
     def current(self, table: str) -> DataFrame | None:
         path = self.current_path(table)
         return self.spark.read.parquet(path) if path else None
+
+
+class Scratch:
+    """Intermediate tables of one run, in a folder of its own below the session's shared checkpoint folder.
+
+    A saved table cuts the lineage: later steps, also after a lost executor,
+    read its files instead of repeating the steps before it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/bomcost/scratch/{name}-{uuid.uuid4().hex}"
+        self.saved = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it as read back."""
+        self.saved += 1
+        path = f"{self.root}/{self.saved}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
