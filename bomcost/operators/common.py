@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,11 @@ def any_marker(markers: Sequence[str]) -> Column:
     return out
 
 
+def step_log(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """Known counts as rows of a run log, in their order."""
+    return spark.createDataFrame([*counts.items()], "step_name string, affected_rows bigint")
+
+
 def labelled_counts(df: DataFrame, items: dict[str, Column], label_col: str, count_col: str) -> DataFrame:
     """One aggregation producing a named count per item, returned as rows.
 

@@ -9,6 +9,7 @@ their own group in reports but never match in joins.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -216,39 +217,33 @@ def audit_columns(df: DataFrame) -> list[tuple[str, str]]:
 
 
 def audit_column_profile(tables: dict[str, DataFrame]) -> DataFrame | None:
-    """Nulls and range of every audit-like column, one aggregation per table."""
+    """Nulls and range of every audit-like column; each table is read once."""
     parts = []
     for table_name, df in tables.items():
         cols = audit_columns(df)
         if not cols:
             continue
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for name, _ in cols:
+        aggs, rows = [F.count(F.lit(1)).alias("_rows")], []
+        for name, dtype in cols:
+            render = timestamp_text if dtype.startswith("timestamp") else (lambda c: c.cast("string"))
             aggs += [
                 F.count_if(F.col(name).isNull()).alias(f"{name}__nulls"),
                 F.min(name).alias(f"{name}__min"),
                 F.max(name).alias(f"{name}__max"),
             ]
-        agg = df.agg(*aggs)
-        for name, dtype in cols:
-            render = timestamp_text if dtype.startswith("timestamp") else (lambda c: c.cast("string"))
-            parts.append(
-                agg.select(
+            rows.append(
+                F.struct(
                     F.lit(table_name).alias("table_name"),
                     F.lit(name).alias("column_name"),
                     F.lit(dtype).alias("data_type"),
-                    F.col("_rows").cast("bigint").alias("rows_count"),
-                    F.col(f"{name}__nulls").cast("bigint").alias("null_rows"),
+                    F.col("_rows").alias("rows_count"),
+                    F.col(f"{name}__nulls").alias("null_rows"),
                     render(F.col(f"{name}__min")).alias("min_value"),
                     render(F.col(f"{name}__max")).alias("max_value"),
                 )
             )
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def cost_change_bridge(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from bomcost.functions.joins import top
 from bomcost.functions.money import r6
-from bomcost.functions.rules import K2, MODE_Y1, all_not_null, mode_filter
+from bomcost.functions.rules import DEFECT_RATE, K2, MODE_Y1, all_not_null, mode_filter
 from bomcost.operators.diff import order_k2
 from bomcost.operators import y1
 from bomcost.operators.common import labelled_counts
+from bomcost.sources.store import Scratch
 
 
 
@@ -19,10 +20,18 @@ def _count_row(df: DataFrame, name: str, col: str = "rows_count") -> DataFrame:
 
 
 def pending_steps(pri: DataFrame, asp: DataFrame, aspnum: DataFrame) -> DataFrame:
-    """Rows each of the five Y1 update steps would change, all on the same unchanged input."""
-    step1 = labelled_counts(
-        y1.line_cost(pri, MODE_Y1, "_m"), {"step1_rows": F.col("_m")}, "step_name", "rows_count"
+    """Rows each of the five Y1 update steps would change, all on the same unchanged input.
+
+    The lines are read once: a narrow copy, with parts cut to the prefixes that
+    the later steps test, serves all five counts.
+    """
+    marked = y1.line_cost(pri.withColumn("_cost", F.col("pri_cost")), MODE_Y1, "_m")
+    kept = [*K2, "pri_newcostchk", "pri_um", "pri_tbprice", "pri_perqty", "pri_clcost", "_m"]
+    cut = {"pri_cost": F.col("_cost"), "pri_part": F.substring("pri_part", 1, len(DEFECT_RATE))}
+    pri = Scratch(pri.sparkSession, "pending-steps").save(
+        marked.select(*kept, *(value.alias(name) for name, value in cut.items()))
     )
+    step1 = labelled_counts(pri, {"step1_rows": F.col("_m")}, "step_name", "rows_count")
     step2 = _count_row(y1.defect_cost_drift(pri), "step2_rows")
     step3 = _count_row(y1.rollup_drift(pri, units_from_y1_only=False), "step3_rows", "drift_rows")
     step4 = _count_row(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bomcost.functions.joins import rows_of_keys, rows_of_other_keys
 from bomcost.functions.rules import K2, MODE_Y2, all_not_null
 from bomcost.operators import checks, diff, publish, y1, y2
-from bomcost.operators.common import labelled_counts
+from bomcost.operators.common import labelled_counts, step_log
 from bomcost.sources.schemas import PRI
 from bomcost.sources.store import VersionStore
 
@@ -33,20 +33,18 @@ class RunResult:
     timings: dict[str, float] = field(default_factory=dict)
 
 
+Y2_STEPS = {
+    "step1_pri_cost": y2.STEP_LINE_COST,
+    "step2_bad_rate": y2.STEP_DEFECT_COST,
+    "step3_cai": y2.STEP_VOLUME_COST,
+    "step4_pri_clcost": y2.STEP_ROLLUP,
+}
+
+
 def y2_run_log(recosted: DataFrame, aspnum_after: DataFrame) -> DataFrame:
-    """Rows changed by each step of a Y2 recovery run, in step order."""
-    steps = labelled_counts(
-        recosted,
-        {
-            "step1_pri_cost": F.col(y2.STEP_LINE_COST),
-            "step2_bad_rate": F.col(y2.STEP_DEFECT_COST),
-            "step3_cai": F.col(y2.STEP_VOLUME_COST),
-            "step4_pri_clcost": F.col(y2.STEP_ROLLUP),
-        },
-        "step_name",
-        "affected_rows",
-    )
-    skipped = recosted.sparkSession.createDataFrame([("step5_asp_skipped", 0)], "step_name string, affected_rows bigint")
+    """Rows changed by each step of a Y2 recovery run, in step order, without writing anything."""
+    steps = labelled_counts(recosted, {name: F.col(marker) for name, marker in Y2_STEPS.items()}, "step_name", "affected_rows")
+    skipped = step_log(recosted.sparkSession, {"step5_asp_skipped": 0})
     aspnum = labelled_counts(aspnum_after, {"step6_aspnum": F.col("changed")}, "step_name", "affected_rows")
     return steps.unionByName(skipped).unionByName(aspnum)
 
@@ -59,13 +57,14 @@ def y2_recovery_run(store: VersionStore, pri: DataFrame, aspnum: DataFrame, vers
     """
     checks.assert_unambiguous(pri, MODE_Y2, "input")
     t0 = time.time()
-    recosted = store.write("pri", y2.recost(pri), version)
+    recosted, line_counts = store.write_counted("pri", y2.recost(pri), version, Y2_STEPS)
     new_pri = recosted.select(*PRI_COLUMNS)
     withheld = store.write("withheld_keys", checks.price_conflicts(new_pri, MODE_Y2), version)
     aspnum_after, _ = publish.sync_aspnum(aspnum, new_pri)
-    aspnum_after = store.write("aspnum", aspnum_after, version)
+    aspnum_after, counts = store.write_counted("aspnum", aspnum_after, version, {"step6_aspnum": "changed"})
     new_aspnum = aspnum_after.drop("changed")
-    run_log = store.write("run_log", y2_run_log(recosted, aspnum_after), version)
+    steps = {**line_counts, "step5_asp_skipped": 0, **counts}
+    run_log = store.write("run_log", step_log(store.spark, steps), version)
     remaining = store.write("remaining_checks", checks.remaining_checks(new_pri, new_aspnum), version)
     tables = ["pri", "withheld_keys", "aspnum", "run_log", "remaining_checks"]
     store.publish(version, tables)

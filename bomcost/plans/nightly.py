@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bomcost.functions.joins import rows_of_keys, rows_of_other_keys
 from bomcost.functions.rules import K2, all_not_null, differs
 from bomcost.operators import publish, y1, y2
-from bomcost.operators.common import labelled_counts
+from bomcost.operators.common import step_log
 from bomcost.plans.costing_runs import PRI_COLUMNS, RunResult
 from bomcost.plans.reporting_runs import reprice_odi, verification_report
 from bomcost.sources.store import VersionStore
@@ -35,12 +35,6 @@ def recost_all(store: VersionStore, pri: DataFrame, version: str) -> DataFrame:
     )
 
 
-def _steps(counted: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row per step: how many rows of its table meet its condition."""
-    counts = (labelled_counts(df, {name: F.expr(rows)}, "step_name", "affected_rows") for name, (df, rows) in counted.items())
-    return reduce(DataFrame.unionByName, counts)
-
-
 def nightly_cost_update(
     store: VersionStore,
     pri: DataFrame,
@@ -55,28 +49,25 @@ def nightly_cost_update(
     An assembly whose Y1 and Y2 lines hold several totals is withheld from the
     price tables and reported. Downstream rows are repriced from ``source`` as
     given; the log counts the source rows that are older than the new totals.
-    All tables are published together at the end.
+    Rows of the log are counted while the tables are written. All tables are
+    published together at the end.
     """
-    lines = store.write("pri", recost_all(store, pri, version), version)
+    modes = {"y1_lines": "y1_changed", "y2_lines": "y2_changed"}
+    lines, steps = store.write_counted("pri", recost_all(store, pri, version), version, modes)
     totals = store.write("assembly_totals", publish.assembly_totals(lines), version)
-    withheld = store.write("withheld_keys", totals.filter("totals > 1"), version)
-    new_asp = store.write("asp", publish.publish_asp(asp, totals), version)
-    new_aspnum = store.write("aspnum", publish.publish_aspnum(aspnum, totals, F.col("has_y2")), version)
+    withheld, n_withheld = store.write_counted(
+        "withheld_keys", totals.filter("totals > 1"), version, {"withheld_keys": "true"}
+    )
+    new_asp, n_asp = store.write_counted("asp", publish.publish_asp(asp, totals), version, {"asp": "changed"})
+    new_aspnum, n_aspnum = store.write_counted(
+        "aspnum", publish.publish_aspnum(aspnum, totals, F.col("has_y2")), version, {"aspnum": "changed"}
+    )
     downstream = reprice_odi(store, odi, source, version)
     prices = totals.filter("totals = 1").select(*K2, "price")
     old = source.join(prices, K2).filter(differs(F.col("pri_pricost"), F.col("price")))
-    log = _steps(
-        {
-            "y1_lines": (lines, "y1_changed"),
-            "y2_lines": (lines, "y2_changed"),
-            "asp": (new_asp, "changed"),
-            "aspnum": (new_aspnum, "changed"),
-            "withheld_keys": (withheld, "true"),
-            "odi": (downstream.main, "changed"),
-            "old_sources": (old, "true"),
-        }
-    )
-    log = store.write("run_log", log, version)
+    steps = {**steps, **n_asp, **n_aspnum, **n_withheld}
+    steps |= {"odi": downstream.main.filter("changed").count(), "old_sources": old.count()}
+    log = store.write("run_log", step_log(store.spark, steps), version)
     report = store.write("verification", verification_report(lines, new_asp, new_aspnum), version)
     store.publish(
         version,
@@ -93,19 +84,19 @@ def y1_full_update_run(store: VersionStore, pri: DataFrame, asp: DataFrame, aspn
     reported; a NULL total or price changes nothing. Returns the rows of both
     price tables after the run.
     """
-    lines = store.write("pri", y1.cost_update(pri.select(*PRI_COLUMNS)), version)
-    totals = store.write("assembly_totals", publish.assembly_totals(lines).filter("has_y1"), version)
-    withheld = store.write("withheld_keys", totals.filter("totals > 1"), version)
-    new_asp = store.write("asp", publish.publish_asp(asp, totals), version)
-    new_aspnum = store.write("aspnum", publish.publish_aspnum(aspnum, totals, F.lit(False)), version)
     steps = {
-        "line_cost": (lines, y1.STEP_LINE_COST),
-        "defect_cost": (lines, y1.STEP_DEFECT_COST),
-        "rollup": (lines, y1.STEP_ROLLUP),
-        "asp": (new_asp, "changed"),
-        "aspnum": (new_aspnum, "changed"),
+        "line_cost": y1.STEP_LINE_COST,
+        "defect_cost": y1.STEP_DEFECT_COST,
+        "rollup": y1.STEP_ROLLUP,
     }
-    log = store.write("run_log", _steps(steps), version)
+    lines, counts = store.write_counted("pri", y1.cost_update(pri.select(*PRI_COLUMNS)), version, steps)
+    totals = store.write("assembly_totals", publish.assembly_totals(lines).filter("has_y1"), version)
+    withheld = store.write("withheld_keys", totals.filter("totals > 1"), version)
+    new_asp, n_asp = store.write_counted("asp", publish.publish_asp(asp, totals), version, {"asp": "changed"})
+    new_aspnum, n_aspnum = store.write_counted(
+        "aspnum", publish.publish_aspnum(aspnum, totals, F.lit(False)), version, {"aspnum": "changed"}
+    )
+    log = store.write("run_log", step_log(store.spark, {**counts, **n_asp, **n_aspnum}), version)
     store.publish(version, ["pri", "assembly_totals", "withheld_keys", "asp", "aspnum", "run_log"])
 
     def rows(table: DataFrame, name: str, columns: list[str]) -> DataFrame:
@@ -118,11 +109,58 @@ def y1_full_update_run(store: VersionStore, pri: DataFrame, asp: DataFrame, aspn
     return RunResult(version, main, {"pri": lines, "withheld_keys": withheld, "run_log": log})
 
 
-def due_prices(pri: DataFrame, asp: DataFrame, links: DataFrame) -> DataFrame:
-    """Every line with ``_due``: the master price it should have but hasn't, else NULL.
+class Lines:
+    """BOM lines re-costed in rounds, of which each writes only the assemblies that it re-costs.
+
+    An assembly's lines are those of the last round that wrote it. Lines
+    without a full key belong to no assembly and are written in every round;
+    there are few.
+    """
 
-    A bought assembly has a price if its master rows hold one distinct price
-    and no NULL. Of several assemblies that one line buys, the lowest price counts.
+    def __init__(self, store: VersionStore, first: DataFrame):
+        self.store = store
+        self.written = [first]
+        self.keys: list[DataFrame] = []
+
+    def add(self, lines: DataFrame, keys: DataFrame) -> None:
+        """Let ``lines`` replace those of the assemblies ``keys``."""
+        self.written.append(lines)
+        self.keys.append(keys)
+
+    def _rows(self) -> DataFrame:
+        keyed = (df.filter(all_not_null(*K2)).withColumn("_round", F.lit(n)) for n, df in enumerate(self.written))
+        return reduce(DataFrame.unionByName, keyed)
+
+    def _loose(self) -> DataFrame:
+        return self.written[-1].filter(~all_not_null(*K2))
+
+    def of(self, keys: DataFrame) -> DataFrame:
+        """The current lines of the assemblies ``keys``, and those without a full key."""
+        rounds = keys.select(*K2, F.lit(0).alias("_round"))
+        for n, later in enumerate(self.keys, 1):
+            rounds = rounds.union(later.join(keys, K2, "left_semi").select(*K2, F.lit(n)))
+        last = rounds.groupBy(*K2).agg(F.max("_round").alias("_round"))
+        found = rows_of_keys(self._rows(), last, [*K2, "_round"], salt_from="pri_nbr")
+        return found.drop("_round").unionByName(self._loose())
+
+    def every(self) -> DataFrame:
+        """All current lines."""
+        if not self.keys:
+            return self.written[0]
+        replaced = []
+        for n, keys in enumerate(self.keys, 1):
+            replaced += [keys.select(*K2, F.lit(earlier).alias("_round")) for earlier in range(n)]
+        old = reduce(DataFrame.union, replaced).distinct()
+        found = rows_of_other_keys(self._rows(), old, [*K2, "_round"], salt_from="pri_nbr")
+        return found.drop("_round").unionByName(self._loose())
+
+
+def due_prices(buying: DataFrame, asp: DataFrame) -> DataFrame:
+    """The buying lines whose price is not the master price of what they buy, with that price as ``due``.
+
+    ``buying`` holds one row per line and assembly that it buys. An assembly
+    has a price if its master rows hold one distinct price and no NULL. Of
+    several assemblies that one line buys, the lowest price counts.
     """
     price = F.col("asp_purprice")
     prices = (
@@ -130,9 +168,15 @@ def due_prices(pri: DataFrame, asp: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.min(price).alias("_price"), F.max(price).alias("_most"), F.count_if(price.isNull()).alias("_nulls"))
         .filter("_nulls = 0 and _price = _most")
     )
-    bought = links.join(prices, ["asp_id", "asp_vendormaterialno"]).groupBy("pri_nbr").agg(F.min("_price").alias("_price"))
-    due = F.when(~F.col("pri_tbprice").eqNullSafe(F.col("_price")), F.col("_price"))
-    return pri.join(bought, "pri_nbr", "left").withColumn("_due", due).drop("_price")
+    bought = buying.join(prices, ["asp_id", "asp_vendormaterialno"])
+    due = bought.groupBy("pri_nbr", *K2, "pri_tbprice").agg(F.min("_price").alias("due"))
+    return due.filter(~F.col("pri_tbprice").eqNullSafe(F.col("due"))).select("pri_nbr", *K2, "due")
+
+
+def _fed(lines: DataFrame, due: DataFrame) -> DataFrame:
+    """``lines`` with the due prices as their own."""
+    fed = lines.join(due.select("pri_nbr", "due"), "pri_nbr", "left")
+    return fed.withColumn("pri_tbprice", F.coalesce("due", "pri_tbprice")).select(*lines.columns)
 
 
 def cost_propagation(
@@ -141,37 +185,38 @@ def cost_propagation(
     """Re-cost, publish and feed prices into parent lines until none is due or ``max_rounds`` is reached.
 
     Costs depend on an assembly's own lines only, so after the first round
-    only assemblies that the last one fed or changed are re-costed. The last
-    round feeds none, so all lines end with costs that fit their prices.
-    Returns per round the master rows changed, the lines fed and the assemblies
-    with due lines; ``moving_keys`` lists those that remain at the limit.
+    only assemblies that the last one fed or changed are re-costed and written;
+    all lines are merged once at the end. The last round feeds none, so all
+    lines end with costs that fit their prices. Returns per round the master
+    rows changed, the lines fed and the assemblies with due lines;
+    ``moving_keys`` lists those that remain at the limit.
     """
-    lines, scope, rounds = pri.select(*PRI_COLUMNS), None, []
+    bought = links.select("pri_nbr", "asp_id", "asp_vendormaterialno").distinct()
+    buying = store.write("buying_lines", pri.select("pri_nbr", *K2, "pri_tbprice").join(bought, "pri_nbr"), version)
+    target, lines, scope, rounds = pri.select(*PRI_COLUMNS), None, None, []
     for n in range(1, max_rounds + 1):
         tag = f"{version}/round={n}"
-        if scope is None:
-            target, rest = lines, None
-        else:
-            # Lines without a full key belong to no assembly; there are few.
-            keyed, loose = lines.filter(all_not_null(*K2)), lines.filter(~all_not_null(*K2))
-            target = rows_of_keys(keyed, scope, K2, salt_from="pri_nbr").unionByName(loose)
-            rest = rows_of_other_keys(keyed, scope, K2, salt_from="pri_nbr")
         recosted = store.write("recosted", recost_all(store, target, tag).select(*PRI_COLUMNS, "changed"), tag)
-        asp = store.write("asp", publish.publish_asp(asp, publish.assembly_totals(recosted)), tag)
-        merged = recosted if rest is None else recosted.unionByName(rest.withColumn("changed", F.lit(False)))
-        lines = store.write("pri", due_prices(merged, asp, links), tag)
-        due = lines.filter("_due is not null")
-        moving = store.write("moving_keys", due.filter(all_not_null(*K2)).select(*K2).distinct(), tag)
-        n_due, last = due.count(), n == max_rounds
-        rounds.append((n, asp.filter("changed").count(), 0 if last else n_due, moving.count()))
-        if last or n_due == 0:
+        if lines is None:
+            lines = Lines(store, recosted)
+        else:
+            lines.add(recosted, scope)
+        new_asp = publish.publish_asp(asp, publish.assembly_totals(recosted))
+        asp, counts = store.write_counted("asp", new_asp, tag, {"master_rows": "changed"})
+        due, n_due = store.write_counted("due_lines", due_prices(buying, asp), tag, {"lines": "true"})
+        due_keys = due.filter(all_not_null(*K2)).select(*K2).distinct()
+        moving, n_moving = store.write_counted("moving_keys", due_keys, tag, {"keys": "true"})
+        last = n == max_rounds
+        rounds.append((n, counts["master_rows"], 0 if last else n_due["lines"], n_moving["keys"]))
+        if last or n_due["lines"] == 0:
             break
-        scope = lines.filter("changed or _due is not null").select(*K2).distinct()
-        fed = F.coalesce("_due", "pri_tbprice").alias("pri_tbprice")
-        lines = lines.select(*(fed if c == "pri_tbprice" else c for c in PRI_COLUMNS))
+        unsettled = recosted.filter(F.col("changed") & all_not_null(*K2)).select(*K2).union(moving).distinct()
+        scope = store.write("scope", unsettled, tag)
+        target = _fed(lines.of(scope).select(*PRI_COLUMNS), due)
+        buying = store.write("buying_lines", _fed(buying, due), tag)
     log = store.spark.createDataFrame(rounds, "round int, master_rows bigint, lines_fed bigint, moving_keys bigint")
     log = store.write("round_log", log, version)
-    final = store.write("pri", lines.select(*PRI_COLUMNS), version)
+    final = store.write("pri", lines.every().select(*PRI_COLUMNS), version)
     store.write("asp", asp, version)
     store.write("moving_keys", moving, version)
     store.publish(version, ["round_log", "pri", "asp", "moving_keys"])

@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bomcost.session import checkpoint_root
@@ -65,6 +65,15 @@ class VersionStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_counted(
+        self, table: str, df: DataFrame, version: str, counts: dict[str, str]
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """As ``write``; also returns how many rows meet each named SQL condition, counted while writing."""
+        seen = Observation()
+        counted = [F.count_if(F.coalesce(F.expr(cond), F.lit(False))).alias(name) for name, cond in counts.items()]
+        written = self.write(table, df.observe(seen, *counted), version)
+        return written, seen.get
+
     def resumed(self, table: str, version: str, make: Callable[[], DataFrame]) -> DataFrame:
         """``table`` as an earlier attempt at ``version`` published it, or else made and published now."""
         path = self.current_path(table, version)

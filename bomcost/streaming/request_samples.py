@@ -1,28 +1,30 @@
 """Continuous triage of request samples as the collector drops new files.
 
-Files are read with the fixed ``requests`` schema. Each micro-batch:
-
-1. drops samples sent twice (within the batch, and against samples kept by
-   earlier batches) and appends the new ones to a raw table partitioned by
-   batch id;
-2. recomputes labels only where new samples can change them: the samples of
-   the touched sessions from their earliest new sample on (a late sample
-   changes the label of its session's next sample), reading history back to
-   the one sample before it, and head-blocker marks of every sample at the
-   touched sample times;
-3. rewrites only the touched days of the label table, partitioned by sample
-   day, with dynamic partition overwrite.
+Files are read with the fixed ``requests`` schema. Each micro-batch touches
+only the days of its own samples:
+
+1. it drops samples sent twice (within the batch, and against samples that
+   earlier batches kept for these days) and adds the new ones to a raw table
+   partitioned by day and batch;
+2. it updates a small table of each session's last sample per day, which gives
+   the sample before a session's first one of a day without reading other days;
+3. it labels these days anew and replaces them in the label table. A late
+   sample can also change the first label of its session's next active day;
+   such a day is labelled anew too.
 
 A replayed batch (after a stop) compares only against earlier batches and
-overwrites its own raw partition, so processing the same files again gives
+overwrites its own raw partitions, so processing the same files again gives
 the same table. Structured Streaming's checkpoint records which files were
 processed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,14 +32,15 @@ from bomcost.operators import telemetry
 from bomcost.sources.schemas import REQUESTS
 
 SAMPLE_KEY = telemetry.SAMPLE_KEY
+COUNTERS = ["cpu_time", "logical_reads"]
+RAW_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REQUESTS.fields) + ", sample_day date, batch_id bigint"
+LAST_SCHEMA = "session_id bigint, last struct<sample_ts: timestamp_ntz, cpu_time: bigint, logical_reads: bigint>, sample_day date"
 LABEL_SCHEMA = "sample_ts timestamp_ntz, session_id bigint, label string, head_blocker boolean, sample_day date"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _days(df: DataFrame, column: str = "sample_day") -> set[dt.date]:
+    """The distinct days of ``column``: as many as one micro-batch touches."""
+    return {r[0] for r in df.select(column).distinct().collect()} - {None}
 
 
 class RequestTriageSink:
@@ -45,74 +48,70 @@ class RequestTriageSink:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.raw_path = f"{self.root}/raw"
-        self.labels_path = f"{self.root}/labels"
 
-    def raw(self, spark: SparkSession) -> DataFrame:
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REQUESTS.fields)
-        return _read_or_empty(spark, self.raw_path, schema + ", batch_id bigint")
+    def _read(self, spark: SparkSession, table: str, schema: str, days: Collection[dt.date] | None = None) -> DataFrame:
+        """A table of the sink, or only the partitions of ``days``; empty if there are none yet."""
+        base = f"{self.root}/{table}"
+        path = base if days is None else f"{base}/sample_day={{{','.join(map(str, sorted(days)))}}}"
+        try:
+            return spark.read.schema(schema).option("basePath", base).parquet(path)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+
+    def _replace(self, df: DataFrame, table: str, *partitions: str) -> None:
+        """Replace the partitions of ``table`` that ``df`` has rows for."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partitions).parquet(f"{self.root}/{table}")
+
+    def raw(self, spark: SparkSession, days: Collection[dt.date]) -> DataFrame:
+        return self._read(spark, "raw", RAW_SCHEMA, days)
 
     def labels(self, spark: SparkSession) -> DataFrame:
-        return _read_or_empty(spark, self.labels_path, LABEL_SCHEMA)
+        return self._read(spark, "labels", LABEL_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = self.raw(spark).filter(F.col("batch_id") < batch_id)
-        new = (
-            telemetry.distinct_samples(batch)
-            .join(earlier.select(*SAMPLE_KEY), SAMPLE_KEY, "left_anti")
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
-        new.write.mode("overwrite").parquet(f"{self.raw_path}/batch_id={batch_id}")
-        new = spark.read.parquet(f"{self.raw_path}/batch_id={batch_id}")
-        raw = earlier.unionByName(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        self._update_labels(spark, raw.drop("batch_id"), new.drop("batch_id"))
-
-    def _update_labels(self, spark: SparkSession, raw: DataFrame, new: DataFrame) -> None:
-        first_new = new.groupBy("session_id").agg(F.min("sample_ts").alias("_from"))
-        # A label depends on the session's previous sample only, so the history
-        # needed starts at each session's latest sample before its first new one.
-        touched = raw.join(first_new, "session_id", "inner")
-        anchors = (
-            touched.filter(F.col("sample_ts") < F.col("_from"))
-            .groupBy("session_id")
-            .agg(F.max("sample_ts").alias("_anchor"))
+        batch = batch.withColumns({"sample_day": F.to_date("sample_ts"), "batch_id": F.lit(batch_id).cast("bigint")})
+        days = _days(batch)
+        if not days:
+            return
+        earlier = self.raw(spark, days).filter(F.col("batch_id") < batch_id)
+        new = telemetry.distinct_samples(batch).join(earlier.select(*SAMPLE_KEY), SAMPLE_KEY, "left_anti")
+        self._replace(new, "raw", "sample_day", "batch_id")
+        samples = self.raw(spark, days).filter(F.col("batch_id") <= batch_id)
+        last = samples.groupBy("session_id", "sample_day").agg(
+            F.max_by(F.struct("sample_ts", *COUNTERS), "sample_ts").alias("last")
         )
-        bounds = first_new.join(anchors, "session_id", "left")
-        window_rows = raw.join(bounds, "session_id", "inner").filter(
-            F.col("sample_ts") >= F.coalesce(F.col("_anchor"), F.col("_from"))
-        )
-        labelled = telemetry.wait_labels(window_rows.drop("_from", "_anchor")).join(first_new, "session_id", "inner")
-        label_updates = labelled.filter(F.col("sample_ts") >= F.col("_from")).select(*SAMPLE_KEY, "label")
-        times = new.select("sample_ts").distinct()
-        at_times = raw.join(times, "sample_ts", "left_semi")
-        head_updates = telemetry.wait_labels(at_times).select(*SAMPLE_KEY, F.col("head_blocker").alias("_head"))
-        touched_days = (
-            label_updates.select(F.to_date("sample_ts").alias("sample_day"))
-            .unionByName(head_updates.select(F.to_date("sample_ts").alias("sample_day")))
-            .distinct()
-        )
-        current = self.labels(spark).join(touched_days, "sample_day", "left_semi")
-        merged = (
-            current.join(label_updates.withColumnRenamed("label", "_label"), SAMPLE_KEY, "full")
-            .join(head_updates, SAMPLE_KEY, "full")
-            .select(
-                *SAMPLE_KEY,
-                F.coalesce(F.col("_label"), F.col("label")).alias("label"),
-                F.coalesce(F.col("_head"), F.col("head_blocker"), F.lit(False)).alias("head_blocker"),
-            )
-            .withColumn("sample_day", F.to_date("sample_ts"))
-        )
-        staged = f"{self.root}/staging/labels"
-        merged.write.mode("overwrite").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sample_day")
-            .parquet(self.labels_path)
+        self._replace(last, "last_samples", "sample_day")
+        arrived = samples.filter(F.col("batch_id") == batch_id).select("session_id", "sample_day").distinct()
+        self._label(spark, days | self._next_days(spark, arrived), batch_id)
+
+    def _neighbours(self, spark: SparkSession, sessions: DataFrame) -> DataFrame:
+        """Each active day of ``sessions`` with the last sample before it and the next active day."""
+        last = self._read(spark, "last_samples", LAST_SCHEMA)
+        by_day = Window.partitionBy("session_id").orderBy("sample_day")
+        return last.join(sessions.select("session_id").distinct(), "session_id", "left_semi").select(
+            "session_id",
+            "sample_day",
+            F.lag("last").over(by_day).alias("before"),
+            F.lead("sample_day").over(by_day).alias("next_day"),
         )
 
+    def _next_days(self, spark: SparkSession, arrived: DataFrame) -> set[dt.date]:
+        days = self._neighbours(spark, arrived).join(arrived, ["session_id", "sample_day"], "left_semi")
+        return _days(days, "next_day")
+
+    def _label(self, spark: SparkSession, days: set[dt.date], batch_id: int) -> None:
+        samples = self.raw(spark, days).filter(F.col("batch_id") <= batch_id)
+        before = self._neighbours(spark, samples).filter(F.col("sample_day").isin(*days)).select("session_id", "before.*")
+        before = before.filter(F.col("sample_ts").isNotNull() & ~F.to_date("sample_ts").isin(*days))
+        # Samples of other days only lend their counters to the next one.
+        lent = before.distinct().withColumn("blocking_session_id", F.lit(0).cast("bigint"))
+        rows = samples.select(*SAMPLE_KEY, *COUNTERS, "wait_type", "blocking_session_id")
+        labelled = telemetry.wait_labels(rows.unionByName(lent, allowMissingColumns=True))
+        labelled = labelled.withColumn("sample_day", F.to_date("sample_ts")).filter(F.col("sample_day").isin(*days))
+        self._replace(labelled, "labels", "sample_day")
+
 
 def start_request_triage(
     spark: SparkSession,

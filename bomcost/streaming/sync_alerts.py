@@ -1,11 +1,15 @@
 """Price-sync alerts re-checked after each micro-batch of arriving BOM lines.
 
 Only the distinct expected prices (key, rounded Y2 total) matter for the sync
-counts, so that set is the stream's state: each micro-batch adds the prices
-of its lines (kept in a table partitioned by batch id), and the alert table
-is then recomputed from the whole price set against the price tables as they
-stand and replaced. The state grows with the number of keys, not with the
-number of lines.
+counts. The stream drops prices that it has seen before, which Structured
+Streaming keeps as the query's state, so a micro-batch compares only its new
+prices with the price tables. Its counts are kept by batch, and the alert table
+is replaced by their sums. The state grows with the number of prices, not of
+lines; for very many, let the session keep it in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
+
+The price tables are those given at the start. After publishing new ones, start
+again with a new sink and checkpoint.
 """
 
 from __future__ import annotations
@@ -18,39 +22,24 @@ from pyspark.sql.streaming import StreamingQuery
 from bomcost.operators import checks
 from bomcost.sources.schemas import PRI
 
-PRICE_SCHEMA = "pri_customerid string, pri_assy string, price decimal(18,6), batch_id bigint"
 ALERT_SCHEMA = "target_table string, not_synced_rows bigint"
 
 
 class SyncAlertSink:
-    """``foreachBatch`` handler keeping expected prices and the current alert rows under ``root``."""
+    """``foreachBatch`` handler for new expected prices, keeping counts and alert rows under ``root``."""
 
     def __init__(self, root: str, asp: DataFrame, aspnum: DataFrame):
         self.root = root.rstrip("/")
-        self.asp = asp
-        self.aspnum = aspnum
-
-    def prices(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(PRICE_SCHEMA).parquet(f"{self.root}/prices")
-        except AnalysisException:
-            return spark.createDataFrame([], PRICE_SCHEMA)
+        self.tables = {"asp": asp, "aspnum": aspnum}
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = self.prices(spark).filter(F.col("batch_id") < batch_id).drop("batch_id")
-        new = checks.published_prices(batch).subtract(earlier)
-        path = f"{self.root}/prices/batch_id={batch_id}"
-        new.write.mode("overwrite").parquet(path)
-        expected = earlier.unionByName(spark.read.parquet(path)).distinct()
-        alerts = checks.sync_alerts(
-            checks.sync_count_from_prices(expected, self.asp, "asp").unionByName(
-                checks.sync_count_from_prices(expected, self.aspnum, "aspnum")
-            )
-        )
-        staged = f"{self.root}/alerts_by_batch/batch_id={batch_id}"
-        alerts.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(f"{self.root}/alerts")
+    def __call__(self, prices: DataFrame, batch_id: int) -> None:
+        asp, aspnum = (checks.sync_count_from_prices(prices, table, name) for name, table in self.tables.items())
+        counts = f"{self.root}/counts"
+        asp.unionByName(aspnum).write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
+        kept = prices.sparkSession.read.schema(f"{ALERT_SCHEMA}, batch_id bigint").parquet(counts)
+        sums = kept.filter(F.col("batch_id") <= batch_id).groupBy("target_table")
+        alerts = checks.sync_alerts(sums.agg(F.sum("not_synced_rows").alias("not_synced_rows")))
+        alerts.write.mode("overwrite").parquet(f"{self.root}/alerts")
 
 
 def start_sync_alerts(
@@ -68,7 +57,7 @@ def start_sync_alerts(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
-        reader.parquet(source_dir)
+        checks.published_prices(reader.parquet(source_dir))
         .writeStream.foreachBatch(SyncAlertSink(sink_root, asp, aspnum))
         .option("checkpointLocation", checkpoint_location)
     )
