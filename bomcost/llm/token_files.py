@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomcost.llm.common import Workspace, slices
-from bomcost.llm.tokens import encoder
+from bomcost.llm.tokens import TEXT_BYTES, encoder
 
 # Selectors 1 to 14: ids in a word and bits of each.
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
@@ -148,15 +148,15 @@ def read_shard(file) -> Iterator[tuple[int | None, int, np.ndarray]]:
 def _write(folder: str, tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, words, shard = None, encoder(tokenizer), TaskContext.get().partitionId()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             if writer is None:
                 store, root = FileSystem.from_uri(folder)
                 store.create_dir(root, recursive=True)
                 name = f"{shard:06d}-{uuid.uuid4().hex}.s8b"
                 writer = ShardWriter(store.open_output_stream(f"{root}/{name}"))
-            ids = words.encode(batch.column("text").to_pylist(), end_id)
-            for doc_id, data in zip(batch.column("doc_id").to_pylist(), ids, strict=True):
-                writer.add(doc_id, np.frombuffer(data, "<u4"))
+            ids, ends = words.encode(batch.column("text"), end_id)
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), np.split(ids, ends[:-1]), strict=True):
+                writer.add(doc_id, own)
         if writer is not None:
             writer.close()
             row = {"shard": shard, "path": f"{folder}/{name}", "n_docs": len(writer.docs), "n_ids": writer.n_ids}

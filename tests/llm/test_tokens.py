@@ -8,10 +8,11 @@ import zlib
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from bomcost.llm import packing, token_files
+from bomcost.llm import packing, token_files, tokens
 from bomcost.llm.tokens import Encoder
 
 SCHEMA = "doc_id long, text string, ids string, part string"
@@ -39,9 +40,7 @@ def tokenizer(name: str) -> str:
 
 @cache
 def loaded(name: str) -> Tokenizer:
-    found = Tokenizer.from_file(tokenizer(name))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(tokenizer(name))
 
 
 def plain(name: str, text: str | None, end: int) -> list[int]:
@@ -51,10 +50,32 @@ def plain(name: str, text: str | None, end: int) -> list[int]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_whole_text_encoding(name):
     chance = random.Random(7)
-    pieces = ["a", "Bc", "1", "!", "'s", "é", " ", " ", " ", "\n", "\t", "\x1d", "\xa0", " ", "Σ", "́"]
-    texts = TEXTS + ["".join(chance.choices(pieces, k=chance.randrange(1, 40))) for _ in range(600)]
-    found = Encoder(tokenizer(name)).encode(texts, 1)
-    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [plain(name, t, 1) for t in texts]
+    pieces = ["a", "Bc", "1", "!", "'s", "'", "é", "ß.", " ", " ", " ", "  ", "\n", "\n\n", "\t", "Σ", "\u0301", "…", "²", "ª"]
+    rare = ["\x1d", "\xa0", "\u2003", "\u3000", "<|endoftext|>", "<|"]
+    encoder = Encoder(tokenizer(name))
+    for i in range(1500):
+        some = pieces + rare * (i % 2)
+        texts = [chance.choice(TEXTS)] + ["".join(chance.choices(some, k=chance.randrange(30))) for _ in range(3)]
+        ids, ends = encoder.encode(pa.array(texts), 1)
+        assert [x.tolist() for x in np.split(ids, ends[:-1])] == [plain(name, t, 1) for t in texts]
+    assert [len(x) for x in encoder.encode(pa.array([], pa.string()), 1)] == [0, 0]
+
+
+def test_encoder_keeps_pieces_in_use(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 3)
+    encoder = Encoder(tokenizer("byte_bpe_50k.json"))
+    for text in ("one two three four", "one five", "six", "one seven eight nine ten"):
+        ids, _ = encoder.encode(pa.array([text]), 0)
+        assert ids.tolist() == plain("byte_bpe_50k.json", text, 0)
+
+
+def test_a_long_document_is_saved_in_chunks(spark):
+    docs = spark.createDataFrame([(1, "a b " * 100_000), (2, "c")], "doc_id long, text string")
+    found = packing.pack(docs, tokenizer("word_bpe_49k.json"), end_id=1).collect()
+    own = sorted((r for r in found if r.doc_id == 1), key=lambda r: r.start)
+    ids = np.frombuffer(b"".join(bytes(r.ids) for r in own), "<u4").tolist()
+    assert ids == plain("word_bpe_49k.json", "a b " * 100_000, 1)
+    assert [r.start for r in own] == [0, *np.cumsum([r.length for r in own])[:-1]]
 
 
 def test_packing_is_gapless_and_whole(spark):
