@@ -91,7 +91,7 @@ TEXTS = (
     ("gpl-1", "gnu general public license version 1 february 1989(?: .*? that s all there is to it)?"),
     ("gfdl-1.3", "gnu free documentation license version 1 3 3 november 2008(?: .*? to permit their use in free software)?"),
     ("gfdl-1.2", "gnu free documentation license version 1 2 november 2002(?: .*? to permit their use in free software)?"),
-    ("apache-2", "apache license version 2 0 january 2004(?: .*? end of terms and conditions(?: (?:appendix how )?to apply the apache license to your work)*)?"),
+    ("apache-2", "apache license version 2 0 january 2004(?: .*? end of terms and conditions(?: (?:appendix how )?to apply the apache license to your work){0,2})?"),
     ("mpl-2", "mozilla public license version 2 0 (?:1 )?definitions(?: .*? defined by the mozilla public license v 2 0)?"),
     ("mpl-1.1", "mozilla public license version 1 1 (?:1 )?definitions(?: .*? exhibit a mozilla public license)?"),
     ("cc0", "cc0 1 0 universal(?: .*? with respect to this cc0 or use of the work)?"),
@@ -149,8 +149,9 @@ OTHERS = (
     ("all-rights-reserved", "all rights reserved", 0.6),
     ("proprietary", "(?:proprietary and confidential|may not be (?:copied|reproduced|redistributed) without)", 0.6),
 )
-# What stands around a name, with the certainty of such a statement.
-LEAD = "(?:(?:the|terms|and|conditions|of|either|both|a|an) )*"
+# What stands around a name, with the certainty of such a statement. Groups repeat
+# a limited number of times, as the pattern engine goes one call deeper each time.
+LEAD = "(?:(?:the|terms|and|conditions|of|either|both|a|an) ){0,12}"
 FORMS = (
     ("spdx license identifier {}", 1.0),
     (f"(?:licen[sc]ed|released|distributed|available|published|provided|shared) under {LEAD}{{}}", 0.95),
@@ -162,8 +163,8 @@ FORMS = (
 TITLE_END, TITLE_SCORE = "(?<=licen[cs]e(?: version)?(?: v)?[ 0-9]{0,4})", 0.5
 # What may stand between the names of one statement.
 BETWEEN_NAMES = (
-    "(?: or later| or newer| or any later version| only| licen[cs]es?)?(?: with(?: [^ <{]+){1,4} exception(?: [0-9]+)*)?"
-    "(?: (?:and|or|with|plus|under|the|terms|of|either|a|an|at|your|option))* "
+    "(?: or later| or newer| or any later version| only| licen[cs]es?)?(?: with(?: [^ <{]+){1,4} exception(?: [0-9]+){0,4})?"
+    "(?: (?:and|or|with|plus|under|the|terms|of|either|a|an|at|your|option)){0,12} "
 )
 # Punctuation never occurs in the words, so it marks what was found: <name>, <full name!> and {statement=certainty}.
 NAME = "<([^>!]+)!?>"
@@ -175,7 +176,7 @@ STEPS = (
         for label, regex in NAMES
         for end, mark in ((TITLE_END, "!"), ("", ""))
     ),
-    *((f" {form.format(NAME)}(?= )", f" {{$1={score}}}") for form, score in FORMS),
+    *((f" {form.replace("{}", NAME)}(?= )", f" {{$1={score}}}") for form, score in FORMS),
     # \G goes on from the name before, so a list may have any length.
     (rf"((?:\G(?!^)|\{{[^ }}]+\}}){BETWEEN_NAMES}){NAME}", "$1{$2=0.0}"),
     (" <([^>!]+)!>", f" {{$1={TITLE_SCORE}}}"),

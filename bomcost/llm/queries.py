@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomcost.llm import (
+    centroids,
     decontamination,
     licenses,
     line_rules,
@@ -140,3 +141,15 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of 16, its distance to the centroid, and how compact the clusters are."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    vectors = centroids.whole_numbers(vectors, "embedding", size=64, scale=64).select("vec_id", "vector")
+    first = centroids.chosen_by_hash(vectors, "vec_id", seed=1, k=16)
+    found, last = centroids.cluster_vectors(vectors, first.reshape(-1, 64), rounds=3)
+    sums = {r.cluster: int(r.total) for r in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    rows = [(c, total, sum(sums.values()), centroids.checksum(last[c])) for c, total in sums.items()]
+    totals = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(totals), "cluster").select("vec_id", "cluster", "distance", *totals.columns[1:])

@@ -177,3 +177,18 @@ def test_license_texts_titles_and_lists(spark):
     found = {r.text: r.licenses for r in licenses.find_licenses(docs, ()).collect()}
     assert {t: r.labels for t, r in found.items()} == cases
     assert found[MIT].score == 1
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "licensed under " + "the " * 100_000,
+        "licensed under MIT " + "and " * 100_000 + "GPL",
+        "apache license version 2.0, january 2004 x end of terms and conditions " + "to apply the apache license to your work " * 20_000,
+        "MIT license " * 100_000,
+    ],
+    ids=["articles", "conjunctions", "titles", "names"],
+)
+def test_long_repeats_in_licence_statements_end_with_a_result(spark, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licenses.find_licenses(docs, ()).first().licenses.n_words == len(text.replace("2.0", "2 0").split())
