@@ -41,16 +41,20 @@ def fingerprint(
     blank texts share one fingerprint. An empty table gives no rows, and other
     columns are left out.
     """
-    rows = docs.select(*keys, *texts, F.monotonically_increasing_id().alias("_row"))
-    pairs = F.array(*(F.struct(F.lit(i).alias("_text"), _words(F.col(t)).alias("_words")) for i, t in enumerate(texts)))
-    words = rows.select(*keys, "_row", F.inline(pairs)).select(
-        *keys, "_row", "_text", F.col("_words"), F.posexplode("_words").alias("_at", "_word")
+    # Rows of single words are many, so they carry little: one number tells the row and the text.
+    slot, n_texts = F.monotonically_increasing_id() * len(texts), len(texts)
+    rows = docs.select(*keys, *texts, slot.alias("_slot"))
+    pairs = F.array(
+        *(F.struct((F.col("_slot") + i).alias("_text"), _words(F.col(t)).alias("_words")) for i, t in enumerate(texts))
+    )
+    words = rows.select(*keys, F.inline(pairs)).select(
+        *keys, "_text", "_words", F.posexplode("_words").alias("_at", "_word")
     )
     whole = [F.get("_words", F.col("_at") + n) for n in range(1, k)]
     runs = words.filter((F.col("_at") <= F.size("_words") - k) | (F.col("_at") == 0)).select(
-        *keys, "_row", "_text", "_at", F.xxhash64("_word", *whole).alias("_run")
+        *keys, "_text", "_at", F.xxhash64("_word", *whole).alias("_run")
     )
-    text = [*keys, "_row", "_text"]
+    text = [*keys, "_text"]
     # The hash comes first, as sorting by its bits alone settles nearly all rows.
     before = F.row_number().over(Window.partitionBy("_run", *text).orderBy("_at"))
     numbered = runs.withColumn("_id", F.xxhash64("_run", before))
@@ -66,9 +70,10 @@ def fingerprint(
 
     made = numbered.groupBy(*text).agg(*least)
     made = made.select(*text, F.array(*(sketch(i * l) for i in range(sketches))).alias("_sketches"))
+    of_text = [F.when(F.col("_text") % n_texts == i, F.col("_sketches")) for i in range(n_texts)]
     return (
-        made.groupBy(*keys, "_row")
-        .agg(*(F.max(F.when(F.col("_text") == i, F.col("_sketches"))).alias(f"{t}_fingerprint") for i, t in enumerate(texts)))
+        made.groupBy(*keys, F.expr(f"_text div {n_texts}").alias("_row"))
+        .agg(*(F.max(sketches).alias(f"{t}_fingerprint") for t, sketches in zip(texts, of_text, strict=True)))
         .drop("_row")
     )
 
