@@ -13,9 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text encoded at a time: enough for most words to occur several times.
-TEXT_BYTES = 16_000_000
+TEXT_BYTES = 8_000_000
 # Pieces whose ids a Python worker remembers: those used lately, and as many used before.
-KEPT_PIECES = 700_000
+KEPT_PIECES = 400_000
 # White space outside ASCII, and the separators that count as white space.
 RARE_SPACES = r"\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 # A word of Latin letters, with the space before it.
