@@ -262,7 +262,8 @@ def repair(messages: DataFrame, chunk_messages: int = 4096) -> tuple[DataFrame,
         n += 1
         found = narrow.join(beside("costs", costs, 1), near, "left")
         found = found.withColumn("_changed", ~F.col("is_last") & (F.col("_costs") != F.col("after")))
-        found = work.save(found.withColumn("after", F.when(F.col("is_last"), F.col("after")).otherwise(F.col("_costs"))).select(*narrow.columns, "_changed"), f"after-{n}")
+        found = found.withColumn("after", F.when(F.col("is_last"), F.col("after")).otherwise(F.col("_costs")))
+        found = work.save(found.select(*narrow.columns, "_changed"), f"after-{n}")
         changed = found.filter("_changed")
         narrow = found.drop("_changed")
         if changed.isEmpty():
@@ -279,7 +280,10 @@ def repair(messages: DataFrame, chunk_messages: int = 4096) -> tuple[DataFrame,
         n += 1
         then = states.withColumn("then", F.get("ends", F.col("before")))
         found = states.join(beside("then", then, -1), near, "left")
-        found = found.select("conv_id", "k", "ends", F.coalesce("_then", F.lit(NOTHING)).alias("before"), (F.coalesce("_then", F.lit(NOTHING)) != F.col("before")).alias("_changed"))
+        before = F.coalesce("_then", F.lit(NOTHING))
+        found = found.select(
+            "conv_id", "k", "ends", before.alias("before"), (before != F.col("before")).alias("_changed")
+        )
         found = work.save(found, f"before-{n}")
         states = found.drop("_changed")
         if found.filter("_changed").isEmpty():
