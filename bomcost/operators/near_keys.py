@@ -41,7 +41,10 @@ def _indexed(keys: DataFrame, first: str, second: str) -> DataFrame:
     keys = keys.withColumns({"_first": even(first), "_second": even(second)})
 
     def entries(kept: str, changed: str, side: int) -> Column:
-        return F.transform(shortened(F.col(changed)), lambda text: F.struct(F.lit(side).alias("_side"), F.col(kept).alias("_kept"), text.alias("_text")))
+        return F.transform(
+            shortened(F.col(changed)),
+            lambda text: F.struct(F.lit(side).alias("_side"), F.col(kept).alias("_kept"), text.alias("_text")),
+        )
 
     every = F.concat(entries("_first", "_second", 1), entries("_second", "_first", 2))
     return keys.select("*", F.inline(every))
