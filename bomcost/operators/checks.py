@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from bomcost.functions.money import checked_divide, r6
 from bomcost.functions.rules import (
     K2,
+    K5,
     MODE_Y1,
     MODE_Y2,
     VOLUME_SUFFIX,
     all_not_null,
     differs,
     differs_null_aware,
+    is_feet,
     is_mode,
     mode_filter,
     is_ordinary,
@@ -25,6 +27,7 @@ from bomcost.functions.rules import (
 )
 from bomcost.operators import y2
 from bomcost.operators.common import labelled_counts
+from bomcost.sources.store import Scratch
 
 
 class AmbiguousPriceError(RuntimeError):
@@ -65,6 +68,41 @@ def price_conflicts(lines: DataFrame, mode: str = MODE_Y2) -> DataFrame:
     )
 
 
+def price_conflict_sources(lines: DataFrame, work: Scratch) -> DataFrame:
+    """Where each competing price of an ambiguous Y2 assembly comes from, after re-costing.
+
+    One row per assembly, price, rest of the quote key and unit, with its
+    lines and when one of them was last touched. ``kept_old`` marks prices that
+    re-costing could not set: part of the quote key or the price itself is
+    NULL, or no line of the quote group has a cost. The lines are grouped once;
+    everything else comes from those groups.
+    """
+    touched = F.greatest("pri_newdate", "pri_confirmdate", "pri_verifydate")
+    groups = work.save(
+        y2.recost(lines)
+        .groupBy(*K5, "pri_newcostchk", "pri_clcost", is_feet().alias("in_feet"))
+        .agg(
+            F.count(F.lit(1)).alias("pri_rows"),
+            F.count("pri_cost").alias("_costs"),
+            F.max(touched).alias("last_touched"),
+        )
+    )
+    # A key is ambiguous by its different prices, so its groups show it as well as its lines.
+    ambiguous = price_conflicts(groups).select(*(F.col(k).alias(f"_{k}") for k in K2))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in K2]
+    costed = groups.filter(F.col("_costs") > 0).select(*K5, F.lit(True).alias("_costed")).distinct()
+    found = groups.filter(mode_filter(MODE_Y2)).join(ambiguous, same, "left_semi").join(costed, K5, "left")
+    return found.select(
+        *K2,
+        F.col("pri_clcost").alias("price"),
+        *K5[2:],
+        "in_feet",
+        "pri_rows",
+        (F.col("_costed").isNull() | F.col("pri_clcost").isNull()).alias("kept_old"),
+        "last_touched",
+    )
+
+
 def assert_unambiguous(lines: DataFrame, mode: str = MODE_Y2, stage: str = "input") -> None:
     """Gate: raise before any write when some key has more than one price."""
     conflicts = price_conflicts(lines, mode)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomcost.functions.joins import rows_of_keys, rows_of_other_keys
-from bomcost.functions.rules import K2, all_not_null, differs
+from bomcost.functions.rules import K2, all_not_null, differs, differs_null_aware
 from bomcost.operators import publish, y1, y2
 from bomcost.operators.common import step_log
 from bomcost.plans.costing_runs import PRI_COLUMNS, RunResult
@@ -179,30 +180,46 @@ def _fed(lines: DataFrame, due: DataFrame) -> DataFrame:
     return fed.withColumn("pri_tbprice", F.coalesce("due", "pri_tbprice")).select(*lines.columns)
 
 
-def cost_propagation(
-    store: VersionStore, pri: DataFrame, asp: DataFrame, links: DataFrame, version: str, max_rounds: int = 10
-) -> RunResult:
-    """Re-cost, publish and feed prices into parent lines until none is due or ``max_rounds`` is reached.
+@dataclass
+class Settled:
+    """Where price propagation ended: the lines, master prices and rounds, and what still moves at the limit."""
 
-    Costs depend on an assembly's own lines only, so after the first round
-    only assemblies that the last one fed or changed are re-costed and written;
-    all lines are merged once at the end. The last round feeds none, so all
-    lines end with costs that fit their prices. Returns per round the master
-    rows changed, the lines fed and the assemblies with due lines;
-    ``moving_keys`` lists those that remain at the limit.
+    lines: Lines
+    asp: DataFrame
+    rounds: list[tuple[int, int, int, int]]
+    moving: DataFrame
+    settled: bool
+
+
+def settle_prices(
+    store: VersionStore,
+    recosted: DataFrame,
+    asp: DataFrame,
+    links: DataFrame,
+    version: str,
+    max_rounds: int,
+    held: DataFrame | None = None,
+) -> Settled:
+    """Publish, feed prices into parent lines and re-cost until none is due or ``max_rounds`` is reached.
+
+    ``recosted`` holds all lines as ``first_recost`` wrote them. The master rows
+    of the assemblies ``held`` keep their prices. Publishes no version.
     """
     bought = links.select("pri_nbr", "asp_id", "asp_vendormaterialno").distinct()
-    buying = store.write("buying_lines", pri.select("pri_nbr", *K2, "pri_tbprice").join(bought, "pri_nbr"), version)
-    target, lines, scope, rounds = pri.select(*PRI_COLUMNS), None, None, []
+    buying = recosted.select("pri_nbr", *K2, "pri_tbprice").join(bought, "pri_nbr")
+    buying, lines, rounds = store.write("buying_lines", buying, version), Lines(store, recosted), []
     for n in range(1, max_rounds + 1):
         tag = f"{version}/round={n}"
-        recosted = store.write("recosted", recost_all(store, target, tag).select(*PRI_COLUMNS, "changed"), tag)
-        if lines is None:
-            lines = Lines(store, recosted)
-        else:
+        if n > 1:
+            # Written first, as costing reads its lines many times.
+            target = store.write("fed_lines", _fed(lines.of(scope).select(*PRI_COLUMNS), due), tag)
+            buying = store.write("buying_lines", _fed(buying, due), tag)
+            recosted = first_recost(store, target, tag)
             lines.add(recosted, scope)
-        new_asp = publish.publish_asp(asp, publish.assembly_totals(recosted))
-        asp, counts = store.write_counted("asp", new_asp, tag, {"master_rows": "changed"})
+        totals = publish.assembly_totals(recosted)
+        if held is not None:
+            totals = totals.join(held, K2, "left_anti")
+        asp, counts = store.write_counted("asp", publish.publish_asp(asp, totals), tag, {"master_rows": "changed"})
         due, n_due = store.write_counted("due_lines", due_prices(buying, asp), tag, {"lines": "true"})
         due_keys = due.filter(all_not_null(*K2)).select(*K2).distinct()
         moving, n_moving = store.write_counted("moving_keys", due_keys, tag, {"keys": "true"})
@@ -212,12 +229,70 @@ def cost_propagation(
             break
         unsettled = recosted.filter(F.col("changed") & all_not_null(*K2)).select(*K2).union(moving).distinct()
         scope = store.write("scope", unsettled, tag)
-        target = _fed(lines.of(scope).select(*PRI_COLUMNS), due)
-        buying = store.write("buying_lines", _fed(buying, due), tag)
-    log = store.spark.createDataFrame(rounds, "round int, master_rows bigint, lines_fed bigint, moving_keys bigint")
+    return Settled(lines, asp, rounds, moving, n_due["lines"] == 0)
+
+
+def first_recost(store: VersionStore, pri: DataFrame, version: str) -> DataFrame:
+    """``pri`` after both cost updates, written, with ``changed``."""
+    recosted = recost_all(store, pri.select(*PRI_COLUMNS), version)
+    return store.write("recosted", recosted.select(*PRI_COLUMNS, "changed"), version)
+
+
+def cost_propagation(
+    store: VersionStore, pri: DataFrame, asp: DataFrame, links: DataFrame, version: str, max_rounds: int = 10
+) -> RunResult:
+    """Re-cost, publish and feed prices into parent lines until none is due or ``max_rounds`` is reached.
+
+    Costs depend on an assembly's own lines only, so after the first round
+    only assemblies that the last one fed or changed are re-costed and written;
+    all lines are merged once at the end. The last round feeds none, so all
+    lines end with costs that fit their prices. Returns per round the master
+    rows changed, the lines fed and the assemblies with due lines;
+    ``moving_keys`` lists those that remain at the limit.
+    """
+    end = settle_prices(store, first_recost(store, pri, version), asp, links, version, max_rounds)
+    log = store.spark.createDataFrame(end.rounds, "round int, master_rows bigint, lines_fed bigint, moving_keys bigint")
     log = store.write("round_log", log, version)
-    final = store.write("pri", lines.every().select(*PRI_COLUMNS), version)
-    store.write("asp", asp, version)
-    store.write("moving_keys", moving, version)
+    final = store.write("pri", end.lines.every().select(*PRI_COLUMNS), version)
+    store.write("asp", end.asp, version)
+    store.write("moving_keys", end.moving, version)
     store.publish(version, ["round_log", "pri", "asp", "moving_keys"])
-    return RunResult(version, log, {"pri": final, "moving_keys": moving})
+    return RunResult(version, log, {"pri": final, "moving_keys": end.moving})
+
+
+def price_request_what_if(
+    store: VersionStore,
+    pri: DataFrame,
+    asp: DataFrame,
+    links: DataFrame,
+    requests: DataFrame,
+    version: str,
+    max_rounds: int = 10,
+) -> RunResult:
+    """The assemblies whose price would change if the requested master prices were set, with both prices.
+
+    Prices are propagated twice from the same re-costed lines: as they are, and
+    with the requested prices set and kept. A key given several prices is
+    refused and treated as if not requested. An assembly has a price if its
+    Y1 and Y2 lines hold one total and no NULL. Neither the lines nor the
+    master prices get a new version; ``refused_keys`` and ``run_ends`` (for each
+    run, whether prices settled before the limit) are published with the result.
+    """
+    requested, refused = publish.override_prices(asp, requests)
+    refused = store.write("refused_keys", refused, version)
+    held = publish.override_keys(requests).join(refused, K2, "left_anti")
+    recosted = first_recost(store, pri, version)
+    without = settle_prices(store, recosted, asp, links, f"{version}/without", max_rounds)
+    asked = settle_prices(store, recosted, requested.drop("changed"), links, f"{version}/with", max_rounds, held)
+
+    def prices(end: Settled, name: str) -> DataFrame:
+        totals = publish.assembly_totals(end.lines.every())
+        return totals.select(*K2, F.when(F.col("totals") == 1, F.col("price")).alias(name))
+
+    both = prices(without, "price_without").join(prices(asked, "price_with"), K2)
+    changes = both.filter(differs_null_aware(F.col("price_without"), F.col("price_with")))
+    main = store.write("price_changes", changes, version)
+    ends = [(name, len(end.rounds), end.settled) for name, end in (("without", without), ("with", asked))]
+    ends = store.write("run_ends", store.spark.createDataFrame(ends, "run string, rounds int, settled boolean"), version)
+    store.publish(version, ["price_changes", "refused_keys", "run_ends"])
+    return RunResult(version, main, {"refused_keys": refused, "run_ends": ends})

@@ -29,7 +29,7 @@ from bomcost.operators import (
     y2,
 )
 from bomcost.plans import costing_runs, nightly, repair_runs, reporting_runs
-from bomcost.sources.store import VersionStore, files_id, fingerprint
+from bomcost.sources.store import Scratch, VersionStore, files_id, fingerprint
 from bomcost.sources.tables import Tables
 
 
@@ -94,6 +94,11 @@ def price_conflicts_after_rollup(spark: SparkSession, data_dir: str) -> DataFram
     return checks.price_conflicts(y2.recost(_pri(spark, data_dir)), MODE_Y2)
 
 
+def price_conflict_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each competing price of an ambiguous Y2 assembly comes from, so that someone can settle it."""
+    return checks.price_conflict_sources(_pri(spark, data_dir), Scratch(spark, "conflict-sources"))
+
+
 def source_prices_y2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rounded assembly prices the Y2 lines would publish."""
     return checks.published_prices(_pri(spark, data_dir), MODE_Y2)
@@ -605,3 +610,10 @@ def cost_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_propagation_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed new prices into parent lines until they settle; returns what each round changed."""
     return _propagation(spark, data_dir).main
+
+
+def price_request_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the operators' price requests would do to every assembly's price, before anything is published."""
+    t = Tables(spark, data_dir)
+    store, version = _store(spark, "price_request_what_if", data_dir)
+    return nightly.price_request_what_if(store, t.pri, t.asp, t.links, t.price_overrides, version).main

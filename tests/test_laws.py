@@ -269,6 +269,29 @@ def test_price_cycle_stops_at_the_round_limit(spark, scratch):
     assert result.outputs["moving_keys"].count() > 0
 
 
+def test_requested_prices_reach_all_buyers(spark, scratch):
+    """Requests made up for the test: C9 gets one price, C8 is refused, C0 is unknown."""
+    pri, asp, links = _three_levels(spark, cycle=False)
+    at = dt.datetime(2026, 7, 2, 9, 0)
+    rows = [(1, "C9", "A9", "10"), (2, "C8", "A8", "1"), (3, "C8", "A8", "2"), (4, "C0", "A0", "3")]
+    requests = spark.createDataFrame([(n, k, a, D(p), at, "ask") for n, k, a, p in rows], PRICE_OVERRIDES)
+    store = VersionStore(spark, scratch)
+    run = nightly.price_request_what_if(store, pri, asp, links, requests, "v")
+    # C9's own lines still cost 6; its buyers pay the requested 10.
+    assert {tuple(r) for r in run.main.collect()} == {("C8", "A8", D("6"), D("10")), ("C7", "A7", D("12"), D("20"))}
+    assert [tuple(r) for r in run.outputs["refused_keys"].collect()] == [("C8", "A8", 2)]
+    assert {r.run: r.settled for r in run.outputs["run_ends"].collect()} == {"without": True, "with": True}
+    assert store.current("pri") is None and store.current("asp") is None
+
+
+def test_no_requests_change_no_price_even_in_a_cycle(spark, scratch):
+    pri, asp, links = _three_levels(spark, cycle=True)
+    none = spark.createDataFrame([], PRICE_OVERRIDES)
+    run = nightly.price_request_what_if(VersionStore(spark, scratch), pri, asp, links, none, "v", max_rounds=2)
+    assert run.main.count() == 0
+    assert {r.run: r.settled for r in run.outputs["run_ends"].collect()} == {"without": False, "with": False}
+
+
 def test_scoped_recost_finds_the_same_drift(spark, data_root):
     found = queries.y1_recost_scoped_check(spark, data_dir("sf0.001")).collect()
     (total,) = queries.y1_recost_changed(spark, data_dir("sf0.001")).collect()
