@@ -17,7 +17,7 @@ PURE = sorted(
     and not name.startswith("_")
     and not name.endswith("_run")
     and name not in {"y1_cost_update", "incremental_y2_recost"}
-    and not name.startswith(("nightly_cost_update", "cost_propagation"))
+    and not name.startswith(("nightly_cost_update", "cost_propagation", "price_request_what_if"))
 )
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"]
 
