@@ -23,7 +23,9 @@ def samples(spark, scratch) -> str:
     return scratch
 
 
-@pytest.mark.parametrize("name", ["batch_workload"])
+@pytest.mark.parametrize(
+    "name", ["batch_workload", "blocked_requests", "active_requests", "session_transactions", "wait_triage"]
+)
 def test_samples_are_never_broadcast(spark, samples, name):
     found = getattr(queries, name)(spark, samples)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
