@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomcost.functions.joins import rows_of_keys, rows_of_other_keys
+from bomcost.functions.joins import with_key_found
 from bomcost.functions.rules import K2, MODE_Y2, all_not_null
-from bomcost.operators import checks, diff, publish, y1, y2
+from bomcost.operators import checks, publish, y1, y2
 from bomcost.operators.common import labelled_counts, step_log
 from bomcost.sources.schemas import PRI
 from bomcost.sources.store import VersionStore
@@ -112,10 +112,24 @@ def y1_cost_update(store: VersionStore, pri: DataFrame, version: str) -> RunResu
 
 
 def changed_keys_all_columns(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Keys (both values non-NULL) of lines that differ in either direction over all columns."""
-    forward, backward = diff.diff_both_ways(new, old, PRI_COLUMNS, mode=None)
-    keys = forward.select(*K2).unionByName(backward.select(*K2))
-    return keys.filter(all_not_null(*K2)).distinct()
+    """Keys (both values non-NULL) of lines that differ in either direction over all columns.
+
+    Lines are compared by 128 bits of hashes over all columns, so that only
+    these and the key are shuffled. NULLs are hashed by their place, as a hash skips them.
+    """
+    nulls = F.array(*(F.col(c).isNull() for c in PRI_COLUMNS))
+
+    def hashed(lines: DataFrame, is_new: bool) -> DataFrame:
+        return lines.filter(all_not_null(*K2)).select(
+            *K2,
+            F.xxhash64(nulls, *PRI_COLUMNS).alias("_hash"),
+            F.xxhash64(F.lit(1), nulls, *PRI_COLUMNS).alias("_hash2"),
+            F.lit(is_new).alias("_new"),
+        )
+
+    versions = hashed(new, True).union(hashed(old, False)).groupBy(*K2, "_hash", "_hash2")
+    in_one = versions.agg(F.min("_new").alias("_least"), F.max("_new").alias("_most")).filter("_least = _most")
+    return in_one.select(*K2).distinct()
 
 
 def incremental_y2_recost(store: VersionStore, new: DataFrame, old: DataFrame, version: str) -> RunResult:
@@ -123,12 +137,14 @@ def incremental_y2_recost(store: VersionStore, new: DataFrame, old: DataFrame, v
 
     Quote groups lie inside a key, so re-costing a key's lines alone gives
     exactly the full re-cost for them. The re-costed lines are merged into a
-    new version of the BOM lines.
+    new version of the BOM lines. All lines are joined with the changed keys
+    once and written with the outcome, from which both parts are read.
     """
     keys = store.write("changed_keys", changed_keys_all_columns(new, old), version)
-    scoped = rows_of_keys(new, keys, K2, salt_from="pri_nbr")
-    recosted = store.write("recosted_lines", y2.recost(scoped), version)
-    untouched = rows_of_other_keys(new, keys, K2, salt_from="pri_nbr")
+    marked = with_key_found(new.select(*PRI_COLUMNS), keys, K2, "in_scope", salt_from="pri_nbr")
+    marked = store.write("marked_lines", marked, version)
+    recosted = store.write("recosted_lines", y2.recost(marked.filter("in_scope").drop("in_scope")), version)
+    untouched = marked.filter("not in_scope")
     merged = recosted.select(*PRI_COLUMNS).unionByName(untouched.select(*PRI_COLUMNS))
     new_pri = store.write("pri", merged, version)
     store.publish(version, ["changed_keys", "recosted_lines", "pri"])

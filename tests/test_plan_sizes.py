@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bomcost import queries
-from bomcost.sources.schemas import REQUESTS, SESSIONS
+from bomcost.plans.costing_runs import changed_keys_all_columns
+from bomcost.sources.schemas import PRI, REQUESTS, SESSIONS
 
 
 @pytest.fixture()
@@ -29,3 +30,19 @@ def samples(spark, scratch) -> str:
 def test_samples_are_never_broadcast(spark, samples, name):
     found = getattr(queries, name)(spark, samples)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changed_keys_see_moved_nulls_and_deleted_lines(spark):
+    names = [f.name for f in PRI.fields]
+
+    def lines(*rows: dict):
+        return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], PRI)
+
+    def line(nbr: int, assy: str | None, **rest: str) -> dict:
+        return {"pri_nbr": nbr, "pri_customerid": "C", "pri_assy": assy} | rest
+
+    same, lost = line(1, "same", pri_um="M"), line(2, "lost")
+    new = lines(same, line(3, "null", pri_part="x"), line(4, "to"), line(5, None, pri_um="M"))
+    old = lines(same, lost, line(3, "null", pri_firstname="x"), line(4, "from"), line(5, None))
+    found = changed_keys_all_columns(new, old)
+    assert sorted(r.pri_assy for r in found.collect()) == ["from", "lost", "null", "to"]
