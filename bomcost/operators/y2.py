@@ -60,6 +60,11 @@ def _is_volume() -> Column:
     return is_mode(MODE_Y2) & part_ends(VOLUME_SUFFIX)
 
 
+def flips_flag() -> Column:
+    """Lines that both the defect and the volume step may price: a further re-cost can set their flag anew."""
+    return _is_defect() & _is_volume()
+
+
 def _volume_price(zero_quantity: str = "fail") -> Column:
     """``r6(price / qty)``, evaluated on volume lines only.
 
@@ -202,7 +207,7 @@ def recost(lines: DataFrame, repair_nulls: bool = False, zero_quantity: str = "f
     """The four Y2 steps in order, each on the previous output, plus ``changed``.
 
     Equivalent to ``rollup(volume_cost(defect_cost(line_cost(lines, 'Y2'))))``
-    with a single join of the lines to their quote-group values. By default a
+    with a single join of the Y2 lines to their quote-group values. By default a
     NULL stored cost or total is never rewritten; ``repair_nulls=True`` fills
     them too and runs the steps one after another. ``zero_quantity="null"``
     leaves a volume line with a zero quantity unchanged instead of failing.
@@ -218,7 +223,8 @@ def recost(lines: DataFrame, repair_nulls: bool = False, zero_quantity: str = "f
         )
         return out.withColumn("changed", any_marker(Y2_STEPS))
     step1 = line_cost(lines, MODE_Y2)
-    j = attach_per_key(step1, _group_values(step1, zero_quantity), K5, "_rows", salt_from=LINE_ID)
+    values = _group_values(step1, zero_quantity)
+    j = attach_per_key(step1, values, K5, "_rows", salt_from=LINE_ID, only=is_mode(MODE_Y2) & _k5_ok())
     new2 = F.when(_is_defect(), r6(times_factor(F.col("_base"), factor(F.col("pri_tbprice"), F.col("pri_perqty")))))
     step2 = update_where(
         j, _is_defect() & differs(r6(F.col("pri_cost")), new2), {"pri_cost": new2, "pri_costflag": F.lit("Y")},

@@ -17,17 +17,19 @@ from bomcost.plans.reporting_runs import reprice_odi, verification_report
 from bomcost.sources.store import VersionStore
 
 
-def recost_all(store: VersionStore, pri: DataFrame, version: str) -> DataFrame:
+def recost_all(store: VersionStore, pri: DataFrame, version: str, marks: DataFrame | None = None) -> DataFrame:
     """Y1 cost update, then the Y2 re-cost on its output (Y2 totals see fresh Y1 costs).
 
     The Y1 result is written and read back before the Y2 pass, which reads it
     several times. Keeps the step markers of the Y2 pass, ``y1_changed``,
-    ``y1_conflict``, ``y2_changed`` and ``changed`` for any rewrite.
+    ``y1_conflict``, ``y2_changed`` and ``changed`` for any rewrite, and attaches
+    ``marks`` as ``y1.cost_update`` does.
     """
-    after_y1 = y1.cost_update(pri.select(*PRI_COLUMNS)).select(
-        *PRI_COLUMNS,
+    after_y1 = y1.cost_update(pri, marks).select(
+        *pri.columns,
         F.col("changed").alias("y1_changed"),
         F.col("conflict").alias("y1_conflict"),
+        *(c for c in (marks.columns if marks else []) if c not in K2),
     )
     after_y1 = store.write("y1_lines", after_y1, version)
     after_y2 = y2.recost(after_y1)
@@ -54,7 +56,9 @@ def nightly_cost_update(
     published together at the end.
     """
     modes = {"y1_lines": "y1_changed", "y2_lines": "y2_changed"}
-    lines, steps = store.write_counted("pri", recost_all(store, pri, version), version, modes)
+    lines, steps = store.write_counted(
+        "pri", recost_all(store, pri.select(*PRI_COLUMNS), version), version, modes
+    )
     totals = store.write("assembly_totals", publish.assembly_totals(lines), version)
     withheld, n_withheld = store.write_counted(
         "withheld_keys", totals.filter("totals > 1"), version, {"withheld_keys": "true"}
@@ -180,9 +184,21 @@ def _fed(lines: DataFrame, due: DataFrame) -> DataFrame:
     return fed.withColumn("pri_tbprice", F.coalesce("due", "pri_tbprice")).select(*lines.columns)
 
 
+@dataclass
+class Started:
+    """All lines after their first re-cost, with ``movable``, and what the lines buy.
+
+    ``movable`` lines are those of the assemblies that a later round may re-cost, and
+    those without a full key. All others have their final costs.
+    """
+
+    lines: DataFrame
+    buying: DataFrame
+
+
 @dataclass
 class Settled:
-    """Where price propagation ended: the lines, master prices and rounds, and what still moves at the limit."""
+    """Where price propagation ended: movable lines, master prices, rounds, and what still moves at the limit."""
 
     lines: Lines
     asp: DataFrame
@@ -191,30 +207,44 @@ class Settled:
     settled: bool
 
 
+def start_propagation(store: VersionStore, pri: DataFrame, links: DataFrame, version: str) -> Started:
+    """Re-cost all lines once and mark those that fed prices can reach.
+
+    Costs depend on an assembly's own lines and stay as they are when it is
+    re-costed at the same prices. So only assemblies with a line that buys
+    another are re-costed again, and those where this may still set a flag.
+    """
+    bought = links.select("pri_nbr", "asp_id", "asp_vendormaterialno").distinct()
+    buying = pri.select("pri_nbr", *K2, "pri_tbprice").join(bought, "pri_nbr")
+    buying = store.write("buying_lines", buying, version)
+    keys = buying.select(*K2).union(pri.filter(y2.flips_flag()).select(*K2)).filter(all_not_null(*K2)).distinct()
+    recosted = recost_all(store, pri, version, keys.withColumn("movable", F.lit(True)))
+    movable = F.coalesce("movable", ~all_not_null(*K2)).alias("movable")
+    return Started(store.write("recosted", recosted.select(*pri.columns, "changed", movable), version), buying)
+
+
 def settle_prices(
     store: VersionStore,
-    recosted: DataFrame,
+    start: Started,
     asp: DataFrame,
-    links: DataFrame,
     version: str,
     max_rounds: int,
     held: DataFrame | None = None,
 ) -> Settled:
     """Publish, feed prices into parent lines and re-cost until none is due or ``max_rounds`` is reached.
 
-    ``recosted`` holds all lines as ``first_recost`` wrote them. The master rows
-    of the assemblies ``held`` keep their prices. Publishes no version.
+    The master rows of the assemblies ``held`` keep their prices. Publishes no version.
     """
-    bought = links.select("pri_nbr", "asp_id", "asp_vendormaterialno").distinct()
-    buying = recosted.select("pri_nbr", *K2, "pri_tbprice").join(bought, "pri_nbr")
-    buying, lines, rounds = store.write("buying_lines", buying, version), Lines(store, recosted), []
+    recosted, buying, rounds = start.lines, start.buying, []
+    lines = Lines(store, recosted.filter("movable").drop("movable"))
     for n in range(1, max_rounds + 1):
         tag = f"{version}/round={n}"
         if n > 1:
             # Written first, as costing reads its lines many times.
-            target = store.write("fed_lines", _fed(lines.of(scope).select(*PRI_COLUMNS), due), tag)
+            target = store.write("fed_lines", _fed(lines.of(scope).drop("changed"), due), tag)
             buying = store.write("buying_lines", _fed(buying, due), tag)
-            recosted = first_recost(store, target, tag)
+            recosted = recost_all(store, target, tag).select(*target.columns, "changed")
+            recosted = store.write("recosted", recosted, tag)
             lines.add(recosted, scope)
         totals = publish.assembly_totals(recosted)
         if held is not None:
@@ -227,33 +257,28 @@ def settle_prices(
         rounds.append((n, counts["master_rows"], 0 if last else n_due["lines"], n_moving["keys"]))
         if last or n_due["lines"] == 0:
             break
-        unsettled = recosted.filter(F.col("changed") & all_not_null(*K2)).select(*K2).union(moving).distinct()
-        scope = store.write("scope", unsettled, tag)
+        flagged = recosted.filter(F.col("changed") & y2.flips_flag()).select(*K2)
+        scope = store.write("scope", flagged.union(moving).distinct(), tag)
     return Settled(lines, asp, rounds, moving, n_due["lines"] == 0)
 
 
-def first_recost(store: VersionStore, pri: DataFrame, version: str) -> DataFrame:
-    """``pri`` after both cost updates, written, with ``changed``."""
-    recosted = recost_all(store, pri.select(*PRI_COLUMNS), version)
-    return store.write("recosted", recosted.select(*PRI_COLUMNS, "changed"), version)
-
-
 def cost_propagation(
     store: VersionStore, pri: DataFrame, asp: DataFrame, links: DataFrame, version: str, max_rounds: int = 10
 ) -> RunResult:
     """Re-cost, publish and feed prices into parent lines until none is due or ``max_rounds`` is reached.
 
-    Costs depend on an assembly's own lines only, so after the first round
-    only assemblies that the last one fed or changed are re-costed and written;
-    all lines are merged once at the end. The last round feeds none, so all
-    lines end with costs that fit their prices. Returns per round the master
-    rows changed, the lines fed and the assemblies with due lines;
+    After the first round only assemblies that the last one fed are re-costed
+    and written; all lines are merged once at the end. The last round feeds
+    none, so all lines end with costs that fit their prices. Returns per round
+    the master rows changed, the lines fed and the assemblies with due lines;
     ``moving_keys`` lists those that remain at the limit.
     """
-    end = settle_prices(store, first_recost(store, pri, version), asp, links, version, max_rounds)
+    start = start_propagation(store, pri.select(*PRI_COLUMNS), links, version)
+    end = settle_prices(store, start, asp, version, max_rounds)
     log = store.spark.createDataFrame(end.rounds, "round int, master_rows bigint, lines_fed bigint, moving_keys bigint")
     log = store.write("round_log", log, version)
-    final = store.write("pri", end.lines.every().select(*PRI_COLUMNS), version)
+    merged = start.lines.filter("not movable").select(*PRI_COLUMNS).union(end.lines.every().select(*PRI_COLUMNS))
+    final = store.write("pri", merged, version)
     store.write("asp", end.asp, version)
     store.write("moving_keys", end.moving, version)
     store.publish(version, ["round_log", "pri", "asp", "moving_keys"])
@@ -274,16 +299,17 @@ def price_request_what_if(
     Prices are propagated twice from the same re-costed lines: as they are, and
     with the requested prices set and kept. A key given several prices is
     refused and treated as if not requested. An assembly has a price if its
-    Y1 and Y2 lines hold one total and no NULL. Neither the lines nor the
+    Y1 and Y2 lines hold one total and no NULL. Only movable lines are compared, as
+    all others cost the same in both runs. Neither the lines nor the
     master prices get a new version; ``refused_keys`` and ``run_ends`` (for each
     run, whether prices settled before the limit) are published with the result.
     """
     requested, refused = publish.override_prices(asp, requests)
     refused = store.write("refused_keys", refused, version)
     held = publish.override_keys(requests).join(refused, K2, "left_anti")
-    recosted = first_recost(store, pri, version)
-    without = settle_prices(store, recosted, asp, links, f"{version}/without", max_rounds)
-    asked = settle_prices(store, recosted, requested.drop("changed"), links, f"{version}/with", max_rounds, held)
+    start = start_propagation(store, pri.select(*PRI_COLUMNS), links, version)
+    without = settle_prices(store, start, asp, f"{version}/without", max_rounds)
+    asked = settle_prices(store, start, requested.drop("changed"), f"{version}/with", max_rounds, held)
 
     def prices(end: Settled, name: str) -> DataFrame:
         totals = publish.assembly_totals(end.lines.every())

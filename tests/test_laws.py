@@ -269,6 +269,14 @@ def test_price_cycle_stops_at_the_round_limit(spark, scratch):
     assert result.outputs["moving_keys"].count() > 0
 
 
+def test_rounds_write_only_lines_that_fed_prices_reach(spark, scratch):
+    pri, asp, links = _three_levels(spark, cycle=False)
+    store = VersionStore(spark, scratch)
+    nightly.cost_propagation(store, pri, asp, links, "v")
+    fed = {n: spark.read.parquet(store.path("fed_lines", f"v/round={n}")).collect() for n in (2, 3)}
+    assert {n: [r.pri_nbr for r in rows] for n, rows in fed.items()} == {2: [2], 3: [3]}
+
+
 def test_requested_prices_reach_all_buyers(spark, scratch):
     """Requests made up for the test: C9 gets one price, C8 is refused, C0 is unknown."""
     pri, asp, links = _three_levels(spark, cycle=False)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bomcost import queries
+from bomcost.functions.joins import attach_per_key
 from bomcost.plans.costing_runs import changed_keys_all_columns
 from bomcost.sources.schemas import PRI, REQUESTS, SESSIONS
 
@@ -46,3 +47,12 @@ def test_changed_keys_see_moved_nulls_and_deleted_lines(spark):
     old = lines(same, lost, line(3, "null", pri_firstname="x"), line(4, "from"), line(5, None))
     found = changed_keys_all_columns(new, old)
     assert sorted(r.pri_assy for r in found.collect()) == ["from", "lost", "null", "to"]
+
+
+def test_values_are_joined_only_to_the_rows_that_take_them(spark):
+    rows = spark.range(6).select("id", (F.col("id") % 2).alias("k"))
+    values = spark.createDataFrame([(0, "a", 3), (1, "b", 3)], "k bigint, value string, n bigint")
+    found = attach_per_key(rows, values, ["k"], "n", salt_from="id", only=F.col("id") < 2)
+    assert sorted((r.id, r.k, r.value) for r in found.collect()) == [
+        (0, 0, "a"), (1, 1, "b"), (2, 0, None), (3, 1, None), (4, 0, None), (5, 1, None),
+    ]
