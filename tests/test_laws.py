@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bomcost import queries
 from bomcost.functions.joins import HOT_KEY_ROWS_CONF, rows_of_keys, rows_of_other_keys
-from bomcost.operators import checks, diff, diff_recost, y1, y2
+from bomcost.operators import checks, diff, diff_recost, publish, y1, y2
 from bomcost.plans import costing_runs, nightly, repair_runs
 from bomcost.sources.schemas import ASP, ASPNUM, ODI, PRICE_OVERRIDES, PRICE_SOURCE
 from bomcost.sources.store import VersionStore, files_id
@@ -277,6 +277,38 @@ def test_rounds_write_only_lines_that_fed_prices_reach(spark, scratch):
     assert {n: [r.pri_nbr for r in rows] for n, rows in fed.items()} == {2: [2], 3: [3]}
 
 
+def test_propagation_equals_recosting_all_lines_every_round(spark, scratch):
+    pri, asp, links = _three_levels(spark, cycle=False)
+    # Made-up lines: C6 buys nothing and has a defect line priced by volume, C5 a defect line, one line has no assembly.
+    more = [
+        (4, "C6", "A6", "Y2", "線材", "2", "3", "0", {}),
+        (5, "C6", "A6", "Y2", "不良率才", "1", "2", "0", {}),
+        (6, "C5", "A5", "Y1", "線材", "2", "3", "0", {}),
+        (7, "C5", "A5", "Y1", "不良率", "1", "0.5", "0", {}),
+        (8, None, "A5", "Y2", "組件", "1", "4", "0", {}),
+        (9, "C7", "A7", "N", "組件", "1", "4", "5", {}),
+        (10, "C7", "A7", "Y2", "不良率", "1", "0.1", "0", {}),
+    ]
+    pri = pri.union(golden.lines(spark, more))
+    links = links.union(spark.createDataFrame([(8, "C9", "A9"), (9, "C9", "A9")], links.schema))
+    store = VersionStore(spark, scratch)
+    found = nightly.cost_propagation(store, pri, asp, links, "v")
+    lines, prices, log = pri, asp, []
+    for n in range(1, 11):
+        lines = store.write("all_y1", y1.cost_update(lines).select(*pri.columns), f"{n}")
+        lines = store.write("all_y2", y2.recost(lines).select(*pri.columns), f"{n}")
+        prices = store.write("all_asp", publish.publish_asp(prices, publish.assembly_totals(lines)), f"{n}")
+        log.append(prices.filter("changed").count())
+        bought = prices.join(links, ["asp_id", "asp_vendormaterialno"]).select("pri_nbr", F.col("asp_purprice").alias("due"))
+        fed = lines.join(bought, "pri_nbr", "left").withColumn("due", F.coalesce("due", "pri_tbprice"))
+        if fed.filter("not pri_tbprice <=> due").isEmpty():
+            break
+        lines = fed.withColumn("pri_tbprice", F.col("due")).select(*pri.columns)
+    assert [r.master_rows for r in found.main.orderBy("round").collect()] == log
+    assert _rows(found.outputs["pri"].orderBy("pri_nbr"), ["pri_nbr"]) == _rows(pri, ["pri_nbr"])
+    assert golden.by_nbr(found.outputs["pri"], *pri.columns) == golden.by_nbr(lines, *pri.columns)
+
+
 def test_requested_prices_reach_all_buyers(spark, scratch):
     """Requests made up for the test: C9 gets one price, C8 is refused, C0 is unknown."""
     pri, asp, links = _three_levels(spark, cycle=False)
