@@ -16,6 +16,10 @@ from bomcost.plans.costing_runs import PRI_COLUMNS, RunResult
 from bomcost.plans.reporting_runs import reprice_odi, verification_report
 from bomcost.sources.store import VersionStore
 
+# Columns that no cost depends on.
+AUDIT_COLUMNS = ["pri_newdate", "pri_confirmdate", "pri_verifydate"]
+COSTING_COLUMNS = [c for c in PRI_COLUMNS if c not in AUDIT_COLUMNS]
+
 
 def recost_all(store: VersionStore, pri: DataFrame, version: str, marks: DataFrame | None = None) -> DataFrame:
     """Y1 cost update, then the Y2 re-cost on its output (Y2 totals see fresh Y1 costs).
@@ -307,7 +311,7 @@ def price_request_what_if(
     requested, refused = publish.override_prices(asp, requests)
     refused = store.write("refused_keys", refused, version)
     held = publish.override_keys(requests).join(refused, K2, "left_anti")
-    start = start_propagation(store, pri.select(*PRI_COLUMNS), links, version)
+    start = start_propagation(store, pri.select(*COSTING_COLUMNS), links, version)
     without = settle_prices(store, start, asp, f"{version}/without", max_rounds)
     asked = settle_prices(store, start, requested.drop("changed"), f"{version}/with", max_rounds, held)
 

@@ -322,6 +322,8 @@ def test_requested_prices_reach_all_buyers(spark, scratch):
     assert [tuple(r) for r in run.outputs["refused_keys"].collect()] == [("C8", "A8", 2)]
     assert {r.run: r.settled for r in run.outputs["run_ends"].collect()} == {"without": True, "with": True}
     assert store.current("pri") is None and store.current("asp") is None
+    recosted = spark.read.parquet(store.path("recosted", "v"))
+    assert not {"pri_newdate", "pri_confirmdate", "pri_verifydate"} & {*recosted.columns}
 
 
 def test_no_requests_change_no_price_even_in_a_cycle(spark, scratch):
