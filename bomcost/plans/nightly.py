@@ -126,42 +126,40 @@ class Lines:
     there are few.
     """
 
-    def __init__(self, store: VersionStore, first: DataFrame):
-        self.store = store
+    def __init__(self, first: DataFrame):
         self.written = [first]
         self.keys: list[DataFrame] = []
+        self.n_keys: list[int] = []
 
-    def add(self, lines: DataFrame, keys: DataFrame) -> None:
-        """Let ``lines`` replace those of the assemblies ``keys``."""
+    def add(self, lines: DataFrame, keys: DataFrame, n_keys: int) -> None:
+        """Let ``lines`` replace those of the ``n_keys`` assemblies ``keys``."""
         self.written.append(lines)
         self.keys.append(keys)
-
-    def _rows(self) -> DataFrame:
-        keyed = (df.filter(all_not_null(*K2)).withColumn("_round", F.lit(n)) for n, df in enumerate(self.written))
-        return reduce(DataFrame.unionByName, keyed)
+        self.n_keys.append(n_keys)
 
     def _loose(self) -> DataFrame:
         return self.written[-1].filter(~all_not_null(*K2))
 
-    def of(self, keys: DataFrame) -> DataFrame:
-        """The current lines of the assemblies ``keys``, and those without a full key."""
+    def of(self, keys: DataFrame, n_keys: int) -> DataFrame:
+        """The current lines of the ``n_keys`` assemblies ``keys``, and those without a full key."""
         rounds = keys.select(*K2, F.lit(0).alias("_round"))
         for n, later in enumerate(self.keys, 1):
             rounds = rounds.union(later.join(keys, K2, "left_semi").select(*K2, F.lit(n)))
         last = rounds.groupBy(*K2).agg(F.max("_round").alias("_round"))
-        found = rows_of_keys(self._rows(), last, [*K2, "_round"], salt_from="pri_nbr")
+        keyed = (df.filter(all_not_null(*K2)).withColumn("_round", F.lit(n)) for n, df in enumerate(self.written))
+        rows = reduce(DataFrame.unionByName, keyed)
+        found = rows_of_keys(rows, last, [*K2, "_round"], salt_from="pri_nbr", n_wanted=n_keys)
         return found.drop("_round").unionByName(self._loose())
 
     def every(self) -> DataFrame:
         """All current lines."""
-        if not self.keys:
-            return self.written[0]
-        replaced = []
-        for n, keys in enumerate(self.keys, 1):
-            replaced += [keys.select(*K2, F.lit(earlier).alias("_round")) for earlier in range(n)]
-        old = reduce(DataFrame.union, replaced).distinct()
-        found = rows_of_other_keys(self._rows(), old, [*K2, "_round"], salt_from="pri_nbr")
-        return found.drop("_round").unionByName(self._loose())
+        current = self.written[-1]
+        for n, lines in enumerate(self.written[:-1]):
+            replaced = reduce(DataFrame.union, (keys.select(*K2) for keys in self.keys[n:]))
+            keyed = lines.filter(all_not_null(*K2))
+            kept = rows_of_other_keys(keyed, replaced, K2, salt_from="pri_nbr", n_unwanted=sum(self.n_keys[n:]))
+            current = current.unionByName(kept)
+        return current
 
 
 def due_prices(buying: DataFrame, asp: DataFrame) -> DataFrame:
@@ -240,16 +238,16 @@ def settle_prices(
     The master rows of the assemblies ``held`` keep their prices. Publishes no version.
     """
     recosted, buying, rounds = start.lines, start.buying, []
-    lines = Lines(store, recosted.filter("movable").drop("movable"))
+    lines = Lines(recosted.filter("movable").drop("movable"))
     for n in range(1, max_rounds + 1):
         tag = f"{version}/round={n}"
         if n > 1:
             # Written first, as costing reads its lines many times.
-            target = store.write("fed_lines", _fed(lines.of(scope).drop("changed"), due), tag)
+            target = store.write("fed_lines", _fed(lines.of(scope, n_scope["keys"]).drop("changed"), due), tag)
             buying = store.write("buying_lines", _fed(buying, due), tag)
             recosted = recost_all(store, target, tag).select(*target.columns, "changed")
             recosted = store.write("recosted", recosted, tag)
-            lines.add(recosted, scope)
+            lines.add(recosted, scope, n_scope["keys"])
         totals = publish.assembly_totals(recosted)
         if held is not None:
             totals = totals.join(held, K2, "left_anti")
@@ -262,7 +260,7 @@ def settle_prices(
         if last or n_due["lines"] == 0:
             break
         flagged = recosted.filter(F.col("changed") & y2.flips_flag()).select(*K2)
-        scope = store.write("scope", flagged.union(moving).distinct(), tag)
+        scope, n_scope = store.write_counted("scope", flagged.union(moving).distinct(), tag, {"keys": "true"})
     return Settled(lines, asp, rounds, moving, n_due["lines"] == 0)
 
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomcost import queries
 from bomcost.functions.joins import attach_per_key
+from bomcost.operators import y1
 from bomcost.plans.costing_runs import changed_keys_all_columns
+from bomcost.plans.nightly import Lines
 from bomcost.sources.schemas import PRI, REQUESTS, SESSIONS
+from tests import golden
 
 
 @pytest.fixture()
@@ -56,3 +60,28 @@ def test_values_are_joined_only_to_the_rows_that_take_them(spark):
     assert sorted((r.id, r.k, r.value) for r in found.collect()) == [
         (0, 0, "a"), (1, 1, "b"), (2, 0, None), (3, 1, None), (4, 0, None), (5, 1, None),
     ]
+
+
+def test_few_assemblies_are_found_without_shuffling_the_lines(spark):
+    def lines(*rows: tuple) -> DataFrame:
+        return spark.createDataFrame(rows, "pri_nbr bigint, pri_customerid string, pri_assy string, cost int")
+
+    def keys(*assemblies: str) -> DataFrame:
+        return spark.createDataFrame([("C", a) for a in assemblies], "pri_customerid string, pri_assy string")
+
+    current = Lines(lines((1, "C", "a", 1), (2, "C", "b", 1), (3, "C", "c", 1), (4, None, "a", 1)))
+    current.add(lines((1, "C", "a", 2), (2, "C", "b", 2), (4, None, "a", 2)), keys("a", "b"), 2)
+    current.add(lines((2, "C", "b", 3), (4, None, "a", 3)), keys("b"), 1)
+    found, every = current.of(keys("a", "c"), 2), current.every()
+    assert sorted((r.pri_nbr, r.cost) for r in found.collect()) == [(1, 2), (3, 1), (4, 3)]
+    assert sorted((r.pri_nbr, r.cost) for r in every.collect()) == [(1, 2), (2, 3), (3, 1), (4, 3)]
+    for df in (found, every):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert "_salt" not in plan
+
+
+def test_material_terms_sum_up_the_lines_once(spark, scratch):
+    golden.lines(spark).write.parquet(f"{scratch}/pri")
+    plan = y1.material_candidates(spark.read.parquet(f"{scratch}/pri"))._jdf.queryExecution().sparkPlan().toString()
+    # Once for all terms and once for the defect pairs.
+    assert plan.count("FileScan") == 2
